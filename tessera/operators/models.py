@@ -178,7 +178,7 @@ def binary_classifiers(n_features: int, seed: int = 7) -> dict:
         "linear_svc": LinearSVC(maxIter=50),
         "naive_bayes": NaiveBayes(smoothing=1.0, modelType="multinomial"),
         "perceptron": MultilayerPerceptronClassifier(
-            layers=[n_features, max(2, n_features // 2), 2], maxIter=100, seed=seed),
+            layers=[n_features, max(2, n_features // 2), 2], maxIter=50, seed=seed),
     }
 
 
