@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                   payload: Sequence[str] = ()) -> DataFrame:
-    """One row per key: the row that is greatest by ``order`` (then payload).
+                   payload: Sequence[str] = (), smallest: bool = False) -> DataFrame:
+    """One row per key: the row that is greatest by ``order`` (then payload),
+    or the smallest with ``smallest=True``.
 
     The maximum of a struct compares its fields left to right, so this is an
     aggregate with a partial step before the shuffle; a key repeated many
     times is reduced on the map side instead of landing whole in one task.
     """
     fields = list(order) + [c for c in payload if c not in order]
-    best = F.max(F.struct(*[F.col(c) for c in fields])).alias("_best")
+    pick = F.min if smallest else F.max
+    best = pick(F.struct(*[F.col(c) for c in fields])).alias("_best")
     return (df.groupBy(*keys).agg(best)
             .select(*keys, *[F.col("_best")[c].alias(c) for c in fields]))
 
