@@ -111,14 +111,15 @@ def read_ragged(spark: SparkSession, path: str, names: Sequence[str],
 
 def read_file_set(spark: SparkSession, path: str, schema: StructType,
                   tag_name: str, tag_pattern: str, tag_type: str = "int",
-                  sep: str = ",") -> DataFrame:
+                  sep: str = ",", tag_from: str = "file_name") -> DataFrame:
     """Read many headerless delimited files in one scan with a declared schema.
 
-    Each row is tagged with a value taken from its file name by the first
-    group of ``tag_pattern``. Missing trailing fields and empty fields are
-    NULL.
+    Each row is tagged with a value taken by the first group of
+    ``tag_pattern`` from its file's name (``tag_from="file_name"``) or full
+    path (``"file_path"``, for files kept in one folder per value). Missing
+    trailing fields and empty fields are NULL.
     """
     rows = (spark.read.schema(schema).option("sep", sep).option("mode", "PERMISSIVE")
-            .csv(path))
-    tag = F.regexp_extract(F.col("_metadata.file_name"), tag_pattern, 1)
+            .option("recursiveFileLookup", "true").csv(path))
+    tag = F.regexp_extract(F.col(f"_metadata.{tag_from}"), tag_pattern, 1)
     return rows.select(F.when(tag != "", tag).try_cast(tag_type).alias(tag_name), *schema.names)
