@@ -137,17 +137,23 @@ def pairwise_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]],
                           left_name: str, right_name: str) -> DataFrame:
     """Pearson correlation of many column pairs in one pass over ``df``.
 
-    All pairs are aggregated together in a single ``agg``; the one-row result
-    is turned into long form with ``explode`` (one row per pair).
+    Each row is exploded into one (pair, x, y) row per pair with both values
+    present, and a single grouped aggregate keyed by the pair computes n,
+    covariance and deviations. The generated code stays the same size however
+    many pairs there are, and the partial aggregate leaves one row per pair
+    per task to shuffle.
     """
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += pearson_columns(F.col(a), F.col(b), f"p{i}")
-    wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(a).alias(left_name), F.lit(b).alias(right_name),
-                              F.col(f"p{i}_n").alias("n"), F.col(f"p{i}_corr").alias("correlation"))
-                     for i, (a, b) in enumerate(pairs)])
-    return wide.select(F.explode(rows).alias("_r")).select("_r.*")
+    cells = F.array(*[F.struct(F.lit(i).alias("p"), F.col(a).cast("double").alias("x"),
+                               F.col(b).cast("double").alias("y"))
+                      for i, (a, b) in enumerate(pairs)])
+    long = (df.select(F.explode(cells).alias("_c")).select("_c.*")
+            .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    stats = long.groupBy("p").agg(*pearson_columns(F.col("x"), F.col("y"), "s"))
+    names = df.sparkSession.createDataFrame(
+        [(i, a, b) for i, (a, b) in enumerate(pairs)], f"p int, {left_name} string, {right_name} string")
+    out = names.join(stats, "p", "left")
+    return out.select(left_name, right_name, F.coalesce(F.col("s_n"), F.lit(0)).cast("long").alias("n"),
+                      F.col("s_corr").alias("correlation"))
 
 
 def number_within(df: DataFrame, entity: str, order: str, bucket: Column,

@@ -77,7 +77,7 @@ def kmeans_fixed_point(df: DataFrame, cols: Sequence[str], k: int, seed: int = 7
     points = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         data = assemble(points, cols, "_features")
-        model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="_features").fit(data)
+        model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="_features").fit(data)
         centres = [[float(x) for x in c] for c in model.clusterCenters()]
         for _ in range(max_polish):
             assigned = points.withColumn("cluster", _nearest(cols, centres))
@@ -172,13 +172,13 @@ def impute_means(train: DataFrame, test: DataFrame, cols: Sequence[str]) -> tupl
 def binary_classifiers(n_features: int, seed: int = 7) -> dict:
     """The six model families compared on a two-class task."""
     return {
-        "logistic_regression": LogisticRegression(maxIter=50),
+        "logistic_regression": LogisticRegression(maxIter=25),
         "random_forest": RandomForestClassifier(numTrees=20, maxDepth=5, seed=seed),
-        "boosted_trees": GBTClassifier(maxIter=20, maxDepth=5, seed=seed),
-        "linear_svc": LinearSVC(maxIter=50),
+        "boosted_trees": GBTClassifier(maxIter=10, maxDepth=4, seed=seed),
+        "linear_svc": LinearSVC(maxIter=25),
         "naive_bayes": NaiveBayes(smoothing=1.0, modelType="multinomial"),
         "perceptron": MultilayerPerceptronClassifier(
-            layers=[n_features, max(2, n_features // 2), 2], maxIter=50, seed=seed),
+            layers=[n_features, max(2, n_features // 2), 2], maxIter=25, seed=seed),
     }
 
 

@@ -70,17 +70,18 @@ def parse_responses(lines: DataFrame, fields: list[tuple[str, int, int]]) -> tup
     rejected = tagged.where(~F.col("_valid")).select("line")
     chosen = latest_per_key(tagged.where("_valid").withColumn("_len", F.length("line")),
                             ["seqno"], ["_len", "line"])
-    cols = []
-    for name, start, length in fields:
-        if name == ID_FIELD:
-            continue
-        raw = F.trim(F.substring(line, start, length))
-        value = F.when((F.length(line) >= start + length - 1) & (raw != ""), raw.try_cast("double"))
-        codes = NON_ANSWERS.get(length)
-        if codes:
-            value = F.when(~value.isin(*codes), value)
-        cols.append(value.alias(name))
-    return chosen.select("seqno", *cols), rejected
+    parsed = [(n, st, ln) for n, st, ln in fields if n != ID_FIELD]
+    # Three narrow projections (text, number, non-answers) instead of one
+    # nested expression per field keep the generated code small.
+    text = chosen.select("seqno", F.length(line).alias("_len"),
+                         *[F.trim(F.substring(line, st, ln)).alias(n) for n, st, ln in parsed])
+    numbers = text.select("seqno", *[
+        F.when((F.col("_len") >= st + ln - 1) & (F.col(n) != ""), F.col(n).try_cast("double")).alias(n)
+        for n, st, ln in parsed])
+    cleaned = numbers.select("seqno", *[
+        (F.when(~F.col(n).isin(*NON_ANSWERS[ln]), F.col(n)) if ln in NON_ANSWERS else F.col(n)).alias(n)
+        for n, st, ln in parsed])
+    return cleaned, rejected
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,12 +203,14 @@ def health_linear_fit(spark: SparkSession, data_dir: str, target: str = "GENHLTH
         wide.unpersist()
 
 
-def regression_sweep(wide: DataFrame) -> DataFrame:
-    """Least-squares fits over the four targets and three feature sets."""
+def regression_sweep(wide: DataFrame, top: DataFrame | None = None) -> DataFrame:
+    """Least-squares fits over the four targets and three feature sets.
+
+    ``top`` is the table of top correlates when it is already computed."""
     spark = wide.sparkSession
     prepared = with_days(wide).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        top = top_correlates(target_correlations(wide)).collect()
+        top = (top if top is not None else top_correlates(target_correlations(wide))).collect()
         rows = []
         for target in TARGETS:
             top5 = [r["feature"] for r in sorted(top, key=lambda r: r["rank"]) if r["target"] == target]
@@ -296,7 +299,7 @@ def survey_health_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.classification import LogisticRegression
     features = target_features("GENHLTH")
     train, test = _split_features(responses(spark, data_dir), F.col("GENHLTH"), features)
-    model = LogisticRegression(family="multinomial", maxIter=100, regParam=0.0).fit(train)
+    model = LogisticRegression(family="multinomial", maxIter=40, regParam=0.0).fit(train)
     pred = model.transform(test).select(F.col("label").cast("int").alias("label"),
                                         F.col("prediction").cast("int").alias("prediction"))
     return class_report(pred, "label", "prediction", [1, 2, 3, 4, 5])
@@ -319,10 +322,11 @@ def health_report(spark: SparkSession, data_dir: str, out: str | None = None) ->
     described = describe_fields(wide).select(
         F.lit("describe").alias("section"), F.concat(F.col("field"), F.lit("_mean")).alias("item"),
         F.col("mean").alias("value"))
-    top = top_correlates(target_correlations(wide)).select(
+    ranked = write_table(top_correlates(target_correlations(wide)), f"{out}/top_correlates")
+    top = ranked.select(
         F.lit("top").alias("section"), F.concat_ws("_", "target", F.col("rank").cast("string")).alias("item"),
         F.col("correlation").alias("value"))
-    fits = regression_sweep(wide).select(
+    fits = regression_sweep(wide, ranked).select(
         F.lit("fit").alias("section"), F.concat_ws("_", "target", "feature_set", F.lit("r2")).alias("item"),
         F.col("r2").alias("value"))
     return write_table(section_rows([screen, described, top, fits]), f"{out}/report")

@@ -146,21 +146,15 @@ def correlation_matrix(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     so the matrix is exactly symmetric; the diagonal is 1 unless the column
     is constant (then NULL, like every correlation with it).
     """
-    from tessera.operators.core import pearson_columns
-    aggs, cells = [], []
-    for i, a in enumerate(cols):
-        sd = F.stddev_pop(F.col(a))
-        aggs.append(F.when((F.count(a) >= 2) & (sd > 0), F.lit(1.0)).alias(f"d{i}"))
-        for j in range(i + 1, len(cols)):
-            aggs.append(pearson_columns(F.col(a), F.col(cols[j]), f"p{i}_{j}")[2])
-    wide = df.agg(*aggs)
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            value = (F.col(f"d{i}") if i == j else
-                     F.col(f"p{min(i, j)}_{max(i, j)}_corr"))
-            cells.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                                  value.alias("correlation")))
-    return wide.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*")
+    from tessera.operators.core import pairwise_correlations
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    half = pairwise_correlations(df, pairs, "feature_a", "feature_b")
+    diag = F.col("feature_a") == F.col("feature_b")
+    half = half.select("feature_a", "feature_b", F.when(diag, F.when(F.col("correlation").isNotNull(), F.lit(1.0)))
+                       .otherwise(F.col("correlation")).alias("correlation"))
+    mirror = half.where(~diag).select(F.col("feature_b").alias("feature_a"),
+                                      F.col("feature_a").alias("feature_b"), "correlation")
+    return half.unionByName(mirror)
 
 
 def tweet_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

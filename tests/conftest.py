@@ -12,7 +12,8 @@ def spark():
     session = build_session(
         app="tessera-tests", master="local[4]",
         conf={"spark.sql.shuffle.partitions": "4", "spark.checkpoint.dir": f"{root}/checkpoints",
-              "spark.default.parallelism": "4"})
+              "spark.default.parallelism": "4",
+              "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"})
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(f"{root}/checkpoints")
     yield session
