@@ -140,3 +140,36 @@ def election_report(spark: SparkSession, data_dir: str, year: int = 2016, out: s
         ("turnout_rate_corr", turnout),
     ])
     return write_table(report, f"{out}/report")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state what some jobs return.
+
+VOTE_MAJORITY_SHARES_SQL = """
+SELECT count(*) AS counties,
+       count(*) FILTER (WHERE per_gop > 0.5) / count(*) AS gop_majority,
+       count(*) FILTER (WHERE per_dem > 0.5) / count(*) AS dem_majority,
+       count(*) FILTER (WHERE per_gop < 0.4) / count(*) AS gop_below_40,
+       count(*) FILTER (WHERE per_gop >= 0.4 AND per_gop <= 0.6) / count(*) AS gop_40_to_60,
+       count(*) FILTER (WHERE per_gop > 0.6) / count(*) AS gop_above_60
+FROM (SELECT DISTINCT ON (combined_fips) * FROM county_votes)
+"""
+
+VOTE_MARGIN_POINTS_SQL = """
+WITH v AS (SELECT DISTINCT ON (trim(series_id), year, period) trim(series_id) AS sid, year, period, value
+           FROM la_values),
+rate AS (SELECT CAST(substr(sid, 6, 5) AS BIGINT) AS fips, value FROM v
+         WHERE regexp_full_match(sid, 'LAUCN[0-9]{5}0000000003') AND year = 2016 AND period = 'M13'),
+force AS (SELECT CAST(substr(sid, 6, 5) AS BIGINT) AS fips, value FROM v
+          WHERE regexp_full_match(sid, 'LAUCN[0-9]{5}0000000006') AND year = 2016 AND period = 'M13'),
+votes AS (SELECT DISTINCT ON (combined_fips) TRY_CAST(trim(combined_fips) AS BIGINT) AS fips, *
+          FROM county_votes)
+SELECT votes.fips, per_gop - per_dem AS margin, rate.value AS rate,
+       total_votes / nullif(force.value, 0) AS turnout_share, total_votes AS size
+FROM votes JOIN rate USING (fips) LEFT JOIN force USING (fips) WHERE rate.value IS NOT NULL
+"""
+
+ORACLE_SQL = {
+    "vote_majority_shares": VOTE_MAJORITY_SHARES_SQL,
+    "vote_margin_points": VOTE_MARGIN_POINTS_SQL,
+}

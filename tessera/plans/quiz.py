@@ -111,3 +111,49 @@ def quiz_report(spark: SparkSession, data_dir: str, out: str | None = None) -> D
         F.concat(F.lit("success_rate_type_"), F.col("question_type").cast("string")).alias("question"),
         F.col("rate").cast("double").alias("answer"))
     return write_table(fixed.unionByName(rates), f"{out}/report")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw answer log that state what some jobs return.
+
+QUIZ_EVENTUAL_SUCCESS_SQL = """
+SELECT question_type, count(*) AS pairs, count(*) FILTER (WHERE best = 1) AS succeeded,
+       count(*) FILTER (WHERE best = 1) / count(*) AS rate
+FROM (SELECT question_type, userid, quizid, max(correct) AS best FROM code_answers GROUP BY ALL)
+GROUP BY question_type
+"""
+
+QUIZ_TOP_USERS_SQL = """
+SELECT userid, correct_answers, rank FROM (
+    SELECT userid, count(*) AS correct_answers,
+           CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rank
+    FROM (SELECT DISTINCT * FROM code_answers) WHERE correct = 1 GROUP BY userid)
+WHERE rank <= 10
+"""
+
+QUESTION_TYPE_COUNTS_SQL = """
+SELECT question_type, count(*) AS attempts, count(DISTINCT question_id) AS questions,
+       count(DISTINCT quizid) AS quizzes, count(DISTINCT userid) AS users,
+       count(*) FILTER (WHERE correct = 1) / count(*) AS correct_share
+FROM (SELECT DISTINCT * FROM code_answers) GROUP BY question_type
+"""
+
+ATTEMPTS_TO_SUCCESS_SQL = """
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY userid, question_id
+                                 ORDER BY answer_time ASC NULLS LAST, correct ASC) AS attempt
+    FROM (SELECT DISTINCT * FROM code_answers)
+), tries AS (
+    SELECT quizid, userid, question_id, min(attempt) FILTER (WHERE correct = 1) AS tries
+    FROM numbered GROUP BY ALL)
+SELECT quizid, count(tries) AS solved, avg(tries) AS mean_tries, CAST(max(tries) AS INTEGER) AS max_tries,
+       count(*) FILTER (WHERE tries IS NULL) AS given_up
+FROM tries GROUP BY quizid
+"""
+
+ORACLE_SQL = {
+    "quiz_eventual_success": QUIZ_EVENTUAL_SUCCESS_SQL,
+    "quiz_top_users": QUIZ_TOP_USERS_SQL,
+    "question_type_counts": QUESTION_TYPE_COUNTS_SQL,
+    "attempts_to_success": ATTEMPTS_TO_SUCCESS_SQL,
+}

@@ -288,3 +288,71 @@ def tweet_corpus_report(spark: SparkSession, data_dir: str, out: str | None = No
                                          F.col("estimate").alias("value"))
     forest = category_forest(p).select(F.lit("forest").alias("section"), F.col("metric").alias("item"), "value")
     return write_table(section_rows([language, region, month, dup, corr, reg, forest]), f"{out}/report")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw shards that state what some jobs return.
+
+POSTS_CTE = """
+WITH posts AS (
+    SELECT DISTINCT ON (tweet_id) *, try_strptime(publish_date, '%-m/%-d/%Y %-H:%M') AS publish_time
+    FROM tweets
+    WHERE regexp_full_match(following, '[0-9]+') AND regexp_full_match(followers, '[0-9]+')
+      AND regexp_full_match(updates, '[0-9]+')
+    ORDER BY tweet_id, source_file
+)
+"""
+
+TWEET_LANGUAGE_SHARE_SQL = POSTS_CTE + """
+SELECT language, count(*) AS posts, count(*) / (SELECT count(*) FROM posts) AS share FROM posts GROUP BY 1
+"""
+
+TWEET_REGION_COUNTS_SQL = POSTS_CTE + """
+SELECT region, count(*) AS posts, count(DISTINCT external_author_id) AS authors FROM posts GROUP BY 1
+"""
+
+TWEET_MONTHLY_ACTIVITY_SQL = POSTS_CTE + """
+SELECT year(publish_time) AS year, month(publish_time) AS month, count(*) AS posts,
+       CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rank
+FROM posts WHERE publish_time IS NOT NULL GROUP BY 1, 2
+"""
+
+TWEET_DUPLICATE_SHARE_SQL = """
+SELECT count(*) AS rows, count(DISTINCT tweet_id) AS distinct_ids,
+       count(*) - count(DISTINCT tweet_id) AS repeated_rows,
+       (count(*) - count(DISTINCT tweet_id)) / count(*) AS duplicate_share,
+       (SELECT count(*) FROM (SELECT tweet_id FROM tweets GROUP BY 1 HAVING count(DISTINCT source_file) > 1))
+           AS cross_shard_ids,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM tweets)) AS exact_repeats
+FROM tweets
+"""
+
+TWEET_AUTHOR_ACTIVITY_SQL = POSTS_CTE + """
+SELECT external_author_id, min(author) AS author, count(*) AS posts,
+       count(DISTINCT CAST(publish_time AS DATE)) AS active_days,
+       CAST(arg_min(followers, (publish_time, tweet_id)) FILTER (WHERE publish_time IS NOT NULL) AS BIGINT)
+           AS first_followers,
+       CAST(arg_max(followers, (publish_time, tweet_id)) FILTER (WHERE publish_time IS NOT NULL) AS BIGINT)
+           AS last_followers,
+       count(*) / (SELECT count(*) FROM posts) AS share
+FROM posts GROUP BY 1
+"""
+
+TWEET_HOURLY_PROFILE_SQL = POSTS_CTE + """
+, c AS (SELECT account_category, hour(publish_time) AS hour, count(*) AS posts
+        FROM posts WHERE publish_time IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT account_category, sum(posts) AS total FROM c GROUP BY 1)
+SELECT t.account_category, CAST(h.i AS INTEGER) AS hour, coalesce(c.posts, 0) AS posts,
+       coalesce(c.posts, 0) / t.total AS share
+FROM t, range(24) h(i)
+LEFT JOIN c ON c.account_category IS NOT DISTINCT FROM t.account_category AND c.hour = h.i
+"""
+
+ORACLE_SQL = {
+    "tweet_language_share": TWEET_LANGUAGE_SHARE_SQL,
+    "tweet_region_counts": TWEET_REGION_COUNTS_SQL,
+    "tweet_monthly_activity": TWEET_MONTHLY_ACTIVITY_SQL,
+    "tweet_duplicate_share": TWEET_DUPLICATE_SHARE_SQL,
+    "tweet_author_activity": TWEET_AUTHOR_ACTIVITY_SQL,
+    "tweet_hourly_profile": TWEET_HOURLY_PROFILE_SQL,
+}

@@ -241,3 +241,112 @@ def unemployment_report(spark: SparkSession, data_dir: str, year: int = 2017,
         ("series_in_state", series.agg(F.count_distinct("series_id"))),
     ])
     return write_table(report, f"{out}/report")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state what some jobs return.
+
+VALUES_CTE = """
+WITH v AS (
+    SELECT DISTINCT ON (trim(series_id), year, period)
+           trim(series_id) AS series_id, year, period, value
+    FROM la_values
+), sv AS (
+    SELECT *, substr(series_id, 3, 1) AS seasonal, substr(series_id, 4, 15) AS area_code,
+           TRY_CAST(right(series_id, 2) AS INTEGER) AS measure_code
+    FROM v
+), a AS (
+    SELECT DISTINCT ON (area_code) area_code, area_type_code, area_text,
+           CASE WHEN instr(area_text, ',') > 0
+                THEN substr(trim(string_split(area_text, ',')[-1]), 1, 2) END AS state
+    FROM la_areas
+)
+"""
+
+UNEMPLOYMENT_DESCRIBE_SQL = VALUES_CTE + """
+SELECT measure_code, count(*) AS rows, count(value) AS n, avg(value) AS mean,
+       stddev_samp(value) AS sd_sample, min(value) AS min, max(value) AS max
+FROM sv GROUP BY measure_code
+"""
+
+PEAK_UNEMPLOYED_SQL = VALUES_CTE + """
+SELECT series_id, year, period, value FROM sv
+WHERE measure_code = 4 AND regexp_full_match(period, 'M(0[1-9]|1[0-2])')
+  AND value = (SELECT max(value) FROM sv WHERE measure_code = 4
+               AND regexp_full_match(period, 'M(0[1-9]|1[0-2])'))
+"""
+
+LARGE_CITY_COUNT_SQL = VALUES_CTE + """
+SELECT state, count(DISTINCT area_code) AS cities FROM a WHERE area_type_code = 'G' GROUP BY state
+"""
+
+MONTHLY_COUNTY_RATE_SQL = VALUES_CTE + """
+SELECT year, period, count(value) AS counties, avg(value) AS mean_rate
+FROM sv JOIN a USING (area_code)
+WHERE seasonal = 'U' AND measure_code = 3 AND area_type_code = 'F' GROUP BY year, period
+"""
+
+WEIGHTED_UNEMPLOYMENT_RATE_SQL = VALUES_CTE + """
+, c AS (
+    SELECT area_code, year,
+           max(value) FILTER (WHERE measure_code = 4) AS unemployed,
+           max(value) FILTER (WHERE measure_code = 6) AS labour_force,
+           max(value) FILTER (WHERE measure_code = 3) AS rate
+    FROM sv WHERE seasonal = 'U' AND period = 'M13' GROUP BY area_code, year)
+SELECT state, year, count(*) AS counties,
+       100.0 * sum(unemployed) / nullif(sum(labour_force), 0) AS weighted_rate, avg(rate) AS mean_rate
+FROM c JOIN a USING (area_code)
+WHERE area_type_code = 'F' AND unemployed IS NOT NULL AND labour_force IS NOT NULL AND rate IS NOT NULL
+GROUP BY state, year
+"""
+
+QUALIFIED_RATE_PEAK_SQL = VALUES_CTE + """
+, m AS (SELECT * FROM sv WHERE regexp_full_match(period, 'M(0[1-9]|1[0-2])')),
+q AS (SELECT DISTINCT area_code, seasonal FROM m WHERE measure_code = 6 AND value >= 10000),
+r AS (SELECT m.*, a.state FROM m SEMI JOIN q USING (area_code, seasonal)
+      LEFT JOIN a USING (area_code) WHERE measure_code = 3 AND value IS NOT NULL)
+SELECT state, series_id, year, period, value AS rate FROM r
+WHERE value = (SELECT max(value) FROM r r2 WHERE r2.state IS NOT DISTINCT FROM r.state)
+"""
+
+SERIES_PER_STATE_SQL = VALUES_CTE + """
+SELECT a.state, s.measure_code, count(DISTINCT trim(s.series_id)) AS series,
+       count(DISTINCT s.area_code) AS areas
+FROM la_series s LEFT JOIN a USING (area_code) GROUP BY a.state, s.measure_code
+"""
+
+COUNTY_RATE_CHANGE_SQL = VALUES_CTE + """
+SELECT area_code, area_text, start_rate, end_rate, end_rate - start_rate AS change FROM (
+    SELECT area_code, max(area_text) AS area_text,
+           max(value) FILTER (WHERE year = 2009) AS start_rate,
+           max(value) FILTER (WHERE year = 2017) AS end_rate
+    FROM sv JOIN a USING (area_code)
+    WHERE seasonal = 'U' AND measure_code = 3 AND period = 'M13' AND area_type_code = 'F'
+    GROUP BY area_code)
+WHERE start_rate IS NOT NULL AND end_rate IS NOT NULL
+"""
+
+RECESSION_RATE_HISTOGRAMS_SQL = VALUES_CTE + """
+, r AS (SELECT a.area_type_code, CAST(substr(period, 2, 2) AS INTEGER) AS month, value
+        FROM sv JOIN a USING (area_code)
+        WHERE seasonal = 'U' AND measure_code = 3 AND year = 2009 AND value IS NOT NULL
+          AND regexp_full_match(period, 'M(0[1-9]|1[0-2])')),
+b AS (SELECT area_type_code, month, CASE WHEN value = 20 THEN 19 ELSE CAST(floor(value) AS INTEGER) END AS bin
+      FROM r WHERE value >= 0 AND value <= 20),
+grid AS (SELECT t.area_type_code, CAST(m.i AS INTEGER) AS month, CAST(k.i AS INTEGER) AS bin
+         FROM (SELECT DISTINCT area_type_code FROM r) t, range(1, 13) m(i), range(20) k(i))
+SELECT g.area_type_code, g.month, g.bin, count(b.bin) AS count
+FROM grid g LEFT JOIN b USING (area_type_code, month, bin) GROUP BY ALL
+"""
+
+ORACLE_SQL = {
+    "unemployment_describe": UNEMPLOYMENT_DESCRIBE_SQL,
+    "peak_unemployed": PEAK_UNEMPLOYED_SQL,
+    "large_city_count": LARGE_CITY_COUNT_SQL,
+    "monthly_county_rate": MONTHLY_COUNTY_RATE_SQL,
+    "weighted_unemployment_rate": WEIGHTED_UNEMPLOYMENT_RATE_SQL,
+    "qualified_rate_peak": QUALIFIED_RATE_PEAK_SQL,
+    "series_per_state": SERIES_PER_STATE_SQL,
+    "county_rate_change": COUNTY_RATE_CHANGE_SQL,
+    "recession_rate_histograms": RECESSION_RATE_HISTOGRAMS_SQL,
+}

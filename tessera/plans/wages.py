@@ -152,3 +152,42 @@ def wage_report(spark: SparkSession, data_dir: str, out: str | None = None) -> D
                  F.col("mapped_agreement").alias("value")))).alias("_p")).select("section", "_p.item", "_p.value")
     report = section_rows([levels, county, common, paying, agreement])
     return write_table(report, f"{out}/report")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state what some jobs return.
+
+WAGE_LEVEL_COUNTS_SQL = """
+SELECT agglvl_code, count(*) AS rows, count(*) / (SELECT count(*) FROM wages) AS share
+FROM wages GROUP BY agglvl_code
+"""
+
+COUNTY_WAGE_ROWS_SQL = """
+SELECT w.fips, v.county_name, v.state_abbr, w.rows FROM (
+    SELECT CAST(area_fips AS BIGINT) AS fips, count(*) AS rows FROM wages
+    WHERE regexp_full_match(area_fips, '[0-9]{5}') GROUP BY 1) w
+LEFT JOIN (SELECT DISTINCT ON (combined_fips) TRY_CAST(combined_fips AS BIGINT) AS fips,
+                  county_name, state_abbr FROM county_votes) v USING (fips)
+"""
+
+MOST_COMMON_INDUSTRIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, industry_code) AS INTEGER) AS rank, industry_code, rows
+FROM (SELECT industry_code, count(*) AS rows FROM wages GROUP BY 1)
+ORDER BY rows DESC, industry_code LIMIT 3
+"""
+
+TOP_PAYING_INDUSTRIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total DESC, industry_code) AS INTEGER) AS rank, industry_code,
+       CAST(total AS BIGINT) AS total_wages
+FROM (SELECT industry_code,
+             sum(CASE WHEN disclosure_code = 'N' THEN 0 ELSE total_qtrly_wages END) AS total
+      FROM wages WHERE agglvl_code = '78' GROUP BY 1)
+ORDER BY total DESC, industry_code LIMIT 3
+"""
+
+ORACLE_SQL = {
+    "wage_level_counts": WAGE_LEVEL_COUNTS_SQL,
+    "county_wage_rows": COUNTY_WAGE_ROWS_SQL,
+    "most_common_industries": MOST_COMMON_INDUSTRIES_SQL,
+    "top_paying_industries": TOP_PAYING_INDUSTRIES_SQL,
+}

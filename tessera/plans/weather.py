@@ -624,3 +624,216 @@ def climate_history_report(spark: SparkSession, data_dir: str, out: str | None =
         ("warming_panel_c", warming(panel)),
     ])
     return write_table(report, f"{out}/report")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names) that state what some of the jobs above return.
+
+CURRENT_READINGS_CTE = """
+WITH delivered AS (
+    SELECT station_id, day, obs_type, obs_value, q_flag,
+           row_number() OVER (PARTITION BY station_id, day, obs_type
+                              ORDER BY loaded_at DESC, obs_value DESC, q_flag DESC NULLS LAST) AS pick
+    FROM observations
+), readings AS (
+    SELECT station_id, CAST(try_strptime(day, '%Y%m%d') AS DATE) AS day, obs_type, obs_value AS value
+    FROM delivered
+    WHERE pick = 1 AND q_flag IS NULL AND try_strptime(day, '%Y%m%d') IS NOT NULL
+), pairs AS (
+    SELECT station_id, day,
+           max(CASE WHEN obs_type = 'TMAX' THEN value END) AS tmax,
+           max(CASE WHEN obs_type = 'TMIN' THEN value END) AS tmin,
+           max(CASE WHEN obs_type = 'PRCP' THEN value END) AS prcp
+    FROM readings GROUP BY station_id, day
+), listed AS (
+    SELECT line FROM stations
+    WHERE length(line) >= 30
+      AND regexp_full_match(trim(substr(line, 13, 8)), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+      AND regexp_full_match(trim(substr(line, 22, 9)), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+    QUALIFY row_number() OVER (PARTITION BY trim(substr(line, 1, 11))
+                               ORDER BY length(line) DESC, line DESC) = 1
+), station_list AS (
+    SELECT nullif(trim(substr(line, 1, 11)), '') AS station_id,
+           CAST(trim(substr(line, 13, 8)) AS DOUBLE) AS latitude,
+           CAST(trim(substr(line, 22, 9)) AS DOUBLE) AS longitude,
+           nullif(trim(substr(line, 39, 2)), '') AS state,
+           nullif(trim(substr(line, 42, 30)), '') AS name
+    FROM listed
+), country_list AS (
+    SELECT code, arg_min(name, (-length(name), name)) AS name FROM (
+        SELECT substr(line, 1, instr(line, ' ') - 1) AS code,
+               regexp_replace(substr(line, instr(line, ' ') + 1), '^\\s+|\\s+$', '', 'g') AS name
+        FROM countries WHERE instr(line, ' ') > 0 AND trim(line) <> '')
+    GROUP BY code
+)
+"""
+
+STATION_WEATHER_SUMMARY_SQL = CURRENT_READINGS_CTE + """
+SELECT station_id,
+       arg_max(day, (tmax, -epoch(day))) FILTER (WHERE tmax IS NOT NULL) AS hottest_day,
+       arg_max(day, (prcp, -epoch(day))) FILTER (WHERE prcp IS NOT NULL) AS wettest_day,
+       count(*) FILTER (WHERE prcp > 0) / nullif(count(prcp), 0) AS wet_share,
+       avg(tmax) FILTER (WHERE prcp > 0) AS mean_high_wet,
+       avg(tmax) FILTER (WHERE prcp = 0) AS mean_high_dry
+FROM pairs WHERE tmax IS NOT NULL OR prcp IS NOT NULL GROUP BY station_id
+"""
+
+MONTHLY_HIGH_STATS_SQL = CURRENT_READINGS_CTE + """
+SELECT station_id, year(day) AS year, month(day) AS month, count(*) AS n, avg(value) AS mean_high,
+       quantile_disc(value, 0.5 ORDER BY value DESC) AS upper_median
+FROM readings WHERE obs_type = 'TMAX' GROUP BY ALL
+"""
+
+LARGEST_DAILY_RANGE_SQL = CURRENT_READINGS_CTE + """
+SELECT p.station_id, p.day, tmax, tmin, tmax - tmin AS range, s.name AS station_name
+FROM pairs p LEFT JOIN station_list s USING (station_id)
+WHERE tmax - tmin = (SELECT max(tmax - tmin) FROM pairs)
+"""
+
+YEARLY_TEMPERATURE_RANGE_SQL = CURRENT_READINGS_CTE + """
+SELECT *, CAST(rank() OVER (ORDER BY spread DESC) AS INTEGER) AS rank FROM (
+    SELECT station_id, year(day) AS year,
+           max(value) FILTER (WHERE obs_type = 'TMAX') AS max_high,
+           min(value) FILTER (WHERE obs_type = 'TMIN') AS min_low,
+           max(value) FILTER (WHERE obs_type = 'TMAX') - min(value) FILTER (WHERE obs_type = 'TMIN') AS spread
+    FROM readings GROUP BY ALL)
+WHERE max_high IS NOT NULL AND min_low IS NOT NULL
+"""
+
+TEMPERATURE_DEVIATION_SQL = CURRENT_READINGS_CTE + """
+SELECT year(day) AS year, obs_type, count(*) AS n, avg(value) AS mean,
+       stddev_samp(value) AS sd_sample, stddev_pop(value) AS sd_pop
+FROM readings WHERE obs_type IN ('TMAX', 'TMIN') GROUP BY ALL
+"""
+
+COMMON_STATIONS_SQL = CURRENT_READINGS_CTE + """
+SELECT station_id, CAST(count(DISTINCT year(day)) AS INTEGER) AS years FROM readings GROUP BY station_id
+HAVING count(DISTINCT year(day)) = (SELECT count(DISTINCT year(day)) FROM readings)
+"""
+
+LATITUDE_BAND_VARIABILITY_SQL = CURRENT_READINGS_CTE + """
+SELECT band, count(*) AS n, stddev_samp(value) AS sd_sample, stddev_pop(value) AS sd_pop FROM (
+    SELECT value, CASE WHEN latitude < 35 THEN 'south' WHEN latitude <= 42 THEN 'middle'
+                       ELSE 'north' END AS band
+    FROM readings JOIN station_list USING (station_id) WHERE obs_type = 'TMAX')
+GROUP BY band
+"""
+
+YEARLY_TEMPERATURE_TREND_SQL = CURRENT_READINGS_CTE + """
+SELECT year(day) AS year, count(*) AS station_days, avg((tmax + tmin) / 20.0) AS mean_celsius
+FROM pairs WHERE tmax IS NOT NULL AND tmin IS NOT NULL GROUP BY ALL
+"""
+
+BALANCED_PANEL_TREND_SQL = CURRENT_READINGS_CTE + """
+, panel AS (
+    SELECT station_id FROM readings GROUP BY station_id
+    HAVING count(DISTINCT year(day)) = (SELECT count(DISTINCT year(day)) FROM readings))
+SELECT year(day) AS year, count(DISTINCT station_id) AS stations, count(*) AS station_days,
+       avg((tmax + tmin) / 20.0) AS mean_celsius
+FROM pairs WHERE tmax IS NOT NULL AND tmin IS NOT NULL AND station_id IN (SELECT station_id FROM panel)
+GROUP BY ALL
+"""
+
+DAILY_RANGE_HISTOGRAM_SQL = CURRENT_READINGS_CTE + """
+, ranges AS (SELECT (tmax - tmin) / 10.0 AS r FROM pairs WHERE tmax IS NOT NULL AND tmin IS NOT NULL),
+binned AS (SELECT CASE WHEN r = 40 THEN 19 ELSE CAST(floor(r / 2) AS INTEGER) END AS bin
+           FROM ranges WHERE r >= 0 AND r <= 40)
+SELECT CAST(b.i AS INTEGER) AS bin, 2.0 * b.i AS lo, 2.0 * (b.i + 1) AS hi,
+       count(binned.bin) AS count
+FROM range(20) b(i) LEFT JOIN binned ON binned.bin = b.i GROUP BY b.i
+"""
+
+LARGEST_DAILY_JUMP_SQL = CURRENT_READINGS_CTE + """
+SELECT station_id, arg_max(day, (rise, -epoch(day))) AS day, max(rise) AS rise FROM (
+    SELECT a.station_id, a.day, a.value - b.value AS rise
+    FROM readings a JOIN readings b
+      ON a.station_id = b.station_id AND b.day = a.day - INTERVAL 1 DAY
+     AND a.obs_type = 'TMAX' AND b.obs_type = 'TMAX')
+GROUP BY station_id
+"""
+
+FLAGGED_READING_SHARE_SQL = """
+SELECT obs_type, source_file, count(*) AS rows, count(q_flag) AS flagged,
+       count(q_flag) / count(*) AS share,
+       count(*) FILTER (WHERE obs_value IN (-999, 999)) AS sentinel
+FROM observations GROUP BY ALL
+"""
+
+STATION_TEMPERATURE_CHANGE_SQL = CURRENT_READINGS_CTE + """
+SELECT station_id, start_mean, end_mean, end_mean - start_mean AS change FROM (
+    SELECT station_id, avg(value / 10.0) FILTER (WHERE year(day) = 1907) AS start_mean,
+           avg(value / 10.0) FILTER (WHERE year(day) = 2017) AS end_mean
+    FROM readings WHERE obs_type = 'TMAX' GROUP BY station_id)
+WHERE start_mean IS NOT NULL AND end_mean IS NOT NULL
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT source_file, count(*) AS rows, max(delay) AS max_delay_days,
+       count(*) FILTER (WHERE delay > 7) AS late_rows, count(*) FILTER (WHERE delay > 7) / count(*) AS late_share
+FROM (SELECT source_file,
+             epoch_us(loaded_at - CAST(try_strptime(day, '%Y%m%d') AS TIMESTAMP)) / 86400e6 AS delay
+      FROM observations)
+GROUP BY source_file
+"""
+
+PEAK_TEMPERATURE_SQL = CURRENT_READINGS_CTE + """
+SELECT r.station_id, r.day, r.value / 10.0 AS celsius, s.name AS station_name, c.name AS country_name
+FROM readings r LEFT JOIN station_list s USING (station_id)
+LEFT JOIN country_list c ON c.code = substr(r.station_id, 1, 2)
+WHERE r.obs_type = 'TMAX' AND r.value = (SELECT max(value) FROM readings WHERE obs_type = 'TMAX')
+"""
+
+PEAK_PRECIPITATION_SQL = CURRENT_READINGS_CTE + """
+SELECT r.station_id, r.day, r.value / 10.0 AS millimetres, s.name AS station_name, c.name AS country_name
+FROM readings r LEFT JOIN station_list s USING (station_id)
+LEFT JOIN country_list c ON c.code = substr(r.station_id, 1, 2)
+WHERE r.obs_type = 'PRCP' AND r.value = (SELECT max(value) FROM readings WHERE obs_type = 'PRCP')
+"""
+
+STATE_STATION_COUNTS_SQL = CURRENT_READINGS_CTE + """
+SELECT state, count(DISTINCT station_id) AS station_count FROM station_list WHERE state IS NOT NULL GROUP BY state
+"""
+
+SILENT_STATIONS_SQL = CURRENT_READINGS_CTE + """
+SELECT station_id, substr(station_id, 1, 2) AS country, state, name FROM station_list
+WHERE station_id NOT IN (SELECT station_id FROM observations)
+"""
+
+STATION_NAME_SEARCH_SQL = CURRENT_READINGS_CTE + """
+SELECT s.station_id, s.name, count(r.station_id) AS readings,
+       count(*) FILTER (WHERE r.obs_type = 'TMAX') AS tmax_days,
+       count(*) FILTER (WHERE r.obs_type = 'PRCP') AS prcp_days
+FROM station_list s LEFT JOIN readings r USING (station_id)
+WHERE contains(s.name, 'MAR') GROUP BY s.station_id, s.name
+"""
+
+COUNTRY_STATION_CENTROIDS_SQL = CURRENT_READINGS_CTE + """
+SELECT substr(station_id, 1, 2) AS country, c.name AS country_name, count(*) AS stations,
+       avg(latitude) AS mean_latitude, avg(longitude) AS mean_longitude
+FROM station_list LEFT JOIN country_list c ON c.code = substr(station_id, 1, 2)
+GROUP BY ALL
+"""
+
+ORACLE_SQL = {
+    "station_weather_summary": STATION_WEATHER_SUMMARY_SQL,
+    "monthly_high_stats": MONTHLY_HIGH_STATS_SQL,
+    "largest_daily_range": LARGEST_DAILY_RANGE_SQL,
+    "yearly_temperature_range": YEARLY_TEMPERATURE_RANGE_SQL,
+    "temperature_deviation": TEMPERATURE_DEVIATION_SQL,
+    "common_stations": COMMON_STATIONS_SQL,
+    "latitude_band_variability": LATITUDE_BAND_VARIABILITY_SQL,
+    "yearly_temperature_trend": YEARLY_TEMPERATURE_TREND_SQL,
+    "balanced_panel_trend": BALANCED_PANEL_TREND_SQL,
+    "daily_range_histogram": DAILY_RANGE_HISTOGRAM_SQL,
+    "largest_daily_jump": LARGEST_DAILY_JUMP_SQL,
+    "flagged_reading_share": FLAGGED_READING_SHARE_SQL,
+    "station_temperature_change": STATION_TEMPERATURE_CHANGE_SQL,
+    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "peak_temperature": PEAK_TEMPERATURE_SQL,
+    "peak_precipitation": PEAK_PRECIPITATION_SQL,
+    "state_station_counts": STATE_STATION_COUNTS_SQL,
+    "silent_stations": SILENT_STATIONS_SQL,
+    "station_name_search": STATION_NAME_SEARCH_SQL,
+    "country_station_centroids": COUNTRY_STATION_CENTROIDS_SQL,
+}
