@@ -143,10 +143,9 @@ def pairwise_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]],
     many pairs there are, and the partial aggregate leaves one row per pair
     per task to shuffle.
     """
-    cells = F.array(*[F.struct(F.lit(i).alias("p"), F.col(a).cast("double").alias("x"),
-                               F.col(b).cast("double").alias("y"))
-                      for i, (a, b) in enumerate(pairs)])
-    long = (df.select(F.explode(cells).alias("_c")).select("_c.*")
+    cells = ", ".join(f"named_struct('p', {i}, 'x', CAST(`{a}` AS DOUBLE), 'y', CAST(`{b}` AS DOUBLE))"
+                      for i, (a, b) in enumerate(pairs))
+    long = (df.selectExpr(f"inline(array({cells}))")
             .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
     stats = long.groupBy("p").agg(*pearson_columns(F.col("x"), F.col("y"), "s"))
     names = df.sparkSession.createDataFrame(

@@ -83,8 +83,9 @@ def matched_counties(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     count of the others.
     """
     votes = typed_votes(spark, data_dir, keep_key=True).withColumnRenamed("combined_fips", "_row")
+    after_comma = F.when(F.instr("area_text", ",") > 0, F.trim(F.substring_index("area_text", ",", -1)))
     counties = (areas(spark, data_dir).where(F.col("area_type_code") == "F")
-                .select("area_code", "area_text", F.col("state").alias("_state")))
+                .select("area_code", "area_text", after_comma.alias("_state")))
     pairs = contains_join(counties, votes.withColumnRenamed("state_abbr", "_state"),
                           "area_text", "county_name", block_on=["_state"])
     per_row = pairs.groupBy("_row").agg(F.count(F.lit(1)).alias("_matches"),
@@ -169,7 +170,44 @@ SELECT votes.fips, per_gop - per_dem AS margin, rate.value AS rate,
 FROM votes JOIN rate USING (fips) LEFT JOIN force USING (fips) WHERE rate.value IS NOT NULL
 """
 
+INGEST_VOTES_SQL = """
+SELECT CASE WHEN regexp_full_match(trim(combined_fips), '[0-9]+') THEN CAST(trim(combined_fips) AS BIGINT) END
+           AS fips,
+       state_abbr, county_name, votes_dem, votes_gop, total_votes, per_dem, per_gop,
+       TRY_CAST(replace(diff, ',', '') AS DOUBLE) AS margin,
+       TRY_CAST(replace(per_point_diff, '%', '') AS DOUBLE) AS point_diff, per_dem - per_gop AS dem_margin
+FROM (SELECT DISTINCT ON (combined_fips) * FROM county_votes)
+"""
+
+VOTE_UNEMPLOYMENT_CORRELATION_SQL = """
+WITH areas AS (SELECT DISTINCT ON (area_code) area_code, area_text,
+                      CASE WHEN instr(area_text, ',') > 0 THEN trim(string_split(area_text, ',')[-1]) END AS st
+               FROM la_areas WHERE area_type_code = 'F'),
+votes AS (SELECT DISTINCT ON (combined_fips) * FROM county_votes),
+pairs AS (SELECT v.combined_fips, a.area_code FROM votes v JOIN areas a
+          ON a.st = v.state_abbr AND contains(a.area_text, v.county_name)),
+single AS (SELECT combined_fips, min(area_code) AS area_code FROM pairs GROUP BY 1 HAVING count(*) = 1),
+rates AS (SELECT DISTINCT ON (trim(series_id), year, period) substr(trim(series_id), 4, 15) AS area_code,
+                 value AS rate
+          FROM la_values WHERE substr(trim(series_id), 3, 1) = 'U' AND right(trim(series_id), 2) = '03'
+            AND year = 2016 AND period = 'M13'),
+rated AS (SELECT v.per_dem, v.per_gop, r.rate FROM single s JOIN votes v USING (combined_fips)
+          LEFT JOIN rates r USING (area_code))
+SELECT count(*) AS matched, (SELECT count(*) FROM votes) - count(*) AS unmatched, count(rate) AS n,
+       CASE WHEN count(rate) >= 2 AND stddev_pop(per_dem) FILTER (WHERE rate IS NOT NULL) > 0
+                 AND stddev_pop(rate) > 0
+            THEN covar_pop(per_dem, rate) / (stddev_pop(per_dem) FILTER (WHERE rate IS NOT NULL) * stddev_pop(rate))
+       END AS dem_rate_corr,
+       CASE WHEN count(rate) >= 2 AND stddev_pop(per_gop) FILTER (WHERE rate IS NOT NULL) > 0
+                 AND stddev_pop(rate) > 0
+            THEN covar_pop(per_gop, rate) / (stddev_pop(per_gop) FILTER (WHERE rate IS NOT NULL) * stddev_pop(rate))
+       END AS gop_rate_corr
+FROM rated
+"""
+
 ORACLE_SQL = {
+    "ingest_votes": INGEST_VOTES_SQL,
+    "vote_unemployment_correlation": VOTE_UNEMPLOYMENT_CORRELATION_SQL,
     "vote_majority_shares": VOTE_MAJORITY_SHARES_SQL,
     "vote_margin_points": VOTE_MARGIN_POINTS_SQL,
 }

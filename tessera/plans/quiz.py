@@ -151,7 +151,17 @@ SELECT quizid, count(tries) AS solved, avg(tries) AS mean_tries, CAST(max(tries)
 FROM tries GROUP BY quizid
 """
 
+INGEST_QUIZ_ANSWERS_SQL = """
+SELECT userid, quizid, question_id, question_type, correct, answer_time, attempt,
+       coalesce(attempt = min(attempt) FILTER (WHERE correct = 1) OVER (PARTITION BY userid, question_id), false)
+           AS first_correct
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY userid, question_id
+                                        ORDER BY answer_time ASC NULLS LAST, correct ASC) AS INTEGER) AS attempt
+      FROM (SELECT DISTINCT * FROM code_answers))
+"""
+
 ORACLE_SQL = {
+    "ingest_quiz_answers": INGEST_QUIZ_ANSWERS_SQL,
     "quiz_eventual_success": QUIZ_EVENTUAL_SUCCESS_SQL,
     "quiz_top_users": QUIZ_TOP_USERS_SQL,
     "question_type_counts": QUESTION_TYPE_COUNTS_SQL,

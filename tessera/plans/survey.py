@@ -72,15 +72,20 @@ def parse_responses(lines: DataFrame, fields: list[tuple[str, int, int]]) -> tup
                             ["seqno"], ["_len", "line"])
     parsed = [(n, st, ln) for n, st, ln in fields if n != ID_FIELD]
     # Three narrow projections (text, number, non-answers) instead of one
-    # nested expression per field keep the generated code small.
-    text = chosen.select("seqno", F.length(line).alias("_len"),
-                         *[F.trim(F.substring(line, st, ln)).alias(n) for n, st, ln in parsed])
-    numbers = text.select("seqno", *[
-        F.when((F.col("_len") >= st + ln - 1) & (F.col(n) != ""), F.col(n).try_cast("double")).alias(n)
-        for n, st, ln in parsed])
-    cleaned = numbers.select("seqno", *[
-        (F.when(~F.col(n).isin(*NON_ANSWERS[ln]), F.col(n)) if ln in NON_ANSWERS else F.col(n)).alias(n)
+    # nested expression per field keep the generated code small; each is
+    # one SQL projection, so a layout of hundreds of fields costs one call.
+    text = chosen.selectExpr("seqno", "length(line) AS _len",
+                             *[f"trim(substring(line, {st}, {ln})) AS `{n}`" for n, st, ln in parsed])
+    numbers = text.selectExpr("seqno", *[
+        f"CASE WHEN _len >= {st + ln - 1} AND `{n}` <> '' THEN try_cast(`{n}` AS DOUBLE) END AS `{n}`"
         for n, st, ln in parsed])
+
+    def clean(name: str, length: int) -> str:
+        if length not in NON_ANSWERS:
+            return f"`{name}`"
+        codes = ", ".join(repr(c) for c in NON_ANSWERS[length])
+        return f"CASE WHEN `{name}` NOT IN ({codes}) THEN `{name}` END AS `{name}`"
+    cleaned = numbers.selectExpr("seqno", *[clean(n, ln) for n, st, ln in parsed])
     return cleaned, rejected
 
 
@@ -131,10 +136,9 @@ def missing_screen(wide: DataFrame, threshold: float = 0.2) -> DataFrame:
     """Per field: responses, missing values and whether the missing share
     reaches ``threshold``. One aggregate pass over the wide table."""
     names = [c for c in wide.columns if c != "seqno"]
-    total = F.count(F.lit(1))
-    parts = [F.struct(F.lit(n).alias("field"), total.alias("responses"),
-                      F.count_if(F.col(n).isNull()).alias("missing")) for n in names]
-    rows = wide.agg(F.array(*parts).alias("_r")).select(F.explode("_r").alias("_r")).select("_r.*")
+    parts = ", ".join(f"named_struct('field', '{n}', 'responses', count(1), 'missing', count_if(`{n}` IS NULL))"
+                      for n in names)
+    rows = wide.agg(F.expr(f"array({parts})").alias("_r")).selectExpr("inline(_r)")
     share = F.col("missing") / F.col("responses")
     return rows.select("field", "responses", "missing", share.alias("missing_share"),
                        (share >= threshold).alias("flagged"))

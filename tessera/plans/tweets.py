@@ -348,7 +348,16 @@ FROM t, range(24) h(i)
 LEFT JOIN c ON c.account_category IS NOT DISTINCT FROM t.account_category AND c.hour = h.i
 """
 
+INGEST_TWEETS_SQL = POSTS_CTE + """
+SELECT tweet_id, source_file, author, external_author_id, content, region, language, publish_time,
+       year(publish_time) AS year, month(publish_time) AS month, CAST(following AS BIGINT) AS following,
+       CAST(followers AS BIGINT) AS followers, CAST(updates AS BIGINT) AS updates, post_type, account_type,
+       TRY_CAST(retweet AS INTEGER) AS retweet, account_category
+FROM posts
+"""
+
 ORACLE_SQL = {
+    "ingest_tweets": INGEST_TWEETS_SQL,
     "tweet_language_share": TWEET_LANGUAGE_SHARE_SQL,
     "tweet_region_counts": TWEET_REGION_COUNTS_SQL,
     "tweet_monthly_activity": TWEET_MONTHLY_ACTIVITY_SQL,

@@ -339,7 +339,20 @@ SELECT g.area_type_code, g.month, g.bin, count(b.bin) AS count
 FROM grid g LEFT JOIN b USING (area_type_code, month, bin) GROUP BY ALL
 """
 
+INGEST_UNEMPLOYMENT_SQL = VALUES_CTE + """
+SELECT series_id, seasonal, area_code, measure_code, year, period,
+       CASE WHEN regexp_full_match(period, 'M(0[1-9]|1[0-2])') THEN CAST(substr(period, 2, 2) AS INTEGER) END
+           AS month,
+       period = 'M13' AS annual, v.value, v.footnote_code, a.area_type_code, a.area_text, a.state
+FROM (SELECT DISTINCT ON (trim(series_id), year, period) trim(series_id) AS series_id, year, period, value,
+             footnote_code, substr(trim(series_id), 3, 1) AS seasonal, substr(trim(series_id), 4, 15) AS area_code,
+             TRY_CAST(right(trim(series_id), 2) AS INTEGER) AS measure_code
+      FROM la_values) v
+LEFT JOIN a USING (area_code)
+"""
+
 ORACLE_SQL = {
+    "ingest_unemployment": INGEST_UNEMPLOYMENT_SQL,
     "unemployment_describe": UNEMPLOYMENT_DESCRIBE_SQL,
     "peak_unemployed": PEAK_UNEMPLOYED_SQL,
     "large_city_count": LARGE_CITY_COUNT_SQL,

@@ -185,7 +185,39 @@ FROM (SELECT industry_code,
 ORDER BY total DESC, industry_code LIMIT 3
 """
 
+INGEST_WAGES_SQL = """
+SELECT area_fips, CASE WHEN regexp_full_match(area_fips, '[0-9]{5}') THEN CAST(area_fips AS BIGINT) END
+           AS county_fips,
+       own_code, industry_code, agglvl_code, size_code, year, qtr,
+       coalesce(disclosure_code = 'N', false) AS suppressed, qtrly_estabs,
+       CASE WHEN coalesce(disclosure_code = 'N', false) THEN NULL ELSE month3_emplvl END AS month3_emplvl,
+       CASE WHEN coalesce(disclosure_code = 'N', false) THEN NULL ELSE total_qtrly_wages END AS total_qtrly_wages,
+       CASE WHEN coalesce(disclosure_code = 'N', false) THEN NULL ELSE taxable_qtrly_wages END
+           AS taxable_qtrly_wages,
+       CASE WHEN coalesce(disclosure_code = 'N', false) THEN NULL ELSE avg_wkly_wage END AS avg_wkly_wage,
+       CASE WHEN coalesce(disclosure_code = 'N', false) THEN NULL ELSE oty_month3_emplvl_chg END
+           AS oty_month3_emplvl_chg
+FROM wages
+"""
+
+COUNTY_INDICATOR_PANEL_SQL = """
+WITH v AS (SELECT DISTINCT ON (trim(series_id), year, period) trim(series_id) AS sid, year, period, value
+           FROM la_values),
+rate AS (SELECT CAST(substr(sid, 6, 5) AS BIGINT) AS fips, value AS rate_2016 FROM v
+         WHERE regexp_full_match(sid, 'LAUCN[0-9]{5}0000000003') AND year = 2016 AND period = 'M13'),
+votes AS (SELECT DISTINCT ON (combined_fips) TRY_CAST(trim(combined_fips) AS BIGINT) AS fips, per_dem
+          FROM county_votes WHERE regexp_full_match(trim(combined_fips), '[0-9]+')),
+wage AS (SELECT CAST(area_fips AS BIGINT) AS fips, avg(avg_wkly_wage) AS avg_weekly_wage FROM wages
+         WHERE agglvl_code = '70' AND coalesce(disclosure_code, '') <> 'N' AND year = 2016
+           AND regexp_full_match(area_fips, '[0-9]{5}') GROUP BY 1)
+SELECT coalesce(rate.fips, votes.fips, wage.fips) AS fips, rate_2016, per_dem, avg_weekly_wage
+FROM rate FULL JOIN votes ON rate.fips = votes.fips
+FULL JOIN wage ON wage.fips = coalesce(rate.fips, votes.fips)
+"""
+
 ORACLE_SQL = {
+    "ingest_wages": INGEST_WAGES_SQL,
+    "county_indicator_panel": COUNTY_INDICATOR_PANEL_SQL,
     "wage_level_counts": WAGE_LEVEL_COUNTS_SQL,
     "county_wage_rows": COUNTY_WAGE_ROWS_SQL,
     "most_common_industries": MOST_COMMON_INDUSTRIES_SQL,

@@ -52,6 +52,10 @@ STATION_COLUMNS = ("station_id", "country", "latitude", "longitude", "elevation"
                    "name", "gsn_flag", "network_flag", "wmo_id")
 READING_COLUMNS = ("station_id", "day", "year", "obs_type", "value", "m_flag", "s_flag",
                    "obs_time", "loaded_at")
+# Declared schema of the delivered readings.
+OBSERVATION_SCHEMA = ("station_id string, day string, obs_type string, obs_value double, m_flag string, "
+                      "q_flag string, s_flag string, obs_time string, source_file string, "
+                      "loaded_at timestamp_ntz")
 
 
 # ---------------------------------------------------------------- parsing
@@ -147,7 +151,8 @@ def current_readings(observations: DataFrame, elements: Sequence[str] | None = N
 
 def readings(spark: SparkSession, data_dir: str, elements: Sequence[str] | None = None,
              day_prefixes: Sequence[str] | None = None) -> DataFrame:
-    return current_readings(load_table(spark, data_dir, "observations"), elements, day_prefixes)
+    return current_readings(load_table(spark, data_dir, "observations", OBSERVATION_SCHEMA),
+                            elements, day_prefixes)
 
 
 def daily_elements(reads: DataFrame, elements: Sequence[str]) -> DataFrame:
@@ -214,7 +219,7 @@ def ingest_observations(spark: SparkSession, data_dir: str, out: str | None = No
     rule is a maximum, a rerun after a stop writes the same table.
     """
     out = out or output_path(spark, "observations")
-    obs = load_table(spark, data_dir, "observations")
+    obs = load_table(spark, data_dir, "observations", OBSERVATION_SCHEMA)
     merged = latest_per_key(obs, list(READING_KEY), ["loaded_at", "obs_value"],
                             ["q_flag", "m_flag", "s_flag", "obs_time", "source_file"])
     date = parse_yyyymmdd(F.col("day"))
@@ -560,6 +565,9 @@ def station_year_report(spark: SparkSession, data_dir: str, year: int = 2017,
     stations, rejected = parse_station_lines(load_table(spark, data_dir, "stations"))
     write_table(rejected, f"{out}/station_quarantine")
     stations = write_table(stations, f"{out}/stations")
+    countries, bad_countries = parse_country_lines(load_table(spark, data_dir, "countries"))
+    write_table(bad_countries, f"{out}/country_quarantine")
+    write_table(countries, f"{out}/countries")
     reads = write_table(readings(spark, data_dir, None, [str(year)]), f"{out}/readings")
     per_state = stations.where(F.col("state").isNotNull()).groupBy("state").agg(F.count(F.lit(1)).alias("n"))
     state = per_state.orderBy(F.col("n").desc(), F.col("state").asc()).limit(1).select("state")
@@ -815,7 +823,100 @@ FROM station_list LEFT JOIN country_list c ON c.code = substr(station_id, 1, 2)
 GROUP BY ALL
 """
 
+INGEST_COUNTRIES_SQL = CURRENT_READINGS_CTE + """
+SELECT code, name FROM country_list
+"""
+
+INGEST_STATIONS_SQL = CURRENT_READINGS_CTE + """
+SELECT nullif(trim(substr(line, 1, 11)), '') AS station_id, substr(trim(substr(line, 1, 11)), 1, 2) AS country,
+       CAST(trim(substr(line, 13, 8)) AS DOUBLE) AS latitude,
+       CAST(trim(substr(line, 22, 9)) AS DOUBLE) AS longitude,
+       CASE WHEN TRY_CAST(trim(substr(line, 32, 6)) AS DOUBLE) <> -999.9
+            THEN TRY_CAST(trim(substr(line, 32, 6)) AS DOUBLE) END AS elevation,
+       nullif(trim(substr(line, 39, 2)), '') AS state, nullif(trim(substr(line, 42, 30)), '') AS name,
+       nullif(trim(substr(line, 73, 3)), '') AS gsn_flag, nullif(trim(substr(line, 77, 3)), '') AS network_flag,
+       nullif(trim(substr(line, 81, 5)), '') AS wmo_id
+FROM listed
+"""
+
+INGEST_OBSERVATIONS_SQL = """
+SELECT station_id, CAST(strptime(day, '%Y%m%d') AS DATE) AS day, year(strptime(day, '%Y%m%d')) AS year,
+       obs_type, obs_value AS value, m_flag, s_flag, obs_time, loaded_at
+FROM observations
+QUALIFY row_number() OVER (PARTITION BY station_id, day, obs_type
+                           ORDER BY loaded_at DESC, obs_value DESC, q_flag DESC NULLS LAST) = 1
+    AND q_flag IS NULL AND try_strptime(day, '%Y%m%d') IS NOT NULL
+"""
+
+STATE_REPORTING_STATIONS_SQL = CURRENT_READINGS_CTE + """
+, st AS (SELECT station_id, state FROM station_list WHERE state IS NOT NULL),
+seen AS (SELECT DISTINCT station_id, year(day) AS year FROM readings JOIN st USING (station_id)),
+years AS (SELECT DISTINCT year FROM seen),
+per_state AS (SELECT state, count(*) AS listed FROM st GROUP BY state),
+rep AS (SELECT state, year, count(*) AS reporting FROM seen JOIN st USING (station_id) GROUP BY ALL)
+SELECT l.state, CAST(y.year AS INTEGER) AS year, l.listed, coalesce(r.reporting, 0) AS reporting,
+       coalesce(r.reporting, 0) / l.listed AS share
+FROM per_state l CROSS JOIN years y LEFT JOIN rep r ON r.state = l.state AND r.year = y.year
+"""
+
+STATION_COVERAGE_SQL = CURRENT_READINGS_CTE + """
+, per AS (SELECT station_id, count(*) AS n FROM readings GROUP BY station_id)
+SELECT substr(station_id, 1, 2) AS country, count(*) AS stations, count(n) AS with_readings,
+       count(n) / count(*) AS share, coalesce(sum(n), 0) / count(*) AS readings_per_station
+FROM station_list LEFT JOIN per USING (station_id) GROUP BY 1
+"""
+
+STATION_VARIABILITY_MAP_SQL = CURRENT_READINGS_CTE + """
+, per AS (SELECT station_id, count(*) AS n, stddev_pop(value / 10.0) AS sd_pop
+          FROM readings WHERE obs_type = 'TMAX' GROUP BY station_id HAVING count(*) >= 2),
+t AS (SELECT *, least(greatest((sd_pop - 2) / 8.0, 0.0), 1.0) AS t FROM per)
+SELECT station_id, latitude, longitude, n, sd_pop, CAST(floor(255 * t + 0.5) AS INTEGER) AS red,
+       0 AS green, CAST(floor(255 * (1 - t) + 0.5) AS INTEGER) AS blue
+FROM t JOIN station_list USING (station_id)
+"""
+
+INDEXED_STATION_SERIES_SQL = CURRENT_READINGS_CTE + """
+, top AS (SELECT station_id FROM readings WHERE obs_type = 'TMAX' GROUP BY station_id
+          ORDER BY count(*) DESC, station_id LIMIT 5)
+SELECT station_id, day,
+       CAST(row_number() OVER (PARTITION BY station_id ORDER BY day) AS INTEGER) AS seq,
+       CAST(dayofyear(day) AS INTEGER) AS day_of_year, value / 10.0 AS celsius
+FROM readings WHERE obs_type = 'TMAX' AND station_id IN (SELECT station_id FROM top)
+"""
+
+DECADE_RANGE_HISTOGRAMS_SQL = CURRENT_READINGS_CTE + """
+, rows AS (SELECT CAST(10 * floor(year(day) / 10) AS INTEGER) AS decade,
+                  CASE WHEN latitude < 35 THEN 'south' WHEN latitude <= 42 THEN 'middle' ELSE 'north' END AS band,
+                  (tmax - tmin) / 10.0 AS r
+           FROM pairs JOIN station_list USING (station_id) WHERE tmax IS NOT NULL AND tmin IS NOT NULL),
+binned AS (SELECT decade, band, CASE WHEN r = 40 THEN 19 ELSE CAST(floor(r / 2) AS INTEGER) END AS bin
+           FROM rows WHERE r >= 0 AND r <= 40),
+grid AS (SELECT DISTINCT decade, band, CAST(k.i AS INTEGER) AS bin FROM rows, range(20) k(i))
+SELECT g.decade, g.band, g.bin, count(b.bin) AS count
+FROM grid g LEFT JOIN binned b USING (decade, band, bin) GROUP BY ALL
+"""
+
+RAIN_HEAT_CORRELATION_SQL = CURRENT_READINGS_CTE + """
+, both_ AS (SELECT * FROM pairs WHERE prcp IS NOT NULL AND tmax IS NOT NULL)
+SELECT scope, n, covariance,
+       CASE WHEN n >= 2 AND sx > 0 AND sy > 0 THEN covariance / (sx * sy) END AS correlation
+FROM (SELECT 'all' AS scope, count(*) AS n, covar_pop(prcp, tmax) AS covariance,
+             stddev_pop(prcp) AS sx, stddev_pop(tmax) AS sy FROM both_
+      UNION ALL
+      SELECT station_id, count(*), covar_pop(prcp, tmax), stddev_pop(prcp), stddev_pop(tmax)
+      FROM both_ GROUP BY station_id)
+"""
+
 ORACLE_SQL = {
+    "ingest_countries": INGEST_COUNTRIES_SQL,
+    "ingest_stations": INGEST_STATIONS_SQL,
+    "ingest_observations": INGEST_OBSERVATIONS_SQL,
+    "state_reporting_stations": STATE_REPORTING_STATIONS_SQL,
+    "station_coverage": STATION_COVERAGE_SQL,
+    "station_variability_map": STATION_VARIABILITY_MAP_SQL,
+    "indexed_station_series": INDEXED_STATION_SERIES_SQL,
+    "decade_range_histograms": DECADE_RANGE_HISTOGRAMS_SQL,
+    "rain_heat_correlation": RAIN_HEAT_CORRELATION_SQL,
     "station_weather_summary": STATION_WEATHER_SUMMARY_SQL,
     "monthly_high_stats": MONTHLY_HIGH_STATS_SQL,
     "largest_daily_range": LARGEST_DAILY_RANGE_SQL,

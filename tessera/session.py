@@ -30,9 +30,11 @@ def build_session(app: str = "tessera", master: str | None = None,
     return builder.getOrCreate()
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table stored as Parquet under ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def load_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
+    """Read one input table stored as Parquet under ``data_dir``, with a
+    declared schema when one is given."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def shared_root(spark: SparkSession) -> str:
