@@ -188,3 +188,49 @@ def stream_latest_answers(spark: SparkSession, data_dir: str, out: str | None =
     out = out or output_path(spark, "stream_latest_answers")
     run_latest_answers(spark, data_dir, out, files_per_batch)
     return latest_answers_table(spark, out)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the whole tables (views under their names) that state
+# the final result of each stream, however its input was cut into batches.
+
+STREAM_DAILY_EXTREMES_SQL = """
+WITH kept AS (
+    SELECT * FROM observations
+    WHERE try_strptime(day, '%Y%m%d') IS NOT NULL
+      AND loaded_at <= CAST(strptime(day, '%Y%m%d') AS TIMESTAMP) + INTERVAL 30 DAY
+    QUALIFY row_number() OVER (PARTITION BY station_id, day, obs_type
+                               ORDER BY loaded_at DESC, obs_value DESC, q_flag DESC NULLS LAST) = 1)
+SELECT station_id, CAST(strptime(day, '%Y%m%d') AS DATE) AS day,
+       max(obs_value) FILTER (WHERE obs_type = 'TMAX') AS tmax,
+       max(obs_value) FILTER (WHERE obs_type = 'TMIN') AS tmin,
+       max(obs_value) FILTER (WHERE obs_type = 'TMAX') - max(obs_value) FILTER (WHERE obs_type = 'TMIN') AS range
+FROM kept WHERE q_flag IS NULL AND obs_type IN ('TMAX', 'TMIN') GROUP BY 1, 2
+"""
+
+STREAM_CATEGORY_DAILY_COUNTS_SQL = """
+WITH posts AS (
+    SELECT DISTINCT ON (tweet_id) * FROM tweets
+    WHERE regexp_full_match(following, '[0-9]+') AND regexp_full_match(followers, '[0-9]+')
+      AND regexp_full_match(updates, '[0-9]+')
+    ORDER BY tweet_id, source_file),
+timed AS (SELECT account_category, try_strptime(publish_date, '%-m/%-d/%Y %-H:%M') AS p,
+                 try_strptime(harvested_date, '%-m/%-d/%Y %-H:%M') AS h FROM posts)
+SELECT account_category, CAST(p AS DATE) AS publish_day, count(*) AS posts FROM timed
+WHERE p IS NOT NULL AND h IS NOT NULL AND h <= p + INTERVAL 7 DAY GROUP BY 1, 2
+"""
+
+STREAM_LATEST_ANSWERS_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM code_answers WHERE answer_time IS NOT NULL)
+SELECT userid, question_id, arg_max(quizid, (answer_time, correct)) AS quizid,
+       arg_max(question_type, (answer_time, correct)) AS question_type,
+       arg_max(correct, (answer_time, correct)) AS correct, max(answer_time) AS answer_time,
+       count(*) AS attempts
+FROM rows GROUP BY 1, 2
+"""
+
+ORACLE_SQL = {
+    "stream_daily_extremes": STREAM_DAILY_EXTREMES_SQL,
+    "stream_category_daily_counts": STREAM_CATEGORY_DAILY_COUNTS_SQL,
+    "stream_latest_answers": STREAM_LATEST_ANSWERS_SQL,
+}
