@@ -125,12 +125,14 @@ def country_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_readings(observations: DataFrame, elements: Sequence[str] | None = None,
-                     day_prefixes: Sequence[str] | None = None) -> DataFrame:
+                     day_prefixes: Sequence[str] | None = None, detail: bool = False) -> DataFrame:
     """The current reading per (station, day, element), flagged ones left out.
 
     ``elements`` and ``day_prefixes`` (such as years) narrow the scan before
     the reduction; both are parts of the key, so the result is the same as
-    filtering afterwards, and Parquet can skip data for them.
+    filtering afterwards, and Parquet can skip data for them. The flags,
+    reading time and arrival time are carried through the reduction only
+    with ``detail=True``, which keeps the largest shuffle narrow otherwise.
     """
     obs = observations
     if elements is not None:
@@ -140,19 +142,19 @@ def current_readings(observations: DataFrame, elements: Sequence[str] | None = N
         for p in day_prefixes:
             cond = cond | F.col("day").startswith(p)
         obs = obs.where(cond)
-    cur = latest_per_key(obs, list(READING_KEY), ["loaded_at", "obs_value"],
-                         ["q_flag", "m_flag", "s_flag", "obs_time"])
+    extra = ["m_flag", "s_flag", "obs_time"] if detail else []
+    cur = latest_per_key(obs, list(READING_KEY), ["loaded_at", "obs_value"], ["q_flag", *extra])
     date = parse_yyyymmdd(F.col("day"))
     return (cur.where(F.col("q_flag").isNull())
             .select("station_id", date.alias("day"), F.year(date).alias("year"), "obs_type",
-                    F.col("obs_value").alias("value"), "m_flag", "s_flag", "obs_time", "loaded_at")
+                    F.col("obs_value").alias("value"), *extra, *(["loaded_at"] if detail else []))
             .where(F.col("day").isNotNull()))
 
 
 def readings(spark: SparkSession, data_dir: str, elements: Sequence[str] | None = None,
-             day_prefixes: Sequence[str] | None = None) -> DataFrame:
+             day_prefixes: Sequence[str] | None = None, detail: bool = False) -> DataFrame:
     return current_readings(load_table(spark, data_dir, "observations", OBSERVATION_SCHEMA),
-                            elements, day_prefixes)
+                            elements, day_prefixes, detail)
 
 
 def daily_elements(reads: DataFrame, elements: Sequence[str]) -> DataFrame:
