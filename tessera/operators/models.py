@@ -172,21 +172,23 @@ def impute_means(train: DataFrame, test: DataFrame, cols: Sequence[str]) -> tupl
 def binary_classifiers(n_features: int, seed: int = 7) -> dict:
     """The six model families compared on a two-class task."""
     return {
-        "logistic_regression": LogisticRegression(maxIter=25),
+        "logistic_regression": LogisticRegression(maxIter=15),
         "random_forest": RandomForestClassifier(numTrees=20, maxDepth=5, seed=seed),
         "boosted_trees": GBTClassifier(maxIter=10, maxDepth=4, seed=seed),
-        "linear_svc": LinearSVC(maxIter=25),
+        "linear_svc": LinearSVC(maxIter=15),
         "naive_bayes": NaiveBayes(smoothing=1.0, modelType="multinomial"),
         "perceptron": MultilayerPerceptronClassifier(
             layers=[n_features, max(2, n_features // 2), 2], maxIter=25, seed=seed),
     }
 
 
-def binary_scores(pred: DataFrame, label: str = "label") -> tuple[DataFrame, DataFrame]:
-    """Rank-sum AUC of the positive-class score and the class report of a
-    fitted model's predictions."""
-    from pyspark.ml.functions import vector_to_array
-    scored = pred.withColumn("_score", vector_to_array("rawPrediction")[1])
-    auc = rank_sum_auc(scored, "_score", label)
-    report = class_report(pred, label, "prediction", [0, 1])
-    return auc, report
+def binary_scores(pred: DataFrame, label: str = "label") -> tuple[float | None, float]:
+    """Exact area under the ROC curve of the raw score (no binning, ties
+    counting one half) and the support-weighted F1 of a fitted model's
+    predictions, each one distributed pass."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol=label,
+                                        metricName="areaUnderROC", numBins=0).evaluate(pred)
+    f1 = MulticlassClassificationEvaluator(labelCol=label, predictionCol="prediction",
+                                           metricName="f1").evaluate(pred)
+    return (None if auc != auc else float(auc)), float(f1)

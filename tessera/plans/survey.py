@@ -283,12 +283,8 @@ def survey_classifier_comparison(spark: SparkSession, data_dir: str, seed: int =
     try:
         for name, model in binary_classifiers(len(features), seed).items():
             try:
-                pred = model.fit(train).transform(test)
-                auc, report = binary_scores(pred.withColumn("label", F.col("label").cast("int"))
-                                            .withColumn("prediction", F.col("prediction").cast("int")))
-                a = auc.collect()[0]["auc"]
-                f1 = report.where(F.col("class") == 0).collect()[0]["f1"]
-                rows.append((name, float(a) if a is not None else None, float(f1), "ok"))
+                auc, f1 = binary_scores(model.fit(train).transform(test))
+                rows.append((name, auc, f1, "ok"))
             except Exception as err:  # a model family may reject this data
                 rows.append((name, None, None, f"failed: {type(err).__name__}"))
     finally:
@@ -303,7 +299,7 @@ def survey_health_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.classification import LogisticRegression
     features = target_features("GENHLTH")
     train, test = _split_features(responses(spark, data_dir), F.col("GENHLTH"), features)
-    model = LogisticRegression(family="multinomial", maxIter=40, regParam=0.0).fit(train)
+    model = LogisticRegression(family="multinomial", maxIter=25, regParam=0.0).fit(train)
     pred = model.transform(test).select(F.col("label").cast("int").alias("label"),
                                         F.col("prediction").cast("int").alias("prediction"))
     return class_report(pred, "label", "prediction", [1, 2, 3, 4, 5])

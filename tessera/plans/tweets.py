@@ -260,6 +260,25 @@ def approx_monthly_authors(spark: SparkSession, data_dir: str, rsd: float = 0.01
         F.approx_count_distinct("external_author_id", rsd).alias("authors"))
 
 
+def author_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose attributes are not constant over their posts.
+
+    Region, language, account type and category should not change for an
+    account; per account this counts the distinct values of each (NULL counts
+    as a value) over its clean posts, and marks the account consistent when
+    every count is one.
+    """
+    p = posts(spark, data_dir)
+    attrs = ("account_category", "region", "language", "account_type")
+    per = p.groupBy("external_author_id").agg(
+        F.count(F.lit(1)).alias("posts"),
+        *[F.count_distinct(F.struct(F.col(a))).alias(f"{a}_values") for a in attrs])
+    consistent = F.lit(True)
+    for a in attrs:
+        consistent = consistent & (F.col(f"{a}_values") == 1)
+    return per.withColumn("consistent", consistent)
+
+
 def tweet_corpus_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The corpus questions in one (section, item, value) table.
 
@@ -356,7 +375,19 @@ SELECT tweet_id, source_file, author, external_author_id, content, region, langu
 FROM posts
 """
 
+AUTHOR_ATTRIBUTE_DRIFT_SQL = POSTS_CTE + """
+SELECT external_author_id, count(*) AS posts,
+       count(DISTINCT {'v': account_category}) AS account_category_values,
+       count(DISTINCT {'v': region}) AS region_values,
+       count(DISTINCT {'v': language}) AS language_values,
+       count(DISTINCT {'v': account_type}) AS account_type_values,
+       count(DISTINCT {'v': account_category}) = 1 AND count(DISTINCT {'v': region}) = 1
+           AND count(DISTINCT {'v': language}) = 1 AND count(DISTINCT {'v': account_type}) = 1 AS consistent
+FROM posts GROUP BY 1
+"""
+
 ORACLE_SQL = {
+    "author_attribute_drift": AUTHOR_ATTRIBUTE_DRIFT_SQL,
     "ingest_tweets": INGEST_TWEETS_SQL,
     "tweet_language_share": TWEET_LANGUAGE_SHARE_SQL,
     "tweet_region_counts": TWEET_REGION_COUNTS_SQL,

@@ -200,6 +200,18 @@ def county_rate_change(spark: SparkSession, data_dir: str, start: int = 2009, en
                       (F.col("end_rate") - F.col("start_rate")).alias("change"))
 
 
+def state_rate_map(spark: SparkSession, data_dir: str, low: float = 3.0, high: float = 12.0) -> DataFrame:
+    """Map colours per state and year: the mean annual county rate, coloured
+    on a blue-to-red ramp from ``low`` to ``high`` percent."""
+    from tessera.functions import colour_channels
+    c = county_rates(spark, data_dir).where((F.col("period") == ANNUAL) & F.col("value").isNotNull()
+                                            & F.col("state").isNotNull())
+    per = c.groupBy("state", "year").agg(F.count(F.lit(1)).alias("counties"), F.avg("value").alias("mean_rate"))
+    red, green, blue = colour_channels(F.col("mean_rate"), low, high)
+    return per.select("state", "year", "counties", "mean_rate", red.alias("red"), green.alias("green"),
+                      blue.alias("blue"))
+
+
 def annual_rate_table(spark: SparkSession, data_dir: str, years: range = range(2005, 2018)) -> DataFrame:
     """Wide table of annual rates: one row per area, one column per year."""
     v = series_values(spark, data_dir).where(
@@ -351,7 +363,19 @@ FROM (SELECT DISTINCT ON (trim(series_id), year, period) trim(series_id) AS seri
 LEFT JOIN a USING (area_code)
 """
 
+STATE_RATE_MAP_SQL = VALUES_CTE + """
+SELECT state, year, counties, mean_rate, CAST(floor(255 * t + 0.5) AS INTEGER) AS red, 0 AS green,
+       CAST(floor(255 * (1 - t) + 0.5) AS INTEGER) AS blue
+FROM (SELECT state, year, count(*) AS counties, avg(value) AS mean_rate,
+             least(greatest((avg(value) - 3.0) / 9.0, 0.0), 1.0) AS t
+      FROM sv JOIN a USING (area_code)
+      WHERE seasonal = 'U' AND measure_code = 3 AND period = 'M13' AND area_type_code = 'F'
+        AND value IS NOT NULL AND state IS NOT NULL
+      GROUP BY state, year)
+"""
+
 ORACLE_SQL = {
+    "state_rate_map": STATE_RATE_MAP_SQL,
     "ingest_unemployment": INGEST_UNEMPLOYMENT_SQL,
     "unemployment_describe": UNEMPLOYMENT_DESCRIBE_SQL,
     "peak_unemployed": PEAK_UNEMPLOYED_SQL,

@@ -551,6 +551,19 @@ def station_variability_map(spark: SparkSession, data_dir: str,
                          red.alias("red"), green.alias("green"), blue.alias("blue"))
 
 
+def station_monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly normals per station: for each calendar month, the number of
+    years with readings and the mean daily high, low and precipitation (values
+    in tenths), over all years pooled."""
+    r = readings(spark, data_dir, ["TMAX", "TMIN", "PRCP"])
+    kind = F.col("obs_type")
+    return r.groupBy("station_id", F.month("day").alias("month")).agg(
+        F.count_distinct("year").alias("years"),
+        F.avg(F.when(kind == "TMAX", F.col("value"))).alias("mean_high"),
+        F.avg(F.when(kind == "TMIN", F.col("value"))).alias("mean_low"),
+        F.avg(F.when(kind == "PRCP", F.col("value"))).alias("mean_prcp"))
+
+
 # ---------------------------------------------------------------- whole jobs
 
 
@@ -909,7 +922,16 @@ FROM (SELECT 'all' AS scope, count(*) AS n, covar_pop(prcp, tmax) AS covariance,
       FROM both_ GROUP BY station_id)
 """
 
+STATION_MONTHLY_CLIMATOLOGY_SQL = CURRENT_READINGS_CTE + """
+SELECT station_id, month(day) AS month, count(DISTINCT year(day)) AS years,
+       avg(value) FILTER (WHERE obs_type = 'TMAX') AS mean_high,
+       avg(value) FILTER (WHERE obs_type = 'TMIN') AS mean_low,
+       avg(value) FILTER (WHERE obs_type = 'PRCP') AS mean_prcp
+FROM readings WHERE obs_type IN ('TMAX', 'TMIN', 'PRCP') GROUP BY 1, 2
+"""
+
 ORACLE_SQL = {
+    "station_monthly_climatology": STATION_MONTHLY_CLIMATOLOGY_SQL,
     "ingest_countries": INGEST_COUNTRIES_SQL,
     "ingest_stations": INGEST_STATIONS_SQL,
     "ingest_observations": INGEST_OBSERVATIONS_SQL,
