@@ -155,21 +155,26 @@ def pairwise_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]],
                       F.col("s_corr").alias("correlation"))
 
 
-def number_within(df: DataFrame, entity: str, order: str, bucket: Column,
-                  name: str = "seq") -> DataFrame:
+def number_within(df: DataFrame, entity: str | Sequence[str], order: str | Sequence[Column],
+                  bucket: Column, name: str = "seq") -> DataFrame:
     """Number each entity's rows 1, 2, ... in ``order`` without one task per entity.
 
-    Rows are cut into (entity, bucket) pieces, such as years; a small table of
-    piece sizes gives each piece its starting offset, and row_number runs
-    within the pieces. A very large entity is spread over its buckets.
+    Rows are cut into (entity, bucket) pieces, such as years or days, where
+    the bucket must rise with ``order``; a small table of piece sizes gives
+    each piece its starting offset, and row_number runs within the pieces. A
+    very large entity is spread over its buckets.
     """
+    keys = [entity] if isinstance(entity, str) else list(entity)
+    ordering = [F.col(order)] if isinstance(order, str) else list(order)
     b = df.withColumn("_bucket", bucket)
-    sizes = b.groupBy(entity, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    w = Window.partitionBy(entity).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(entity, "_bucket", F.coalesce(F.sum("_size").over(w), F.lit(0)).alias("_offset"))
-    inner = Window.partitionBy(entity, "_bucket").orderBy(order)
-    return (b.join(offsets, [entity, "_bucket"])
-            .withColumn(name, (F.row_number().over(inner) + F.col("_offset")).cast("int"))
+    sizes = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    w = (Window.partitionBy(*keys).orderBy(F.col("_bucket").asc_nulls_last())
+         .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(*keys, "_bucket", F.coalesce(F.sum("_size").over(w), F.lit(0)).alias("_offset"))
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*ordering)
+    cond = [b[k].eqNullSafe(offsets[k]) for k in [*keys, "_bucket"]]
+    joined = b.join(offsets, cond).select(b["*"], offsets["_offset"])
+    return (joined.withColumn(name, (F.row_number().over(inner) + F.col("_offset")).cast("int"))
             .drop("_bucket", "_offset"))
 
 

@@ -143,7 +143,7 @@ def election_report(spark: SparkSession, data_dir: str, year: int = 2016, out: s
     return write_table(report, f"{out}/report")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw tables that state what some jobs return.
 
 VOTE_MAJORITY_SHARES_SQL = """

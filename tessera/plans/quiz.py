@@ -8,10 +8,10 @@ wrong answers; a few rows repeat exactly and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.core import question_rows, top_ranked
+from tessera.operators.core import number_within, question_rows, top_ranked
 from tessera.session import load_table, output_path, write_table
 
 ANSWER_COLUMNS = ("userid", "quizid", "question_id", "question_type", "correct", "answer_time")
@@ -26,15 +26,17 @@ def number_attempts(log: DataFrame) -> DataFrame:
     """Number each user's attempts at a question in time order (missing
     times last, then wrong before right) and mark the first right one.
 
-    The window is partitioned by (user, question), so each partition holds
-    one user's tries at one question.
+    Numbering runs per (user, question, answer day) with offsets from the
+    earlier days, so one user hammering one question is still spread over
+    tasks; the first right attempt is a grouped minimum joined back.
     """
-    w = (Window.partitionBy("userid", "question_id")
-         .orderBy(F.col("answer_time").asc_nulls_last(), F.col("correct").asc()))
-    numbered = log.withColumn("attempt", F.row_number().over(w).cast("int"))
-    whole = Window.partitionBy("userid", "question_id")
-    first = F.min(F.when(F.col("correct") == 1, F.col("attempt"))).over(whole)
-    return numbered.withColumn("first_correct", F.coalesce(F.col("attempt") == first, F.lit(False)))
+    order = [F.col("answer_time").asc_nulls_last(), F.col("correct").asc()]
+    numbered = number_within(log, ["userid", "question_id"], order, F.to_date("answer_time"), name="attempt")
+    first = (numbered.where(F.col("correct") == 1).groupBy("userid", "question_id")
+             .agg(F.min("attempt").alias("_first")))
+    joined = numbered.join(first, ["userid", "question_id"], "left")
+    return joined.select(*ANSWER_COLUMNS, "attempt",
+                         F.coalesce(F.col("attempt") == F.col("_first"), F.lit(False)).alias("first_correct"))
 
 
 def ingest_quiz_answers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -113,7 +115,7 @@ def quiz_report(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     return write_table(fixed.unionByName(rates), f"{out}/report")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw answer log that state what some jobs return.
 
 QUIZ_EVENTUAL_SUCCESS_SQL = """

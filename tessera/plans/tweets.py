@@ -309,7 +309,7 @@ def tweet_corpus_report(spark: SparkSession, data_dir: str, out: str | None = No
     return write_table(section_rows([language, region, month, dup, corr, reg, forest]), f"{out}/report")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw shards that state what some jobs return.
 
 POSTS_CTE = """

@@ -255,7 +255,7 @@ def unemployment_report(spark: SparkSession, data_dir: str, year: int = 2017,
     return write_table(report, f"{out}/report")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw tables that state what some jobs return.
 
 VALUES_CTE = """

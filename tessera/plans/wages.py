@@ -154,7 +154,7 @@ def wage_report(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     return write_table(report, f"{out}/report")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw tables that state what some jobs return.
 
 WAGE_LEVEL_COUNTS_SQL = """

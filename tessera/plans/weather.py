@@ -649,7 +649,7 @@ def climate_history_report(spark: SparkSession, data_dir: str, out: str | None =
     return write_table(report, f"{out}/report")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw tables (registered as views under their
 # names) that state what some of the jobs above return.
 

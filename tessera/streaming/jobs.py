@@ -190,7 +190,7 @@ def stream_latest_answers(spark: SparkSession, data_dir: str, out: str | None =
     return latest_answers_table(spark, out)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the whole tables (views under their names) that state
 # the final result of each stream, however its input was cut into batches.
 

@@ -1,4 +1,4 @@
-"""Run a query and its DuckDB reference SQL over the same Parquet tables and
+"""Run a query and its DuckDB statement over the same Parquet tables and
 compare the rows, ignoring order and rounding floats to 1e-6 relative."""
 
 from __future__ import annotations
