@@ -108,16 +108,20 @@ def histogram(df: DataFrame, value: str, lo: float, step: float, bins: int,
          .otherwise(guess))
     b = F.when(v == F.lit(top), F.lit(bins - 1)).otherwise(b)
     inside = v.isNotNull() & (v >= F.lit(lo)) & (v <= F.lit(top))
-    counts = (df.where(inside).select(*facets, b.alias("bin"))
+    # One pass: rows outside the edges are counted under a NULL bin, so the
+    # facets present come from this small aggregate, not a second scan.
+    binned = (df.select(*facets, F.when(inside, b).alias("bin"))
               .groupBy(*facets, "bin").agg(F.count(F.lit(1)).alias("count")))
-    grid = (df.select(*facets).distinct() if facets else df.sparkSession.range(1).select())
+    counts = binned.where(F.col("bin").isNotNull()).select(
+        *[F.col(c).alias(f"_c_{c}") for c in [*facets, "bin"]], F.col("count").alias("_c_count"))
+    grid = (binned.select(*facets).distinct() if facets else df.sparkSession.range(1).select())
     grid = grid.select(*facets, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    cond = [grid[c].eqNullSafe(counts[c]) for c in [*facets, "bin"]]
+    cond = reduce(lambda a, b2: a & b2, [F.col(c).eqNullSafe(F.col(f"_c_{c}")) for c in [*facets, "bin"]])
     out = grid.join(counts, cond, "left").select(
-        *[grid[c] for c in facets], grid["bin"].cast("int").alias("bin"),
-        (F.lit(lo) + grid["bin"].cast("double") * F.lit(step)).alias("lo"),
-        (F.lit(lo) + (grid["bin"] + 1).cast("double") * F.lit(step)).alias("hi"),
-        F.coalesce(counts["count"], F.lit(0)).cast("long").alias("count"))
+        *facets, F.col("bin").cast("int").alias("bin"),
+        (F.lit(lo) + F.col("bin").cast("double") * F.lit(step)).alias("lo"),
+        (F.lit(lo) + (F.col("bin") + 1).cast("double") * F.lit(step)).alias("hi"),
+        F.coalesce(F.col("_c_count"), F.lit(0)).cast("long").alias("count"))
     return out
 
 

@@ -100,14 +100,15 @@ def tweet_duplicate_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated records in the raw shards: repeated ids, ids in several
     shards and exact repeats of whole rows."""
     raw = load_table(spark, data_dir, "tweets")
-    cross = (raw.groupBy("tweet_id").agg(F.count_distinct("source_file").alias("_files"))
-             .agg(F.count_if(F.col("_files") > 1)).scalar())
+    per_id = raw.groupBy("tweet_id").agg(F.count(F.lit(1)).alias("_n"),
+                                         F.count_distinct("source_file").alias("_files"))
+    base = per_id.agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_ids"),
+                      F.count_if(F.col("_files") > 1).alias("cross_shard_ids"))
     whole = raw.distinct().agg(F.count(F.lit(1))).scalar()
-    base = raw.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("tweet_id").alias("distinct_ids"))
     return base.select(
         "rows", "distinct_ids", (F.col("rows") - F.col("distinct_ids")).alias("repeated_rows"),
         ((F.col("rows") - F.col("distinct_ids")) / F.col("rows")).alias("duplicate_share"),
-        cross.alias("cross_shard_ids"), (F.col("rows") - whole).alias("exact_repeats"))
+        "cross_shard_ids", (F.col("rows") - whole).alias("exact_repeats"))
 
 
 def tweet_author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
