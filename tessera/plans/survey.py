@@ -293,13 +293,21 @@ def survey_classifier_comparison(spark: SparkSession, data_dir: str, seed: int =
     return spark.createDataFrame(rows, "model string, auc double, weighted_f1 double, status string")
 
 
-def survey_health_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-level general health predicted by multinomial logistic regression
-    on the keyed training part; per-class and weighted F1 on the test part."""
-    from pyspark.ml.classification import LogisticRegression
+def survey_health_classes(spark: SparkSession, data_dir: str, method: str = "multinomial") -> DataFrame:
+    """Five-level general health predicted on the keyed training part;
+    per-class and weighted F1 on the test part.
+
+    ``method`` is "multinomial" (one softmax logistic regression) or
+    "one_vs_rest" (one binary logistic regression per class, the class with
+    the highest margin wins)."""
+    from pyspark.ml.classification import LogisticRegression, OneVsRest
     features = target_features("GENHLTH")
     train, test = _split_features(responses(spark, data_dir), F.col("GENHLTH"), features)
-    model = LogisticRegression(family="multinomial", maxIter=25, regParam=0.0).fit(train)
+    if method == "one_vs_rest":
+        estimator = OneVsRest(classifier=LogisticRegression(maxIter=25, regParam=0.0))
+    else:
+        estimator = LogisticRegression(family="multinomial", maxIter=25, regParam=0.0)
+    model = estimator.fit(train)
     pred = model.transform(test).select(F.col("label").cast("int").alias("label"),
                                         F.col("prediction").cast("int").alias("prediction"))
     return class_report(pred, "label", "prediction", [1, 2, 3, 4, 5])

@@ -7,6 +7,7 @@ from tessera.sources.text import (
     read_ragged,
     read_with_banner,
 )
+from tessera.sources.sql import sql_over_tables
 from tessera.sources.tables import table_inventory
 
 __all__ = [
@@ -15,5 +16,6 @@ __all__ = [
     "read_numeric_table",
     "read_ragged",
     "read_with_banner",
+    "sql_over_tables",
     "table_inventory",
 ]

@@ -131,3 +131,17 @@ def test_health_classes_beat_majority_class(spark, sf001):
     assert sum(rows[c]["support"] for c in range(1, 6)) == test_total
     share = max(rows[c]["support"] for c in range(1, 6)) / test_total
     assert rows[0]["f1"] > share * (2 * share / (1 + share))
+
+
+def test_one_vs_rest_classes_beat_majority_class(spark, sf001):
+    rows = {r["class"]: r for r in survey.survey_health_classes(spark, sf001, "one_vs_rest").collect()}
+    share = max(rows[c]["support"] for c in range(1, 6)) / rows[0]["support"]
+    assert rows[0]["f1"] > share * (2 * share / (1 + share))
+
+
+def test_sql_over_tables_matches_dataframe_form(spark, sf001):
+    from tessera.sources import sql_over_tables
+    v = weather.readings(spark, sf001, ["TMAX"])
+    by_sql = sql_over_tables(spark, "SELECT year, count(*) AS n FROM highs GROUP BY year", highs=v)
+    by_df = v.groupBy("year").count()
+    assert sorted(tuple(r) for r in by_sql.collect()) == sorted(tuple(r) for r in by_df.collect())
