@@ -41,9 +41,20 @@ def parse_yyyymmdd(text: Column) -> Column:
     return F.try_to_date(text, "yyyyMMdd")
 
 
+MONTH_DAY_YEAR = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+
+
 def parse_month_day_year(text: Column) -> Column:
-    """A timestamp (no time zone) from "M/d/yyyy H:mm"; NULL for junk."""
-    return F.try_to_timestamp(text, F.lit("M/d/yyyy H:mm")).cast("timestamp_ntz")
+    """A timestamp without time zone from "M/d/yyyy H:mm"; NULL for junk.
+
+    The parts are cut out and assembled with ``try_make_timestamp_ntz``, so
+    the result does not depend on the session time zone and impossible dates
+    (such as 2/30) give NULL.
+    """
+    parts = [F.regexp_extract(text, MONTH_DAY_YEAR, i).try_cast("int") for i in range(1, 6)]
+    month, day, year, hour, minute = parts
+    stamp = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+    return F.when(text.rlike(MONTH_DAY_YEAR), stamp)
 
 
 def indicator(col: Column, value: str) -> Column:
