@@ -212,18 +212,37 @@ def merge_readings(current: DataFrame, batch: DataFrame) -> DataFrame:
                           ["q_flag", "m_flag", "s_flag", "obs_time", "source_file"])
 
 
-def ingest_observations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def delivered_state(spark: SparkSession, previous: str) -> DataFrame:
+    """The delivered-row form of an earlier ingest: its current table and its
+    quarantine together hold the current row of every key seen so far."""
+    table = spark.read.parquet(f"{previous}/table")
+    current = table.select(
+        "station_id", F.date_format("day", "yyyyMMdd").alias("day"), "obs_type",
+        F.col("value").alias("obs_value"), "m_flag", F.lit(None).cast("string").alias("q_flag"), "s_flag",
+        "obs_time", F.lit(None).cast("string").alias("source_file"), "loaded_at")
+    held = spark.read.parquet(f"{previous}/quarantine").drop("reason")
+    return current.unionByName(held.select(*current.columns))
+
+
+def ingest_observations(spark: SparkSession, data_dir: str, out: str | None = None,
+                        previous: str | None = None) -> DataFrame:
     """Current readings table, partitioned by year.
 
-    All yearly files are read in one scan (each row keeps its file name) and
-    reduced per key by the upsert rule; keys whose current row is flagged,
-    and rows whose day does not parse, go to a quarantine table. Because the
-    rule is a maximum, a rerun after a stop writes the same table.
+    All yearly files are read in one scan with a declared schema (each row
+    keeps its file name) and reduced per key by the upsert rule; keys whose
+    current row is flagged, and rows whose day does not parse, go to a
+    quarantine table. With ``previous`` (the folder of an earlier run) the new
+    files are merged into that run's rows by the same rule. Because the rule
+    is a maximum, loading files again, in any order or in several runs,
+    writes the same table.
     """
     out = out or output_path(spark, "observations")
     obs = load_table(spark, data_dir, "observations", OBSERVATION_SCHEMA)
-    merged = latest_per_key(obs, list(READING_KEY), ["loaded_at", "obs_value"],
-                            ["q_flag", "m_flag", "s_flag", "obs_time", "source_file"])
+    if previous is not None:
+        merged = merge_readings(delivered_state(spark, previous), obs)
+    else:
+        merged = latest_per_key(obs, list(READING_KEY), ["loaded_at", "obs_value"],
+                                ["q_flag", "m_flag", "s_flag", "obs_time", "source_file"])
     date = parse_yyyymmdd(F.col("day"))
     staged = merged.withColumn("_date", date)
     quarantine = staged.where(F.col("q_flag").isNotNull() | F.col("_date").isNull()).select(

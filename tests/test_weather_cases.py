@@ -128,3 +128,17 @@ def test_ingest_observations_rerun_is_identical(spark, scratch):
     first = sorted(tuple(r) for r in weather.ingest_observations(spark, data, f"{scratch}/a").collect())
     again = sorted(tuple(r) for r in weather.ingest_observations(spark, data, f"{scratch}/b").collect())
     assert first == again and len(first) == 15
+
+
+def test_ingest_observations_in_two_runs_equals_one(spark, sf001, scratch):
+    obs = spark.read.parquet(f"{sf001}/observations.parquet")
+    early = obs.where("source_file < '1960'")
+    late = obs.where("source_file >= '1960'")
+    early.write.parquet(f"{scratch}/early/observations.parquet")
+    late.write.parquet(f"{scratch}/late/observations.parquet")
+    once = sorted(tuple(r) for r in weather.ingest_observations(spark, sf001, f"{scratch}/once").collect())
+    weather.ingest_observations(spark, f"{scratch}/late", f"{scratch}/first")
+    both = weather.ingest_observations(spark, f"{scratch}/early", f"{scratch}/second", previous=f"{scratch}/first")
+    assert sorted(tuple(r) for r in both.collect()) == once
+    again = weather.ingest_observations(spark, sf001, f"{scratch}/again", previous=f"{scratch}/once")
+    assert sorted(tuple(r) for r in again.collect()) == once
