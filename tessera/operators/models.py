@@ -76,6 +76,8 @@ def kmeans_fixed_point(df: DataFrame, cols: Sequence[str], k: int, seed: int = 7
     """
     points = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if points.limit(1).count() == 0:
+            return points.withColumn("cluster", F.lit(None).cast("int")), []
         data = assemble(points, cols, "_features")
         model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="_features").fit(data)
         centres = [[float(x) for x in c] for c in model.clusterCenters()]

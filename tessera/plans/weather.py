@@ -321,7 +321,7 @@ def station_location_clusters(spark: SparkSession, data_dir: str, k: int = 2) ->
     lat = F.element_at(F.array(*[F.lit(c[0]) for c in centres]), F.col("cluster") + 1)
     lon = F.element_at(F.array(*[F.lit(c[1]) for c in centres]), F.col("cluster") + 1)
     return assigned.select("station_id", F.col("cluster").cast("int"),
-                           lat.alias("centre_latitude"), lon.alias("centre_longitude"))
+                           lat.cast("double").alias("centre_latitude"), lon.cast("double").alias("centre_longitude"))
 
 
 def station_name_search(spark: SparkSession, data_dir: str, needle: str = "MAR") -> DataFrame:

@@ -189,3 +189,9 @@ def test_cluster_agreement_maps_to_majority(spark):
     got = cluster_agreement(df, "c", "y").collect()[0]
     assert got["rows"] == 6
     assert math.isclose(got["raw_agreement"], 2 / 6) and math.isclose(got["mapped_agreement"], 4 / 6)
+
+
+def test_kmeans_on_empty_input_gives_no_rows(spark):
+    df = spark.createDataFrame([], "id int, x double, y double")
+    assigned, centres = kmeans_fixed_point(df, ["x", "y"], 2)
+    assert assigned.count() == 0 and centres == []
