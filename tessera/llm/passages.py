@@ -27,6 +27,7 @@ COVER = (0, 1, 3, 8, 12, 18)  # every remainder by 31 is a difference of two of
 FACTOR = 0x9E3779B97F4A7C15
 EMPTY = hashlib.sha256(b"").hexdigest()
 EMITTED = 1 << 16  # windows handed on at once
+SIEVE_WORDS = 1 << 20  # 64-bit words of the sieve that drops anchors no other document has
 
 
 class WindowHashes:
@@ -110,6 +111,26 @@ def drop_words(text: bytes, starts: list[int], window: int = WINDOW) -> tuple[in
     return int(gone.sum()), b" ".join(w for w, g in zip(words, gone.tolist()) if not g)
 
 
+def _sieve(anchors: DataFrame) -> np.ndarray:
+    """A table of bits in which each anchor sets one. Its size is fixed: beyond
+    some 20 million anchors it drops fewer of the others, never one of these."""
+    word = F.shiftrightunsigned("anchor", 6).bitwiseAND(SIEVE_WORDS - 1)
+    bit = F.expr("shiftleft(1L, int(anchor & 63))")
+    rows = anchors.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(SIEVE_WORDS, dtype=np.int64)
+    table[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    return table
+
+
+def _sifted(table: np.ndarray) -> Callable[[], Callable[[list[int]], list[dict]]]:
+    def sift(anchors: list[int]) -> list[dict]:
+        hashes = np.array(anchors, dtype=np.int64)
+        bits = table[hashes.view(np.uint64) >> np.uint64(6) & np.uint64(SIEVE_WORDS - 1)]
+        nth = np.flatnonzero(bits >> (hashes & 63) & 1)
+        return [{"nth": n, "anchor": a} for n, a in zip(nth.tolist(), hashes[nth].tolist())]
+    return lambda: sift
+
+
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> tuple[DataFrame, DataFrame]:
     """Find the words of ``docs`` (doc_id, text) inside windows that also start
     in a document with a smaller doc_id.
@@ -138,7 +159,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> tuple[DataFrame, D
     # Written, as the least ids below are, so that the joins shuffle both sides and can split a very common passage.
     shared = staged(sketch.select("doc_id", F.explode("anchors").alias("anchor")).groupBy("anchor").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor"), "shared")
-    found = sketch.select("row", F.posexplode("anchors").alias("nth", "anchor")).join(shared, "anchor")
+    sifted = column_function(_sifted(_sieve(shared)), "array<struct<nth:int,anchor:long>>")
+    found = sketch.where("size(anchors) > 0").select("row", sifted("anchors").alias("a")).select(
+        "row", F.inline("a")).join(shared, "anchor")
     places = found.groupBy("row").agg(F.collect_list("nth").alias("shared"))
     # Of equal texts, the first stands for all.
     places = staged(places.join(known.where("not copy"), "row").select("row", "doc_id", "mark", "shared"), "places")

@@ -38,7 +38,7 @@ SEPARATORS = set(" .-_*'~")
 SUBSTITUTED, SKIPPED, COLLAPSED, UNREAD = -1.0, -0.5, -0.5, -12.0  # log costs in the channel
 
 SPACED = re.compile(r"(?<!\S)(?:[^\W_][ ._*-]){3,}[^\W_](?!\S)")
-DISGUISED = re.compile(r"([^\W\d_])\1\1|[^\W\d_][\d@$!|+*._~-]+[^\W\d_]|^[\d@$!|+*][^\W\d_]|[^\W\d_][\d@$!|+]$")
+DISGUISED = re.compile(r"([^\W\d_])\1\1|[^\W\d_][\x20\d@$!|+*._~-]+[^\W\d_]|^[\d@$!|+*][^\W\d_]|[^\W\d_][\d@$!|+]$")
 PUNCTUATION = "\"'.,;:?!()[]{}<>#%&*-_=/\\"
 
 
