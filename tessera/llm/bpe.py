@@ -28,7 +28,7 @@ from tessera.llm.text import column_function, documents
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 GROUP_CHARS = 1 << 21  # texts encoded together
-KNOWN_PIECES = 1_000_000  # encoded pieces a worker remembers before it starts afresh
+KNOWN_PIECES = 500_000  # encoded pieces a worker remembers before it starts afresh
 
 
 class MergeReplay:
