@@ -190,21 +190,19 @@ def contains_join(left: DataFrame, right: DataFrame, text: str, pattern: str,
     at least ``gram`` characters can only occur where the text holds its first
     ``gram`` characters, so each text is exploded into its distinct grams and
     the join is an equi-join on (block keys, gram), followed by the exact
-    test. Shorter patterns join on the block keys alone. Column names of the
-    two sides must not clash apart from ``block_on``.
+    test. A shorter pattern is itself a gram of its length; an empty one is in
+    every text. Column names of the two sides must not clash apart from
+    ``block_on``.
     """
-    grams = F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(text) - gram + 1, F.lit(1))),
-        lambda i: F.substring(F.col(text), i, gram)))
-    lt = left.withColumn("_gram", F.explode(grams))
-    long_p = right.where(F.length(pattern) >= gram).withColumn("_gram", F.substring(pattern, 1, gram))
-    short_p = right.where(F.length(pattern) < gram)
-    by_gram = (lt.join(long_p, [*block_on, "_gram"])
-               .where(F.col(text).contains(F.col(pattern))).drop("_gram"))
-    parts = [by_gram]
-    if block_on:
-        parts.append(left.join(short_p, list(block_on)).where(F.col(text).contains(F.col(pattern))))
-    return reduce(DataFrame.unionByName, parts)
+    def grams(size: int) -> F.Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1))),
+                           lambda i: F.substring(F.col(text), i, size))
+
+    every = F.array_distinct(F.concat(F.array(F.lit("")), *[grams(n) for n in range(1, gram + 1)]))
+    texts = left.withColumn("_gram", F.explode(every))
+    patterns = right.withColumn("_gram", F.substring(pattern, 1, gram))
+    return (texts.join(patterns, [*block_on, "_gram"])
+            .where(F.col(text).contains(F.col(pattern))).drop("_gram"))
 
 
 def unpivot_periods(df: DataFrame, ids: Sequence[str], period_cols: Sequence[str],

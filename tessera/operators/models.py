@@ -65,13 +65,14 @@ def _nearest(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
 
 
 def kmeans_fixed_point(df: DataFrame, cols: Sequence[str], k: int, seed: int = 7,
-                       max_polish: int = 100) -> tuple[DataFrame, list[list[float]]]:
+                       max_polish: int = 1000) -> tuple[DataFrame, list[list[float]]]:
     """k-means whose result is a fixed point of Lloyd's step.
 
     MLlib's k-means|| start and iterations give the centres; then Lloyd steps
     run as DataFrame aggregates (assign to the nearest centre, average per
-    cluster) until the centres stop moving, so every member is nearest its
-    own centre and every centre is its members' mean. Returns the rows with a
+    cluster) until no row changes its cluster, so every member is nearest its
+    own centre and every centre is its members' mean. Raises an error when
+    ``max_polish`` steps do not lead there. Returns the rows with a
     ``cluster`` column and the centres.
     """
     points = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -79,7 +80,7 @@ def kmeans_fixed_point(df: DataFrame, cols: Sequence[str], k: int, seed: int = 7
         if points.limit(1).count() == 0:
             return points.withColumn("cluster", F.lit(None).cast("int")), []
         data = assemble(points, cols, "_features")
-        model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="_features").fit(data)
+        model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="_features").fit(data)
         centres = [[float(x) for x in c] for c in model.clusterCenters()]
         for _ in range(max_polish):
             assigned = points.withColumn("cluster", _nearest(cols, centres))
@@ -88,9 +89,11 @@ def kmeans_fixed_point(df: DataFrame, cols: Sequence[str], k: int, seed: int = 7
             new = [list(c) for c in centres]
             for row in means:
                 new[row["cluster"]] = [float(row[c]) for c in cols]
-            if new == centres:
+            before, centres = centres, new
+            if new == before or not assigned.where(F.col("cluster") != _nearest(cols, new)).limit(1).count():
                 break
-            centres = new
+        else:
+            raise RuntimeError(f"k-means has not converged after {max_polish} steps")
         result = points.withColumn("cluster", _nearest(cols, centres))
         return result, centres
     finally:
@@ -174,13 +177,13 @@ def impute_means(train: DataFrame, test: DataFrame, cols: Sequence[str]) -> tupl
 def binary_classifiers(n_features: int, seed: int = 7) -> dict:
     """The six model families compared on a two-class task."""
     return {
-        "logistic_regression": LogisticRegression(maxIter=15),
+        "logistic_regression": LogisticRegression(maxIter=50),
         "random_forest": RandomForestClassifier(numTrees=20, maxDepth=5, seed=seed),
-        "boosted_trees": GBTClassifier(maxIter=10, maxDepth=4, seed=seed),
-        "linear_svc": LinearSVC(maxIter=15),
+        "boosted_trees": GBTClassifier(maxIter=20, maxDepth=5, seed=seed),
+        "linear_svc": LinearSVC(maxIter=50),
         "naive_bayes": NaiveBayes(smoothing=1.0, modelType="multinomial"),
         "perceptron": MultilayerPerceptronClassifier(
-            layers=[n_features, max(2, n_features // 2), 2], maxIter=25, seed=seed),
+            layers=[n_features, max(2, n_features // 2), 2], maxIter=100, seed=seed),
     }
 
 

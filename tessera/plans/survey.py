@@ -139,7 +139,7 @@ def missing_screen(wide: DataFrame, threshold: float = 0.2) -> DataFrame:
     parts = ", ".join(f"named_struct('field', '{n}', 'responses', count(1), 'missing', count_if(`{n}` IS NULL))"
                       for n in names)
     rows = wide.agg(F.expr(f"array({parts})").alias("_r")).selectExpr("inline(_r)")
-    share = F.col("missing") / F.col("responses")
+    share = F.try_divide("missing", "responses")
     return rows.select("field", "responses", "missing", share.alias("missing_share"),
                        (share >= threshold).alias("flagged"))
 
@@ -269,7 +269,8 @@ def _split_features(wide: DataFrame, label: F.Column, features: list[str]):
 def survey_classifier_comparison(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     """Six classifiers for good (GENHLTH 1-3) against poor (4-5) health, fitted
     on the keyed training part; area under ROC and weighted F1 on the test
-    part. A model that cannot be fitted is reported with its error.
+    part. Without training answers of both kinds there is nothing to fit, which
+    the status says.
 
     _RFHLTH is left out of the features: it is the good/poor recoding of
     GENHLTH itself, so with it every model scores perfectly.
@@ -281,12 +282,12 @@ def survey_classifier_comparison(spark: SparkSession, data_dir: str, seed: int =
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
+        both = train.select("label").distinct().count() == 2
         for name, model in binary_classifiers(len(features), seed).items():
-            try:
-                auc, f1 = binary_scores(model.fit(train).transform(test))
-                rows.append((name, auc, f1, "ok"))
-            except Exception as err:  # a model family may reject this data
-                rows.append((name, None, None, f"failed: {type(err).__name__}"))
+            if both:
+                rows.append((name, *binary_scores(model.fit(train).transform(test)), "ok"))
+            else:
+                rows.append((name, None, None, "failed: one class only"))
     finally:
         train.unpersist()
         test.unpersist()
@@ -304,9 +305,9 @@ def survey_health_classes(spark: SparkSession, data_dir: str, method: str = "mul
     features = target_features("GENHLTH")
     train, test = _split_features(responses(spark, data_dir), F.col("GENHLTH"), features)
     if method == "one_vs_rest":
-        estimator = OneVsRest(classifier=LogisticRegression(maxIter=25, regParam=0.0))
+        estimator = OneVsRest(classifier=LogisticRegression(maxIter=100, regParam=0.0))
     else:
-        estimator = LogisticRegression(family="multinomial", maxIter=25, regParam=0.0)
+        estimator = LogisticRegression(family="multinomial", maxIter=100, regParam=0.0)
     model = estimator.fit(train)
     pred = model.transform(test).select(F.col("label").cast("int").alias("label"),
                                         F.col("prediction").cast("int").alias("prediction"))

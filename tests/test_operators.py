@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -127,6 +128,15 @@ def test_contains_join_matches_nested_loop(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("keys", [[], ["st"]])
+def test_contains_join_finds_short_patterns(spark, keys):
+    texts, pats = ["the cat sat", "ca", "", "dog"], ["cat", "c", "", "the cat sat", "og", "t s", "x"]
+    left = spark.createDataFrame([(t, "A") for t in texts], "text string, st string").select("text", *keys)
+    right = spark.createDataFrame([(p, "A") for p in pats], "pat string, st string").select("pat", *keys)
+    got = sorted((r["text"], r["pat"]) for r in contains_join(left, right, "text", "pat", keys).collect())
+    assert got == sorted((t, p) for t, p in itertools.product(texts, pats) if p in t)
+
+
 def test_unpivot_drops_null_cells(spark):
     df = spark.createDataFrame([("x", 1.0, None), ("y", None, 2.0)], "a string, `2005` double, `2006` double")
     got = sorted(tuple(r) for r in unpivot_periods(df, ["a"], ["2005", "2006"], "year", "v").collect())
