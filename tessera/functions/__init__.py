@@ -3,6 +3,7 @@
 from tessera.functions.expressions import (
     blank_to_null,
     category_score,
+    colour_between,
     colour_channels,
     digits_only,
     indicator,
@@ -16,6 +17,7 @@ from tessera.functions.expressions import (
 __all__ = [
     "blank_to_null",
     "category_score",
+    "colour_between",
     "colour_channels",
     "digits_only",
     "indicator",

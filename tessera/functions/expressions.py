@@ -3,7 +3,8 @@ inside whole-stage code generation with no Python in the row path."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,3 +79,17 @@ def colour_channels(value: Column, low: float, high: float) -> tuple[Column, Col
     red = F.round(F.lit(255.0) * t, 0).cast("int")
     blue = F.round(F.lit(255.0) * (F.lit(1.0) - t), 0).cast("int")
     return red, F.lit(0).cast("int"), blue
+
+
+def colour_between(value: Column, stops: Sequence[tuple[float, tuple[int, int, int]]]) -> list[Column]:
+    """Red, green and blue of ``value`` on a scale of (value, colour) stops in
+    rising order: linear between neighbouring stops, the end colours beyond."""
+    channels = []
+    for channel in range(3):
+        colour = F.lit(float(stops[-1][1][channel]))
+        for (low, left), (high, right) in reversed(list(pairwise(stops))):
+            share = (value - low) / (high - low)
+            colour = F.when(value < high, left[channel] + share * (right[channel] - left[channel])).otherwise(colour)
+        colour = F.when(value <= stops[0][0], F.lit(float(stops[0][1][channel]))).otherwise(colour)
+        channels.append(F.when(value.isNotNull(), colour))
+    return channels

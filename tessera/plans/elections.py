@@ -41,11 +41,11 @@ def vote_majority_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     n = F.count(F.lit(1))
     gop = F.col("per_gop")
     return v.agg(n.alias("counties"),
-                 (F.count_if(gop > 0.5) / n).alias("gop_majority"),
-                 (F.count_if(F.col("per_dem") > 0.5) / n).alias("dem_majority"),
-                 (F.count_if(gop < 0.4) / n).alias("gop_below_40"),
-                 (F.count_if((gop >= 0.4) & (gop <= 0.6)) / n).alias("gop_40_to_60"),
-                 (F.count_if(gop > 0.6) / n).alias("gop_above_60"))
+                 F.try_divide(F.count_if(gop > 0.5), n).alias("gop_majority"),
+                 F.try_divide(F.count_if(F.col("per_dem") > 0.5), n).alias("dem_majority"),
+                 F.try_divide(F.count_if(gop < 0.4), n).alias("gop_below_40"),
+                 F.try_divide(F.count_if((gop >= 0.4) & (gop <= 0.6)), n).alias("gop_40_to_60"),
+                 F.try_divide(F.count_if(gop > 0.6), n).alias("gop_above_60"))
 
 
 def county_annual_measure(spark: SparkSession, data_dir: str, measure: int, year: int) -> DataFrame:

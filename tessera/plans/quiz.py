@@ -106,7 +106,7 @@ def quiz_report(spark: SparkSession, data_dir: str, out: str | None = None) -> D
         ("questions", log.agg(F.count_distinct("question_id"))),
         ("top_user_correct", leaders.agg(F.max("correct_answers"))),
         ("top_user_count", leaders.agg(F.count_if(F.col("rank") == 1))),
-        ("mean_attempts_per_user", log.agg(F.count(F.lit(1)) / F.count_distinct("userid"))),
+        ("mean_attempts_per_user", log.agg(F.try_divide(F.count(F.lit(1)), F.count_distinct("userid")))),
         ("quizzes_per_user", per_user.agg(F.avg("_quizzes"))),
     ])
     rates = eventual_success(log).select(

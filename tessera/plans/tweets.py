@@ -9,9 +9,12 @@ arrive more than once, also in another shard.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import category_score, digits_only, indicator, parse_month_day_year
@@ -36,30 +39,38 @@ HASHTAG = r"#[\p{L}\p{N}]+"
 
 
 def valid_rows(tweets: DataFrame) -> DataFrame:
-    """True when the three count columns are plain digits (no slid columns)."""
-    return digits_only(F.col("following")) & digits_only(F.col("followers")) & digits_only(F.col("updates"))
+    """True when the three count columns are plain digits (no slid columns)
+    and fit into 64 bits."""
+    return reduce(Column.__and__, [digits_only(F.col(c)) & F.col(c).try_cast("long").isNotNull()
+                                   for c in ("following", "followers", "updates")])
 
 
-def clean_posts(tweets: DataFrame, keep_raw_dates: bool = False) -> tuple[DataFrame, DataFrame]:
+def clean_posts(tweets: DataFrame, keep_raw_dates: bool = False,
+                columns: Sequence[str] = POST_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """(posts, rejected rows): one post per id among valid rows, taken whole
-    from its row in the smallest shard name, with dates and counts typed."""
+    from its row in the smallest shard name, with dates and counts typed.
+
+    Only what the asked ``columns`` need is read, sorted and shuffled; the
+    text is most of a post."""
     ok = tweets.withColumn("_ok", valid_rows(tweets))
     rejected = ok.where(~F.col("_ok")).drop("_ok")
-    rest = [c for c in RAW_COLUMNS if c not in ("tweet_id", "source_file")]
+    needed = {"publish_date" if c in ("publish_time", "year", "month") else c for c in columns}
+    needed |= {"publish_date", "harvested_date"} if keep_raw_dates else set()
+    rest = [c for c in RAW_COLUMNS if c in needed and c not in ("tweet_id", "source_file")]
     first = latest_per_key(ok.where("_ok"), ["tweet_id"], ["source_file"], rest, smallest=True)
     t = parse_month_day_year(F.col("publish_date"))
+    typed = {"publish_time": t, "year": F.year(t), "month": F.month(t),
+             "retweet": F.col("retweet").try_cast("int"),
+             **{c: F.col(c).cast("long") for c in ("following", "followers", "updates")}}
     posts = first.select(
-        "tweet_id", "source_file", "author", "external_author_id", "content", "region", "language",
-        t.alias("publish_time"), F.year(t).alias("year"), F.month(t).alias("month"),
-        F.col("following").cast("long").alias("following"), F.col("followers").cast("long").alias("followers"),
-        F.col("updates").cast("long").alias("updates"), "post_type", "account_type",
-        F.col("retweet").try_cast("int").alias("retweet"), "account_category",
+        *[typed.get(c, F.col(c)).alias(c) for c in POST_COLUMNS if c in columns],
         *(["publish_date", "harvested_date"] if keep_raw_dates else []))
     return posts, rejected
 
 
-def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_posts(load_table(spark, data_dir, "tweets"))[0]
+def posts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Clean posts with the given columns, or with all."""
+    return clean_posts(load_table(spark, data_dir, "tweets"), columns=columns or POST_COLUMNS)[0]
 
 
 def ingest_tweets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -77,7 +88,7 @@ def ingest_tweets(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def tweet_language_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts and share of posts per language value (exact text)."""
-    p = posts(spark, data_dir)
+    p = posts(spark, data_dir, "language")
     total = p.agg(F.count(F.lit(1))).scalar()
     return (p.groupBy("language").agg(F.count(F.lit(1)).alias("posts"))
             .withColumn("share", F.col("posts") / total))
@@ -85,13 +96,13 @@ def tweet_language_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts and distinct authors per region value."""
-    return posts(spark, data_dir).groupBy("region").agg(
+    return posts(spark, data_dir, "region", "external_author_id").groupBy("region").agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct("external_author_id").alias("authors"))
 
 
 def tweet_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per calendar month of publication, ranked busiest first."""
-    p = posts(spark, data_dir).where(F.col("publish_time").isNotNull())
+    p = posts(spark, data_dir, "publish_time", "year", "month").where(F.col("publish_time").isNotNull())
     per = p.groupBy("year", "month").agg(F.count(F.lit(1)).alias("posts"))
     return competition_rank(per, "posts").select("year", "month", "posts", "rank")
 
@@ -102,12 +113,12 @@ def tweet_duplicate_share(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = load_table(spark, data_dir, "tweets")
     per_id = raw.groupBy("tweet_id").agg(F.count(F.lit(1)).alias("_n"),
                                          F.count_distinct("source_file").alias("_files"))
-    base = per_id.agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_ids"),
+    base = per_id.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_ids"),
                       F.count_if(F.col("_files") > 1).alias("cross_shard_ids"))
     whole = raw.distinct().agg(F.count(F.lit(1))).scalar()
     return base.select(
         "rows", "distinct_ids", (F.col("rows") - F.col("distinct_ids")).alias("repeated_rows"),
-        ((F.col("rows") - F.col("distinct_ids")) / F.col("rows")).alias("duplicate_share"),
+        F.try_divide(F.col("rows") - F.col("distinct_ids"), F.col("rows")).alias("duplicate_share"),
         "cross_shard_ids", (F.col("rows") - whole).alias("exact_repeats"))
 
 
@@ -115,7 +126,7 @@ def tweet_author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author: posts, active days, follower counts at the first and last
     post, and share of all posts. An author with a large share of the posts
     is reduced by the partial aggregation like any other."""
-    p = posts(spark, data_dir)
+    p = posts(spark, data_dir, "external_author_id", "author", "tweet_id", "publish_time", "followers")
     total = p.agg(F.count(F.lit(1))).scalar()
     timed = F.col("publish_time").isNotNull()
     per = p.groupBy("external_author_id").agg(
@@ -160,7 +171,7 @@ def correlation_matrix(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
 
 def tweet_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation matrix of eight encoded account features."""
-    return correlation_matrix(encoded_features(posts(spark, data_dir)), FEATURES)
+    return correlation_matrix(encoded_features(posts(spark, data_dir, "tweet_id", *FEATURES)), FEATURES)
 
 
 def category_regression(p: DataFrame) -> DataFrame:
@@ -179,7 +190,7 @@ def category_regression(p: DataFrame) -> DataFrame:
 
 def tweet_category_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares fit of the category score on two account indicators."""
-    return category_regression(posts(spark, data_dir))
+    return category_regression(posts(spark, data_dir, "tweet_id", *FEATURES))
 
 
 def category_forest(p: DataFrame, seed: int = 7) -> DataFrame:
@@ -222,12 +233,12 @@ def category_forest(p: DataFrame, seed: int = 7) -> DataFrame:
 
 def tweet_category_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the account category with a random forest on a held-out fifth."""
-    return category_forest(posts(spark, data_dir))
+    return category_forest(posts(spark, data_dir, "tweet_id", *FEATURES))
 
 
 def tweet_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each category's posts by hour of day; empty hours kept."""
-    p = posts(spark, data_dir).where(F.col("publish_time").isNotNull())
+    p = posts(spark, data_dir, "account_category", "publish_time").where(F.col("publish_time").isNotNull())
     counts = p.groupBy("account_category", F.hour("publish_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("posts"))
     totals = counts.groupBy("account_category").agg(F.sum("posts").alias("_total"))
@@ -247,7 +258,7 @@ def approx_content_terms(spark: SparkSession, data_dir: str, k: int = 100) -> Da
     Hashtags are counted exactly with a partial aggregation per task, which
     meets any error bound; only the top ``k`` distinct tags are returned.
     """
-    p = posts(spark, data_dir)
+    p = posts(spark, data_dir, "content")
     tags = p.select(F.explode(F.regexp_extract_all("content", F.lit(HASHTAG), 0)).alias("_t"))
     counts = tags.groupBy(F.lower("_t").alias("hashtag")).agg(F.count(F.lit(1)).alias("estimated_count"))
     return counts.orderBy(F.col("estimated_count").desc(), F.col("hashtag").asc()).limit(k)
@@ -256,7 +267,7 @@ def approx_content_terms(spark: SparkSession, data_dir: str, k: int = 100) -> Da
 def approx_monthly_authors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Distinct authors per month of publication, estimated with HyperLogLog++
     (relative standard deviation ``rsd``)."""
-    p = posts(spark, data_dir).where(F.col("publish_time").isNotNull())
+    p = posts(spark, data_dir, "external_author_id", "publish_time", "year", "month").where(F.col("publish_time").isNotNull())
     return p.groupBy("year", "month").agg(
         F.approx_count_distinct("external_author_id", rsd).alias("authors"))
 
@@ -269,8 +280,8 @@ def author_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     as a value) over its clean posts, and marks the account consistent when
     every count is one.
     """
-    p = posts(spark, data_dir)
     attrs = ("account_category", "region", "language", "account_type")
+    p = posts(spark, data_dir, "external_author_id", *attrs)
     per = p.groupBy("external_author_id").agg(
         F.count(F.lit(1)).alias("posts"),
         *[F.count_distinct(F.struct(F.col(a))).alias(f"{a}_values") for a in attrs])
@@ -280,6 +291,19 @@ def author_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.withColumn("consistent", consistent)
 
 
+def copied_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts that at least two accounts posted, to expose accounts that act
+    together. Case, links and spacing of a text do not matter."""
+    p = posts(spark, data_dir, "tweet_id", "content", "external_author_id", "publish_time")
+    plain = F.regexp_replace(F.lower("content"), r"https?://\S*", "")
+    text = F.regexp_replace(F.regexp_replace(plain, r"\s+", " "), "^ | $", "")
+    order = F.struct(F.isnull("publish_time"), "publish_time", "external_author_id")
+    return p.withColumn("text", text).where("text <> ''").groupBy("text").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_distinct("external_author_id").alias("accounts"),
+        F.min("publish_time").alias("first_time"), F.max("publish_time").alias("last_time"),
+        F.min_by("external_author_id", order).alias("first_account")).where("accounts >= 2")
+
+
 def tweet_corpus_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The corpus questions in one (section, item, value) table.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from tessera.functions import trailing_state
+from tessera.functions import trailing_state, trim_space
 from tessera.operators.core import histogram, question_rows, rows_at_max
 from tessera.session import load_table, output_path, write_table
 
@@ -50,7 +50,7 @@ def series_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows repeated on (series, year, period) are copies and are kept once.
     """
-    v = _typed(spark, data_dir, "la_values", VALUES_SCHEMA).withColumn("series_id", F.trim("series_id"))
+    v = _typed(spark, data_dir, "la_values", VALUES_SCHEMA).withColumn("series_id", trim_space(F.col("series_id")))
     v = v.dropDuplicates(["series_id", "year", "period"])
     sid = F.col("series_id")
     return v.select(

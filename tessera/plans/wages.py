@@ -128,6 +128,24 @@ def county_indicator_panel(spark: SparkSession, data_dir: str, year: int = 2016)
             .select("fips", "rate_2016", "per_dem", "avg_weekly_wage"))
 
 
+CODE_COLUMNS = {"level": "agglvl_code", "area": "area_fips", "industry": "industry_code"}
+
+
+def wage_code_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every level, area and industry code of the wage file or of its title
+    lookups, with its title and its number of wage rows, to find codes without
+    a title and titles without rows."""
+    codes = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(column).alias("code"))
+                                for kind, column in CODE_COLUMNS.items()])).alias("c")
+    used = load_table(spark, data_dir, "wages").select(codes).select("c.*").groupBy("kind", "code").agg(
+        F.count(F.lit(1)).alias("rows"))
+    titles = load_table(spark, data_dir, "lookups").where(F.col("kind").isin(*CODE_COLUMNS)).groupBy(
+        "kind", "code").agg(F.min("title").alias("title"), F.lit(True).alias("listed"))
+    status = F.when(F.col("listed").isNull(), "untitled").when(F.col("rows").isNull(), "unused").otherwise("ok")
+    return used.join(titles, ["kind", "code"], "full").select(
+        "kind", "code", "title", F.coalesce("rows", F.lit(0)).alias("rows"), status.alias("status"))
+
+
 def wage_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The wage questions in one (section, item, value) table: rows per level,
     the county with most rows, the most common and best paid industries, and

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import parse_yyyymmdd, trim_space
+from tessera.functions import colour_between, parse_yyyymmdd, trim_space
 from tessera.operators.core import (
     competition_rank,
     histogram,
@@ -237,7 +237,9 @@ def ingest_observations(spark: SparkSession, data_dir: str, out: str | None = No
     writes the same table.
     """
     out = out or output_path(spark, "observations")
-    obs = load_table(spark, data_dir, "observations", OBSERVATION_SCHEMA)
+    delivered = load_table(spark, data_dir, "observations", OBSERVATION_SCHEMA)
+    dated = parse_yyyymmdd(F.col("day")).isNotNull()
+    obs = delivered.where(dated)
     if previous is not None:
         merged = merge_readings(delivered_state(spark, previous), obs)
     else:
@@ -248,6 +250,9 @@ def ingest_observations(spark: SparkSession, data_dir: str, out: str | None = No
     quarantine = staged.where(F.col("q_flag").isNotNull() | F.col("_date").isNull()).select(
         *merged.columns, F.when(F.col("_date").isNull(), "unparsable day")
         .otherwise("quality flag").alias("reason"))
+    # Every row without a day goes to quarantine, not only the last one per key.
+    quarantine = quarantine.unionByName(delivered.where(~dated).select(
+        *merged.columns, F.lit("unparsable day").alias("reason")))
     write_table(quarantine, f"{out}/quarantine")
     table = staged.where(F.col("q_flag").isNull() & F.col("_date").isNotNull()).select(
         "station_id", F.col("_date").alias("day"), F.year("_date").alias("year"), "obs_type",
@@ -268,7 +273,7 @@ def state_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed stations with no delivered row at all."""
     st = station_table(spark, data_dir)
-    seen = load_table(spark, data_dir, "observations").select("station_id")
+    seen = load_table(spark, data_dir, "observations").select("station_id").distinct()
     return (st.join(seen, "station_id", "left_anti")
             .select("station_id", "country", "state", "name"))
 
@@ -492,13 +497,14 @@ def decade_range_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_heat_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of daily precipitation with the daily high, over all
-    station-days that have both and per station, in one grouping-sets pass."""
+    station-days that have both and per station. The row over all is there
+    also when no station-day has both."""
     d = daily_elements(readings(spark, data_dir, ["PRCP", "TMAX"]), ["PRCP", "TMAX"])
     d = d.where(F.col("prcp").isNotNull() & F.col("tmax").isNotNull())
     stats = pearson_columns(F.col("prcp"), F.col("tmax"), "s")
-    agg = d.rollup("station_id").agg(*stats, F.grouping("station_id").alias("_all"))
-    return agg.select(F.when(F.col("_all") == 1, F.lit("all")).otherwise(F.col("station_id")).alias("scope"),
-                      F.col("s_n").alias("n"), F.col("s_cov").alias("covariance"),
+    per = d.groupBy(F.col("station_id").alias("scope")).agg(*stats)
+    both = per.unionByName(d.agg(*stats).withColumn("scope", F.lit("all")))
+    return both.select("scope", F.col("s_n").alias("n"), F.col("s_cov").alias("covariance"),
                       F.col("s_corr").alias("correlation"))
 
 
@@ -570,6 +576,37 @@ def station_variability_map(spark: SparkSession, data_dir: str,
                          red.alias("red"), green.alias("green"), blue.alias("blue"))
 
 
+# Colours of a mean daily high in tenths of a degree C: blue, green, red.
+HIGH_COLOURS = ((-177.8, (0, 0, 255)), (100.0, (0, 255, 0)), (377.8, (255, 0, 0)))
+
+
+def station_high_map(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
+    """Mean daily high of each listed station in one year, with coordinates
+    and a colour for a map."""
+    t = readings(spark, data_dir, ["TMAX"]).where(F.year("day") == year)
+    per = t.groupBy("station_id").agg(F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean_high"))
+    st = station_table(spark, data_dir).select("station_id", "latitude", "longitude")
+    colours = colour_between(F.col("mean_high"), HIGH_COLOURS)
+    return st.join(per, "station_id").select(
+        "station_id", "latitude", "longitude", "readings", "mean_high",
+        *[c.alias(name) for c, name in zip(colours, ("red", "green", "blue"))])
+
+
+def heat_waves(spark: SparkSession, data_dir: str, hot: float = 250.0, least_days: int = 3) -> DataFrame:
+    """Unbroken runs of at least ``least_days`` calendar days with highs of
+    ``hot`` tenths of a degree C or more, per station.
+
+    In a run, the day number less the row number is constant. The window holds
+    one row per hot day of a station, which the calendar bounds.
+    """
+    days = readings(spark, data_dir, ["TMAX"]).where(F.col("value") >= hot)
+    number = F.row_number().over(Window.partitionBy("station_id").orderBy("day"))
+    runs = days.withColumn("run", F.unix_date("day") - number).groupBy("station_id", "run").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.count(F.lit(1)).cast("int").alias("days"), F.max("value").alias("peak"))
+    return runs.where(F.col("days") >= least_days).drop("run")
+
+
 def station_monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly normals per station: for each calendar month, the number of
     years with readings and the mean daily high, low and precipitation (values

@@ -123,3 +123,17 @@ def read_file_set(spark: SparkSession, path: str, schema: StructType,
             .option("recursiveFileLookup", "true").csv(path))
     tag = F.regexp_extract(F.col(f"_metadata.{tag_from}"), tag_pattern, 1)
     return rows.select(F.when(tag != "", tag).try_cast(tag_type).alias(tag_name), *schema.names)
+
+
+def read_typed(spark: SparkSession, path: str, schema: str, separator: str = "\t") -> DataFrame:
+    """Delimited text with a header line under a declared schema. Names and
+    types apply by position, whatever the header says; a field that does not
+    fit its type stops the job."""
+    return spark.read.csv(path, schema=schema, sep=separator, header=True, enforceSchema=True, mode="FAILFAST",
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def read_header_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Comma-separated text with a header line: every column as text, named by
+    the header. Quoted fields may hold commas, quotes and line breaks."""
+    return spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')

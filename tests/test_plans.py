@@ -42,3 +42,9 @@ def test_current_readings_reduce_before_the_shuffle(spark, sf001):
     exchange = plan.index("Exchange hashpartitioning(station_id")
     assert "partial_max(struct(loaded_at" in plan[exchange:]
     assert "PushedFilters: [IsNotNull(obs_type), EqualTo(obs_type,TMAX)]" in plan
+
+
+def test_language_share_does_not_read_the_text(spark, sf001):
+    plan = tweets.tweet_language_share(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas and not any("content:" in line for line in schemas)
