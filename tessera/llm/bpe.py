@@ -27,8 +27,9 @@ from tessera.llm.text import column_function, documents
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-GROUP_CHARS = 1 << 21  # texts encoded together
-KNOWN_PIECES = 500_000  # encoded pieces a worker remembers before it starts afresh
+GROUP_CHARS = 1 << 19  # texts encoded together
+KNOWN_PIECES = 400_000  # encoded pieces a worker remembers before it starts afresh
+KNOWN_PAIRS = 200_000  # and pairs of tokens
 
 
 class MergeReplay:
@@ -43,15 +44,15 @@ class MergeReplay:
         self.byte_ids = np.array([self.ranks[b] for b in single])
         self.byte_pairs = np.array([[self.ranks.get(a + b, -1) for b in single] for a in single])
         self.pattern = regex.compile(pattern)
-        self.merged: dict[tuple[int, int], int] = {}
+        self.merged: dict[int, int] = {}  # by left << 32 | right
         self.known: dict[str, bytes] = {}
 
     def _merge(self, left: int, right: int) -> int:
         """The token that two neighbours merge into, or -1."""
         token = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
-        if len(self.merged) > KNOWN_PIECES:
+        if len(self.merged) > KNOWN_PAIRS:
             self.merged.clear()
-        self.merged[left, right] = token
+        self.merged[left << 32 | right] = token
         return token
 
     def replay(self, pieces: list[bytes]) -> list[bytes]:
@@ -108,12 +109,12 @@ class MergeReplay:
                 ids[at], ids[gone], ranks[gone], after[at] = rank, -1, -1, right
                 if right >= 0:
                     before[right] = at
-                    new = merged((rank, ids[right]))
+                    new = merged(rank << 32 | ids[right])
                     ranks[at] = new = merge(rank, ids[right]) if new is None else new
                 else:
                     ranks[at] = new = -1
                 if left >= 0:
-                    other = merged((ids[left], rank))
+                    other = merged(ids[left] << 32 | rank)
                     ranks[left] = other = merge(ids[left], rank) if other is None else other
                 else:
                     other = -1
@@ -159,7 +160,7 @@ class MergeReplay:
                 out.append(b"".join(parts))
             return out
         cut = [self.pattern.findall(text) for text in texts]
-        self._learn(set().union(*cut))
+        self._learn({piece for pieces in cut for piece in pieces})
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
     def decode(self, packed: bytes) -> bytes:
@@ -189,17 +190,16 @@ def encoder(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Callable[[Column]
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         replay = merge_replay(rank_file, pattern)
         for batch in batches:
-            out: list[bytes] = []
             group: list[str] = []
             chars = 0
             for value in batch:
                 text = value.as_py() or ""
                 if group and chars + len(text) > GROUP_CHARS:
-                    out += replay.encode(group)
+                    yield pa.array(replay.encode(group), type=pa.binary())
                     group, chars = [], 0
                 group.append(text)
                 chars += len(text)
-            yield pa.array(out + (replay.encode(group) if group else []), type=pa.binary())
+            yield pa.array(replay.encode(group), type=pa.binary())
 
     return F.arrow_udf(run, "binary").asNondeterministic()
 

@@ -19,6 +19,8 @@ from tessera.session import load_table, output_path, write_table
 BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+ROWS_AT_ONCE = 500
+
 
 def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The ``documents`` table, or some of its columns."""
@@ -43,7 +45,8 @@ def column_function(start: Callable[[], Callable[[Any], Any]], returns: str) ->
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         value_of, arrow = start(), to_arrow_type(kind)
         for batch in batches:
-            yield pa.array([value_of(x.as_py()) for x in batch], type=arrow)
+            for first in range(0, len(batch), ROWS_AT_ONCE):  # long results are handed on in parts
+                yield pa.array([value_of(x.as_py()) for x in batch.slice(first, ROWS_AT_ONCE)], type=arrow)
 
     return F.arrow_udf(run, kind).asNondeterministic()
 
