@@ -10,7 +10,7 @@ source without shuffling it, and blocks are joined to documents by number.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ SHARE = 1.5  # words in the mix for each word in the input
 MOST_PASSES = 2  # a source is taken this many times at most
 BLOCK_WORDS = 1024
 SHARD_BLOCKS = 4096
+SHARD_GROUPS = 1000  # groups of shards that are drawn on the driver, at most
 CHUNK_ROWS = 1000  # documents laid end to end in one go
 SEED = 17
 
@@ -48,7 +49,7 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WE
     return targets
 
 
-def shard_draws(slots: list[int], shard_blocks: int, seed: int) -> Iterator[np.ndarray]:
+def shard_draws(slots: list[int], shard_blocks: int, seed: int | tuple[int, ...]) -> Iterator[np.ndarray]:
     """How many blocks each output shard takes from each source: multinomial
     draws by what the sources still have to give, so all of it is given."""
     rng, left = np.random.default_rng(seed), np.array(slots, dtype=np.int64)
@@ -60,6 +61,19 @@ def shard_draws(slots: list[int], shard_blocks: int, seed: int) -> Iterator[np.n
         yield drawn
 
 
+def _split_group(shard_blocks: int, group_shards: int, seed: int) -> Callable[[dict], list[dict]]:
+    """Shares the blocks of a group of shards out to its shards."""
+    def split(group: dict) -> list[dict]:
+        given, out = list(group["given"]), []
+        for nth, drawn in enumerate(shard_draws(group["drawn"], shard_blocks, (seed, group["number"]))):
+            for i in np.flatnonzero(drawn).tolist():
+                stop = given[i] + int(drawn[i])
+                out.append({"shard": group["number"] * group_shards + nth, "number": i, "begin": given[i], "stop": stop})
+                given[i] = stop
+        return out
+    return split
+
+
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
     """Each index in the pseudorandom permutation of range(size) that ``key``
     names: a Feistel network, repeated while it leads out of the range."""
@@ -101,7 +115,8 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     of a document that one ``slot`` of an output ``shard`` takes in ``turn``,
     the number of times its source has been gone through before. Null and empty
     texts have size 0 and are never taken; null is a source like any other.
-    Only one row per source reaches the driver, where the shards are drawn.
+    Only one row per source reaches the driver, where up to ``SHARD_GROUPS``
+    groups of shards are drawn.
     """
     spark = docs.sparkSession
     sized = staged(_numbered(docs, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
@@ -125,13 +140,17 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     sources = spark.createDataFrame(
         [(i, *row) for i, row in enumerate(plan)],
         "number int, name string, source_size long, target double, whole long, blocks long, passes long, rest long")
-    given, draws = [0] * len(names), []
-    for shard, drawn in enumerate(shard_draws(slots, shard_blocks, seed)):
-        for i in np.flatnonzero(drawn).tolist():
-            draws.append((shard, i, given[i], given[i] + int(drawn[i])))
-            given[i] += int(drawn[i])
-
-    drawn = spark.createDataFrame(draws, "shard int, number int, begin long, stop long")
+    # The driver draws for groups of shards, whose number is bounded, and tasks for the shards of a group.
+    group_shards = max(1, math.ceil(sum(slots) / shard_blocks / SHARD_GROUPS))
+    given, groups = np.zeros(len(names), dtype=np.int64), []
+    for number, drawn in enumerate(shard_draws(slots, shard_blocks * group_shards, seed)):
+        groups.append(((number, given.tolist(), drawn.tolist()),))
+        given = given + drawn
+
+    groups = spark.createDataFrame(groups, "g struct<number:long,given:array<long>,drawn:array<long>>")
+    shards = column_function(lambda: _split_group(shard_blocks, group_shards, seed),
+                             "array<struct<shard:long,number:int,begin:long,stop:long>>")
+    drawn = groups.select(shards("g").alias("shards")).select(F.inline("shards"))
     slot = drawn.select("shard", "number", F.explode(F.sequence("begin", F.col("stop") - 1)).alias("slot")).join(
         sources, "number").withColumn("turn", F.expr("slot div blocks")).withColumn("nth", F.expr("slot % blocks"))
     # A last short block is not permuted: each pass over a source ends with it.

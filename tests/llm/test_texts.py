@@ -81,6 +81,18 @@ def test_permutation_and_draws():
     assert [int(d.sum()) for d in draws] == [20] * 5 + [5] and sum(draws).tolist() == [10, 0, 95]
 
 
+def test_shards_drawn_in_groups_take_each_block_once(spark, corpus, monkeypatch):
+    docs = corpus([(i, "w " * (i % 50), "ab"[i % 3 == 0]) for i in range(400)])
+    monkeypatch.setattr(mixing, "SHARD_GROUPS", 4)
+    _, takes = mixing.mixing_plan(docs, block_words=8, shard_blocks=10)
+    words = takes.join(docs.select("doc_id", "source"), "doc_id").groupBy("source").agg(
+        F.sum(F.col("last") - F.col("first")).alias("words")).collect()
+    sizes = {s: sum(i % 50 for i in range(400) if "ab"[i % 3 == 0] == s) for s in "ab"}
+    assert {r.source: r.words for r in words} == {s: round(t) for s, t in mixing.source_targets(sizes).items()}
+    shards = {r.shard for r in takes.select("shard").distinct().collect()}
+    assert len(shards) > 100 and shards == set(range(len(shards)))
+
+
 def test_mix_takes_the_targets(spark, corpus, odd_rows):
     rows = [(i, t, None if i == 5 else "ab"[(i or 0) % 2]) for i, t in odd_rows]
     rows += [(i, "w " * (i % 50), "big") for i in range(100, 1500)]
