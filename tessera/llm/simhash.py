@@ -27,6 +27,7 @@ RADIUS = 2
 SEED = 42
 BUCKET = 1024  # fingerprints in a bucket beyond which it is divided further
 SLICE = 1 << 16  # shingles whose bits are counted at once
+PAIRS_AT_ONCE = 1 << 18  # linked pairs merged at once
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -115,11 +116,15 @@ def close_pairs(bucket: np.ndarray, prints: np.ndarray, radius: int) -> Iterator
             yield first, first + step
 
 
-def _local_roots(size: int, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The first row that each row is linked to, directly or over others."""
-    root = np.arange(size)
-    if pairs:
-        a, b = (np.concatenate(side) for side in zip(*pairs))
+def _local_roots(size: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The first row that each row is linked to, directly or over others. Pairs
+    are merged into the roots a bounded number at a time: among near copies of
+    one text, almost all rows of a bucket are pairs."""
+    root, waiting, count = np.arange(size), [], 0
+
+    def merge() -> None:
+        nonlocal root
+        a, b = (np.concatenate(side) for side in zip((np.arange(size), root), *waiting))
         while True:
             least = np.minimum(root[a], root[b])
             new = root.copy()
@@ -127,8 +132,17 @@ def _local_roots(size: int, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.nd
             np.minimum.at(new, b, least)
             new = new[new]
             if (new == root).all():
-                break
+                return
             root = new
+
+    for pair in pairs:
+        waiting.append(pair)
+        count += len(pair[0])
+        if count > PAIRS_AT_ONCE:
+            merge()
+            waiting, count = [], 0
+    if waiting:
+        merge()
     return root
 
 
@@ -138,7 +152,7 @@ def _links(radius: int):
         prints = rows["fingerprint"].to_numpy()
         keys = np.stack([rows[c].to_numpy() for c in ("mask", "bucket", "submask", "subbucket")])
         bucket = np.concatenate([[0], np.cumsum((keys[:, 1:] != keys[:, :-1]).any(axis=0))])
-        root = _local_roots(len(prints), list(close_pairs(bucket, prints, radius)))
+        root = _local_roots(len(prints), close_pairs(bucket, prints, radius))
         linked = np.flatnonzero(root != np.arange(len(prints)))
         return pa.RecordBatch.from_arrays([pa.array(prints[linked]), pa.array(prints[root[linked]])], ["a", "b"])
 
