@@ -10,6 +10,7 @@ about its length times a logarithm, also when a text is one endless word.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from array import array
 from collections.abc import Callable, Iterator
@@ -188,22 +189,44 @@ def encoder(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Callable[[Column]
     Null and empty texts have no ids. Special tokens are ordinary text."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        replay = merge_replay(rank_file, pattern)
-        for batch in batches:
-            group: list[str] = []
-            chars = 0
-            for value in batch:
-                text = value.as_py() or ""
-                if group and chars + len(text) > GROUP_CHARS:
-                    yield pa.array(replay.encode(group), type=pa.binary())
-                    group, chars = [], 0
-                group.append(text)
-                chars += len(text)
-            yield pa.array(replay.encode(group), type=pa.binary())
+        for ids in _encoded_groups(merge_replay(rank_file, pattern), batches):
+            yield pa.array(ids, type=pa.binary())
 
     return F.arrow_udf(run, "binary").asNondeterministic()
 
 
+def _encoded_groups(replay: MergeReplay, batches: Iterator[pa.Array]) -> Iterator[list[bytes]]:
+    """The packed ids of each text, handed on for a bounded number of
+    characters at a time."""
+    for batch in batches:
+        group: list[str] = []
+        chars = 0
+        for value in batch:
+            text = value.as_py() or ""
+            if group and chars + len(text) > GROUP_CHARS:
+                yield replay.encode(group)
+                group, chars = [], 0
+            group.append(text)
+            chars += len(text)
+        yield replay.encode(group)
+
+
+def round_trip(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Callable[[Column], Column]:
+    """A function from a text column to its packed ``ids`` and
+    ``decoded_sha256``, the digest of the bytes decoded from them. One worker
+    does both, so the vocabulary is in memory once and decoded texts stay
+    there."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        replay = merge_replay(rank_file, pattern)
+        for ids in _encoded_groups(replay, batches):
+            digests = [hashlib.sha256(replay.decode(packed)).hexdigest() for packed in ids]
+            yield pa.StructArray.from_arrays([pa.array(ids, type=pa.binary()), pa.array(digests, type=pa.string())],
+                                             ["ids", "decoded_sha256"])
+
+    return F.arrow_udf(run, "struct<ids:binary,decoded_sha256:string>").asNondeterministic()
+
+
 def decoder(rank_file: bytes) -> Callable[[Column], Column]:
     """A function from packed token ids to the bytes they stand for."""
     return column_function(lambda: lambda ids: merge_replay(rank_file).decode(ids or b""), "binary")
@@ -219,11 +242,9 @@ def token_digests(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """Per document, its number of tokens, digests of its ids and of the text
     decoded from them, and the ids. By the digests, a corpus can be compared
     with another encoder's without moving the ids."""
-    encoded = encode_documents(docs, rank_file)
-    decoded = encoded.select("*", decoder(rank_file)("ids").alias("decoded"))
-    return decoded.select(
-        "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
+    coded = docs.select("doc_id", round_trip(rank_file)("text").alias("coded")).select("doc_id", "coded.*")
+    return coded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), "decoded_sha256", "ids")
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

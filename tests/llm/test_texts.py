@@ -1,5 +1,6 @@
 """Encoding, quality rules, mixing, scores, personal data and token totals."""
 
+import hashlib
 import math
 import os
 import random
@@ -32,6 +33,10 @@ def test_encoding_equals_tiktoken(spark, corpus, odd_rows, ranks):
     decoded = encoded.select("doc_id", bpe.decoder(ranks)("ids").alias("text")).collect()
     assert sorted((repr(r.doc_id), bytes(r.text)) for r in decoded) == sorted(
         (repr(i), (t or "").encode()) for i, t in rows)
+    digests = bpe.token_digests(corpus(rows), ranks).collect()
+    assert sorted((repr(r.doc_id), bytes(r.ids)) for r in digests) == expected
+    assert sorted((repr(r.doc_id), r.decoded_sha256) for r in digests) == sorted(
+        (repr(i), hashlib.sha256((t or "").encode()).hexdigest()) for i, t in rows)
 
 
 def test_a_pair_made_by_a_merge_can_come_first():
