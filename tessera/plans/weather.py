@@ -393,14 +393,17 @@ def yearly_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def largest_daily_jump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, the largest rise in daily high from one calendar day to the next.
 
-    Each high is joined to the high of the day before on (station, day); the
-    join spreads a long-reporting station over many tasks, which a window
-    ordered within each station would not.
+    Each high stands for its own day and as the high before the next day, so
+    one aggregate over (station, day) brings both together. It reads the
+    observations once and spreads a long-reporting station over many tasks.
     """
-    t = readings(spark, data_dir, ["TMAX"]).select("station_id", "day", "value")
-    before = t.select("station_id", F.date_add("day", 1).alias("day"), F.col("value").alias("_prev"))
-    rises = t.join(before, ["station_id", "day"]).select(
-        "station_id", "day", (F.col("value") - F.col("_prev")).alias("rise"))
+    t = readings(spark, data_dir, ["TMAX"]).select("station_id", F.explode(F.array(
+        F.struct("day", F.lit(False).alias("_earlier"), "value"),
+        F.struct(F.date_add("day", 1).alias("day"), F.lit(True).alias("_earlier"), "value"))).alias("_r"))
+    own, earlier = (F.max(F.when(F.col("_earlier") == which, F.col("value"))) for which in (False, True))
+    both = F.count(F.lit(1)) == 2
+    rises = t.select("station_id", "_r.*").where("station_id is not null").groupBy("station_id", "day").agg(
+        (own - earlier).alias("rise"), both.alias("_both")).where("_both")
     best = F.max_by(F.col("day"), F.struct(F.col("rise"), -F.unix_date("day")))
     return rises.groupBy("station_id").agg(best.alias("day"), F.max("rise").alias("rise"))
 
@@ -467,14 +470,19 @@ def yearly_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_panel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly midpoint trend over panel stations only: those with a
-    reading in every year, so the station mix does not change over time."""
-    reads = readings(spark, data_dir)
-    panel = present_in_all(reads, "station_id", "year").select("station_id")
-    d = day_pairs(reads.where(F.col("obs_type").isin("TMAX", "TMIN"))).join(panel, "station_id", "left_semi")
-    return d.groupBy(F.year("day").alias("year")).agg(
-        F.count_distinct("station_id").alias("stations"),
-        F.count(F.lit(1)).alias("station_days"),
-        F.avg((F.col("tmax") + F.col("tmin")) / 20.0).alias("mean_celsius"))
+    reading in every year, so the station mix does not change over time.
+
+    Readings are summed up by station and year once; the panel and its trend
+    both come from that small table, written to the shared folder."""
+    high, low = (F.max(F.when(F.col("obs_type") == e, F.col("value"))) for e in ("TMAX", "TMIN"))
+    days = readings(spark, data_dir).groupBy("station_id", "day").agg((high + low).alias("both"))
+    years = write_table(
+        days.groupBy("station_id", F.year("day").alias("year")).agg(
+            F.count("both").alias("days"), F.sum("both").alias("total")), output_path(spark, "station_years"))
+    panel = present_in_all(years, "station_id", "year").select("station_id")
+    return years.where("days > 0").join(panel, "station_id", "left_semi").groupBy("year").agg(
+        F.count(F.lit(1)).alias("stations"), F.sum("days").alias("station_days"),
+        (F.sum("total") / F.sum("days") / 20.0).alias("mean_celsius"))
 
 
 def daily_range_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

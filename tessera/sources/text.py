@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+BROADCAST_FILES = 100_000  # files up to which one row for each of them is broadcast
 
 
 def fixed_width_columns(line: Column, fields: Sequence[tuple[str, int, int]]) -> dict[str, Column]:
@@ -51,6 +52,8 @@ def read_with_banner(spark: SparkSession, path: str, skip: int, sep: str = ",")
                      F.monotonically_increasing_id().alias("_id")))
     firsts = (lines.where(F.col("_block") == 0)
               .groupBy("_file").agg(F.min("_id").alias("_first")))
+    if len(lines.inputFiles()) <= BROADCAST_FILES:  # one short row per file
+        firsts = F.broadcast(firsts)
     positioned = (lines.join(firsts, "_file", "left")
                   .withColumn("_line", F.when(F.col("_block") == 0, F.col("_id") - F.col("_first"))))
     header_text = (positioned.where(F.col("_line") == skip)

@@ -48,3 +48,8 @@ def test_language_share_does_not_read_the_text(spark, sf001):
     plan = tweets.tweet_language_share(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schemas and not any("content:" in line for line in schemas)
+
+
+def test_daily_jump_reads_observations_once(spark, sf001):
+    plan = weather.largest_daily_jump(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
