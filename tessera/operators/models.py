@@ -15,6 +15,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
     NaiveBayes,
+    OneVsRest,
     RandomForestClassifier,
 )
 from pyspark.ml.clustering import KMeans
@@ -187,6 +188,17 @@ def binary_classifiers(n_features: int, seed: int = 7) -> dict:
     }
 
 
+def multiclass_classifiers(n_features: int, classes: int, seed: int = 7) -> dict:
+    """The same families for labels 0 to ``classes`` - 1. Boosted trees and the
+    linear SVM tell only two classes apart, so they are fitted once per class,
+    against the rest."""
+    models = binary_classifiers(n_features, seed)
+    for name in ("boosted_trees", "linear_svc"):
+        models[name] = OneVsRest(classifier=models[name], parallelism=classes)
+    models["perceptron"].setLayers([n_features, max(classes, n_features // 2), classes])
+    return models
+
+
 def binary_scores(pred: DataFrame, label: str = "label") -> tuple[float | None, float]:
     """Exact area under the ROC curve of the raw score (no binning, ties
     counting one half) and the support-weighted F1 of a fitted model's

@@ -11,6 +11,7 @@ In the day-count fields (PHYSHLTH, MENTHLTH, POORHLTH) 88 means no days.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from tessera.operators.models import (
     class_report,
     fit_ols,
     impute_means,
+    multiclass_classifiers,
     rank_sum_auc,
 )
 from tessera.session import load_table, output_path, write_table
@@ -314,6 +316,30 @@ def survey_health_classes(spark: SparkSession, data_dir: str, method: str = "mul
     return class_report(pred, "label", "prediction", [1, 2, 3, 4, 5])
 
 
+def survey_class_comparison(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+    """Six classifiers for the five levels of general health, fitted on the
+    keyed training part; accuracy and weighted F1 on the test part. With fewer
+    than two levels among the training answers there is nothing to fit, which
+    the status says."""
+    features = [f for f in target_features("GENHLTH") if f != "_RFHLTH"]
+    train, test = (part.persist(StorageLevel.MEMORY_AND_DISK) for part in _split_features(
+        responses(spark, data_dir), F.col("GENHLTH") - 1, features))
+    rows = []
+    try:
+        several = train.select("label").distinct().count() > 1
+        for name, model in multiclass_classifiers(len(features), 5, seed).items():
+            if several:
+                pred = model.fit(train).transform(test)
+                scores = (MulticlassClassificationEvaluator(metricName=m).evaluate(pred) for m in ("accuracy", "f1"))
+                rows.append((name, *scores, "ok"))
+            else:
+                rows.append((name, None, None, "failed: fewer than two classes"))
+    finally:
+        train.unpersist()
+        test.unpersist()
+    return spark.createDataFrame(rows, "model string, accuracy double, weighted_f1 double, status string")
+
+
 def health_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The survey questions in one (section, item, value) table.
 

@@ -20,7 +20,13 @@ from tessera.operators.core import (
     top_ranked,
     unpivot_periods,
 )
-from tessera.operators.models import class_report, cluster_agreement, kmeans_fixed_point, rank_sum_auc
+from tessera.operators.models import (
+    class_report,
+    cluster_agreement,
+    kmeans_fixed_point,
+    multiclass_classifiers,
+    rank_sum_auc,
+)
 
 
 def test_latest_per_key_keeps_greatest_row_per_key(spark):
@@ -205,3 +211,15 @@ def test_kmeans_on_empty_input_gives_no_rows(spark):
     df = spark.createDataFrame([], "id int, x double, y double")
     assigned, centres = kmeans_fixed_point(df, ["x", "y"], 2)
     assert assigned.count() == 0 and centres == []
+
+
+def test_each_multiclass_model_recovers_separable_classes(spark):
+    """Made-up rows in which class k has a high feature k."""
+    from pyspark.ml.linalg import Vectors
+    rows = [(float(k), Vectors.dense([5.0 + i % 3 if j == k else float(i % 2) for j in range(3)]))
+            for k in range(3) for i in range(30)]
+    data = spark.createDataFrame(rows, ["label", "features"]).persist()
+    for name, model in multiclass_classifiers(3, 3).items():
+        wrong = model.fit(data).transform(data).where("label <> prediction").count()
+        assert wrong == 0, name
+    data.unpersist()
