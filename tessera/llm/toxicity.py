@@ -87,7 +87,8 @@ def letter_model(docs: DataFrame) -> np.ndarray:
 
 
 def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest reading of a disguised word in lower case."""
+    """The likeliest reading of a disguised word in lower case. A gap may lie in
+    a word or between two, so the reading may be several words."""
     states: dict[tuple[int, int, int], tuple[float, str]] = {(0, 0, 0): (0.0, "")}
     before = ""
     for char in word:
@@ -104,12 +105,15 @@ def restore(word: str, model: np.ndarray) -> str:
                 reach((*state[1:], code), score + cost + float(model[(*state, code)]), text + letter)
             if char in SEPARATORS:
                 reach(state, score + SKIPPED, text)
+                if any(state):
+                    reach((0, 0, 0), score + float(model[(*state, 0)]), text + " ")
             if char == before:
                 reach(state, score + COLLAPSED, text)
             if not readings and char not in SEPARATORS:
                 reach((0, 0, 0), score + UNREAD, text + char)
         states, before = following, char
-    return max((score + float(model[(*state, 0)]), text) for state, (score, text) in states.items())[1]
+    return max((score + (float(model[(*state, 0)]) if any(state) else 0.0), text)
+               for state, (score, text) in states.items())[1]
 
 
 class WordReader:
@@ -136,6 +140,9 @@ class WordReader:
         found = set(map(self.read, set(text.split())))
         for spaced in SPACED.finditer(text):
             found.add(self.read(spaced[0]))
+        for several in [w for w in found if " " in w]:
+            found.remove(several)
+            found.update(several.split())
         found.discard("")
         return found
 

@@ -130,6 +130,20 @@ def test_disguised_words_are_restored(spark, corpus):
     assert toxicity.WordReader(model).words("What an i d i o t !") >= {"idiot", "what", "an"}
 
 
+@pytest.fixture(scope="module")
+def insults(corpus):
+    """A letter model of made-up sentences with insults."""
+    return toxicity.letter_model(corpus([(i, "what a moron said the man and you idiot took a good book " * 3)
+                                         for i in range(50)]))
+
+
+def test_spaced_letters_are_read_as_several_words(insults):
+    reader = toxicity.WordReader(insults)
+    assert reader.words("what a m o r o n") >= {"what", "a", "moron"}
+    assert reader.words("y o u i d i o t") >= {"you", "idiot"}
+    assert reader.words("you-idiot") == {"you", "idiot"}
+
+
 def test_toxicity_learns_from_labels(spark, corpus, odd_rows):
     rng = random.Random(1)
     plain = "the bridge was old and near a river in town".split()
