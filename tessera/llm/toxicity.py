@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ LEAST_DOCUMENTS = 5  # toxic documents that a weighted word stands in
 LEAST_EVIDENCE = 4.0  # standard errors by which a weight differs from none
 FOLDS = 5
 KNOWN_WORDS = 500_000  # judged words a worker remembers before it starts afresh
+COMMON_TIMES, COMMON_SHARE = 5, 1e-5  # a common word comes as often, and is that share of all words
 
 # Letters a to z are 1 to 26; 0 is a word's edge, 27 any other letter.
 SYMBOLS = 28
@@ -34,12 +36,20 @@ ORDER = 4
 # What a character may stand for besides itself.
 LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou"}
-SEPARATORS = set(" .-_*'~")
+SEPARATORS = set(" .-_*'~!")
 SUBSTITUTED, SKIPPED, COLLAPSED, UNREAD = -1.0, -0.5, -0.5, -12.0  # log costs in the channel
 
 SPACED = re.compile(r"(?<!\S)(?:[^\W_][ ._*-]){3,}[^\W_](?!\S)")
-DISGUISED = re.compile(r"([^\W\d_])\1\1|[^\W\d_][\x20\d@$!|+*._~-]+[^\W\d_]|^[\d@$!|+*][^\W\d_]|[^\W\d_][\d@$!|+]$")
+DISGUISED = re.compile(r"([^\W\d_])\1\1|[^\W\d_][\x20\d@$!|+*._~-]+[^\W\d_]|[\d@$!|+*][^\W\d_]|[^\W\d_][\d@$!|+*]")
+DOUBLED = re.compile(r"([^\W\d_])\1")
 PUNCTUATION = "\"'.,;:?!()[]{}<>#%&*-_=/\\"
+OPENING = PUNCTUATION.replace("!", "").replace("*", "")  # before a word, these two may be letters
+
+
+class Language(NamedTuple):
+    """What words look like in a corpus."""
+    letters: np.ndarray  # log-probabilities of a letter after three others
+    common: frozenset[str]  # common words with a doubled letter
 
 
 def _codes(word: str) -> list[int]:
@@ -47,10 +57,12 @@ def _codes(word: str) -> list[int]:
 
 
 def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the letter sequences in undisguised words."""
+    """Counts of the letter sequences in undisguised words, and of the words
+    with a doubled letter."""
     totals, words = [0] * SYMBOLS ** ORDER, Counter()
 
-    def add_up() -> None:
+    def add_up() -> pa.RecordBatch:
+        doubled: Counter = Counter()
         for word, count in words.items():
             word = word.strip(PUNCTUATION)
             if word.isalpha():
@@ -58,37 +70,49 @@ def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 for code in (*_codes(word), 0):
                     at = at * SYMBOLS % SYMBOLS ** ORDER + code
                     totals[at] += count
+                if DOUBLED.search(word):
+                    doubled[word] += count
         words.clear()
+        return pa.RecordBatch.from_arrays([pa.nulls(len(doubled), pa.int64()), pa.array(doubled, pa.string()),
+                                           pa.array(doubled.values(), pa.int64())], ["letters", "word", "count"])
 
     for batch in batches:
         for text in batch["text"]:
             words.update((text.as_py() or "").lower().split())
             if len(words) > KNOWN_WORDS:
-                add_up()
-    add_up()
+                yield add_up()
+    yield add_up()
     counts = np.array(totals)
     at = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["letters", "count"])
+    yield pa.RecordBatch.from_arrays([pa.array(at), pa.nulls(len(at), pa.string()), pa.array(counts[at])],
+                                     ["letters", "word", "count"])
 
 
-def letter_model(docs: DataFrame) -> np.ndarray:
-    """Log-probabilities of a letter after three others, counted over all of
-    ``docs``. The table has a fixed size of 28 to the fourth."""
-    rows = docs.select("text").mapInArrow(_count_letters, "letters long, count long").groupBy("letters").agg(
-        F.sum("count").alias("count")).toPandas()
+def letter_model(docs: DataFrame) -> Language:
+    """Letter sequences and common words, counted over all of ``docs``. The
+    table of letters has a fixed size of 28 to the fourth, and at most one in
+    ``COMMON_SHARE`` words is common."""
+    counted = docs.select("text").mapInArrow(_count_letters, "letters long, word string, count long").groupBy(
+        "letters", "word").agg(F.sum("count").alias("count")).persist()
+    rows = counted.where("letters is not null").toPandas()
     counts = np.zeros(SYMBOLS ** ORDER)
     counts[rows["letters"].to_numpy(dtype=np.int64)] = rows["count"].to_numpy(dtype=float)
     counts = counts.reshape((SYMBOLS,) * ORDER)
+    least = max(COMMON_TIMES, COMMON_SHARE * float(counts[..., 0].sum()))
+    common = frozenset(r.word for r in counted.where(F.col("word").isNotNull() & (F.col("count") >= least)).collect())
+    counted.unpersist()
     chance = np.full(SYMBOLS, 1 / SYMBOLS)
     for known in range(ORDER):  # each context leans on the shorter one where it has few counts
         seen = counts.sum(axis=tuple(range(ORDER - 1 - known)))
         chance = (seen + 5 * chance) / (seen.sum(axis=-1, keepdims=True) + 5)
-    return np.log(chance).astype(np.float32)
+    return Language(np.log(chance).astype(np.float32), common)
 
 
-def restore(word: str, model: np.ndarray) -> str:
+def restore(word: str, language: Language) -> str:
     """The likeliest reading of a disguised word in lower case. A gap may lie in
-    a word or between two, so the reading may be several words."""
+    a word or between two, so the reading may be several words. Any character
+    may also stand for itself."""
+    model = language.letters
     states: dict[tuple[int, int, int], tuple[float, str]] = {(0, 0, 0): (0.0, "")}
     before = ""
     for char in word:
@@ -109,7 +133,7 @@ def restore(word: str, model: np.ndarray) -> str:
                     reach((0, 0, 0), score + float(model[(*state, 0)]), text + " ")
             if char == before:
                 reach(state, score + COLLAPSED, text)
-            if not readings and char not in SEPARATORS:
+            if not char.isalpha() and char not in SEPARATORS:
                 reach((0, 0, 0), score + UNREAD, text + char)
         states, before = following, char
     return max((score + (float(model[(*state, 0)]) if any(state) else 0.0), text)
@@ -119,17 +143,18 @@ def restore(word: str, model: np.ndarray) -> str:
 class WordReader:
     """The distinct words of a text, disguised ones restored."""
 
-    def __init__(self, model: np.ndarray):
-        self.model, self.known = model, {}
+    def __init__(self, language: Language):
+        self.language, self.known = language, {}
 
     def read(self, token: str) -> str:
+        """The word or words of a token, with blanks between them."""
         word = self.known.get(token)
         if word is None:
-            word = token.strip(PUNCTUATION)
-            if not word.isalpha() or DISGUISED.search(word):
-                word = token.lstrip("\"'.,;:?()[]{}<>#%&-_=/\\").rstrip("\"'.,;:?!()[]{}<>#%&*-_=/\\")
-                if len(word) <= 40 and DISGUISED.search(word):
-                    word = restore(word, self.model)
+            word = token.lstrip(OPENING).rstrip(PUNCTUATION)
+            if len(word) <= 40 and DISGUISED.search(word):
+                word = restore(word, self.language)
+            elif len(word) <= 40 and DOUBLED.search(word) and word not in self.language.common:
+                word = f"{word} {restore(word, self.language)}"  # a rare word may well be spelled so
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()
             self.known[token] = word
@@ -164,7 +189,7 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0
 
 
-def learn_words(docs: DataFrame, labels: DataFrame, model: np.ndarray,
+def learn_words(docs: DataFrame, labels: DataFrame, language: Language,
                 rows: int = TRAINING_ROWS) -> tuple[dict[str, float], float, float]:
     """Weights of telling words, and the slope and offset that turn the sum of
     their weights into the log-odds of being toxic.
@@ -174,7 +199,7 @@ def learn_words(docs: DataFrame, labels: DataFrame, model: np.ndarray,
     """
     chosen = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).select(
         "doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    words = column_function(lambda: lambda text, r=WordReader(model): sorted(r.words(text)), "array<string>")
+    words = column_function(lambda: lambda text, r=WordReader(language): sorted(r.words(text)), "array<string>")
     read = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "toxic", words("text").alias("words")).persist()
     sizes = {r.toxic: r.n for r in read.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -208,11 +233,11 @@ def fit_odds(x: np.ndarray, y: np.ndarray, times: np.ndarray) -> tuple[float, fl
     return float(beta[0]), float(beta[1])
 
 
-def toxicity(model: np.ndarray, weights: dict[str, float], slope: float, offset: float) -> Callable[..., Column]:
+def toxicity(language: Language, weights: dict[str, float], slope: float, offset: float) -> Callable[..., Column]:
     """A function from a text column to the probability that it is toxic. Null
     and empty texts get what a text without telling words gets."""
     def start() -> Callable[[str | None], float]:
-        reader = WordReader(model)
+        reader = WordReader(language)
 
         def score(text: str | None) -> float:
             odds = slope * evidence(reader.words(text), weights) + offset
@@ -224,7 +249,7 @@ def toxicity(model: np.ndarray, weights: dict[str, float], slope: float, offset:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model of the labelled ones."""
     docs = documents(spark, data_dir, "doc_id", "text")
-    model = letter_model(docs)
-    score = toxicity(model, *learn_words(docs, load_table(spark, data_dir, "labels"), model))
+    language = letter_model(docs)
+    score = toxicity(language, *learn_words(docs, load_table(spark, data_dir, "labels"), language))
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))

@@ -144,6 +144,15 @@ def test_spaced_letters_are_read_as_several_words(insults):
     assert reader.words("you-idiot") == {"you", "idiot"}
 
 
+def test_every_kind_of_disguise_is_read(insults):
+    reader = toxicity.WordReader(insults)
+    for disguised in ("id107", "idioot", "iiddiioott", "!diot", "!idiot", "*diot", "1d10t!"):
+        assert "idiot" in reader.words(disguised), disguised
+    assert "moron" in reader.words("mmoorroonn")
+    assert reader.words("a good book") == {"a", "good", "book"}  # common words stay as they are
+    assert "goods" in reader.words("goods")  # and rare ones are not lost to a reading
+
+
 def test_toxicity_learns_from_labels(spark, corpus, odd_rows):
     rng = random.Random(1)
     plain = "the bridge was old and near a river in town".split()
