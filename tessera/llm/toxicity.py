@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +35,7 @@ COMMON_TIMES, COMMON_SHARE = 5, 1e-5  # a common word comes as often, and is tha
 # Letters a to z are 1 to 26; 0 is a word's edge, 27 any other letter.
 SYMBOLS = 28
 ORDER = 4
+STATES = SYMBOLS ** (ORDER - 1)
 # What a character may stand for besides itself.
 LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou"}
@@ -48,7 +51,7 @@ OPENING = PUNCTUATION.replace("!", "").replace("*", "")  # before a word, these
 
 class Language(NamedTuple):
     """What words look like in a corpus."""
-    letters: np.ndarray  # log-probabilities of a letter after three others
+    letters: array  # log-probabilities of a letter after three others
     common: frozenset[str]  # common words with a doubled letter
 
 
@@ -105,39 +108,64 @@ def letter_model(docs: DataFrame) -> Language:
     for known in range(ORDER):  # each context leans on the shorter one where it has few counts
         seen = counts.sum(axis=tuple(range(ORDER - 1 - known)))
         chance = (seen + 5 * chance) / (seen.sum(axis=-1, keepdims=True) + 5)
-    return Language(np.log(chance).astype(np.float32), common)
+    return Language(array("f", np.log(chance).astype(np.float32).tobytes()), common)
+
+
+@cache
+def _readings(char: str) -> list[tuple[int, str, float]]:
+    """Code, letter and cost of the letters that a character may stand for."""
+    letters = [(char, 0.0)] if char.isalpha() else [(c, SUBSTITUTED) for c in LOOK_ALIKES.get(char, "")]
+    return [(_codes(letter)[0], letter, cost) for letter, cost in letters]
 
 
 def restore(word: str, language: Language) -> str:
     """The likeliest reading of a disguised word in lower case. A gap may lie in
     a word or between two, so the reading may be several words. Any character
-    may also stand for itself."""
-    model = language.letters
-    states: dict[tuple[int, int, int], tuple[float, str]] = {(0, 0, 0): (0.0, "")}
+    may also stand for itself.
+
+    A state is the last three letters as one number, 0 at a word's start. It
+    keeps its last character and a pointer to the ones before, so that time and
+    memory grow in proportion to the word.
+    """
+    chances = language.letters
+    states: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
     before = ""
     for char in word:
-        following: dict[tuple[int, int, int], tuple[float, str]] = {}
-
-        def reach(state: tuple[int, int, int], score: float, text: str) -> None:
-            if state not in following or following[state][0] < score:
-                following[state] = (score, text)
-
-        readings = [(char, 0.0)] if char.isalpha() else [(c, SUBSTITUTED) for c in LOOK_ALIKES.get(char, "")]
-        for state, (score, text) in states.items():
-            for letter, cost in readings:
-                code = _codes(letter)[0]
-                reach((*state[1:], code), score + cost + float(model[(*state, code)]), text + letter)
-            if char in SEPARATORS:
-                reach(state, score + SKIPPED, text)
-                if any(state):
-                    reach((0, 0, 0), score + float(model[(*state, 0)]), text + " ")
-            if char == before:
-                reach(state, score + COLLAPSED, text)
-            if not char.isalpha() and char not in SEPARATORS:
-                reach((0, 0, 0), score + UNREAD, text + char)
+        following: dict[int, tuple[float, tuple | None]] = {}
+        readings, gap, repeated = _readings(char), char in SEPARATORS, char == before
+        itself = not gap and not char.isalpha()
+        if char.isalpha() and not repeated:  # most characters: one way on from each state
+            code = readings[0][0]
+            for state, (score, path) in states.items():
+                at = state * SYMBOLS + code
+                reached, total = at % STATES, score + chances[at]
+                if reached not in following or following[reached][0] < total:
+                    following[reached] = (total, (path, char))
+            states, before = following, char
+            continue
+        for state, (score, path) in states.items():
+            steps = []
+            for code, letter, cost in readings:
+                at = state * SYMBOLS + code
+                steps.append((at % STATES, score + cost + chances[at], letter))
+            if gap:
+                steps.append((state, score + SKIPPED, ""))
+                if state:
+                    steps.append((0, score + chances[state * SYMBOLS], " "))
+            if repeated:
+                steps.append((state, score + COLLAPSED, ""))
+            if itself:
+                steps.append((0, score + UNREAD, char))
+            for reached, total, letter in steps:
+                if reached not in following or following[reached][0] < total:
+                    following[reached] = (total, (path, letter) if letter else path)
         states, before = following, char
-    return max((score + (float(model[(*state, 0)]) if any(state) else 0.0), text)
-               for state, (score, text) in states.items())[1]
+    last = max(states, key=lambda state: states[state][0] + (chances[state * SYMBOLS] if state else 0.0))
+    path, letters = states[last][1], []
+    while path:
+        path, letter = path
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 class WordReader:
@@ -151,9 +179,10 @@ class WordReader:
         word = self.known.get(token)
         if word is None:
             word = token.lstrip(OPENING).rstrip(PUNCTUATION)
-            if len(word) <= 40 and DISGUISED.search(word):
+            doubled = DOUBLED.search(word)
+            if (doubled or not word.isalpha()) and DISGUISED.search(word):
                 word = restore(word, self.language)
-            elif len(word) <= 40 and DOUBLED.search(word) and word not in self.language.common:
+            elif doubled and word not in self.language.common:
                 word = f"{word} {restore(word, self.language)}"  # a rare word may well be spelled so
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()

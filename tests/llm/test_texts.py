@@ -153,6 +153,13 @@ def test_every_kind_of_disguise_is_read(insults):
     assert "goods" in reader.words("goods")  # and rare ones are not lost to a reading
 
 
+def test_long_disguised_words_are_read(insults):
+    reader = toxicity.WordReader(insults)
+    assert reader.words("idi" + "o" * 20_000 + "t") == {"idiot"}
+    assert reader.words(" ".join("whatamoronsaidthemanandyouidiottookagoodbook")) >= {
+        "what", "moron", "said", "man", "you", "idiot", "took", "good", "book"}
+
+
 def test_toxicity_learns_from_labels(spark, corpus, odd_rows):
     rng = random.Random(1)
     plain = "the bridge was old and near a river in town".split()
