@@ -89,6 +89,8 @@ def _mention(text: str, start: int, end: int, label: int) -> Mention:
     if label == 0 or label == NONE and not part[0].isdigit():
         address = re.sub(r" ?[(\[]at[)\]] ?", "@", part.lower())
         return Mention(start, end, label, re.sub(r" ?[(\[]dot[)\]] ?", ".", address), "address" + "@" * ("@" in part))
+    if label == 1:  # not the shape of a number with as many digits and points
+        return Mention(start, end, label, digits[-10:], "ip")
     marks = "".join(c for c in "+(.-/ " if c in part)
     return Mention(start, end, label, digits[-10:], f"{len(digits)}{marks}{'L' * (len(digits) > 15 and luhn(digits))}")
 
@@ -173,10 +175,10 @@ def label_mentions(found: list[Mention], model: Potentials) -> list[int]:
     edges += [(b, a, table.T) for a, b, table in edges]
     half = len(edges) // 2
     source, target = (np.array([e[i] for e in edges], dtype=np.int64) for i in (0, 1))
-    tables = np.array([e[2] for e in edges])
+    tables = np.array([e[2] for e in edges]).reshape(-1, size, size)
     back = np.roll(np.arange(len(edges)), half)  # the same link the other way
     messages = np.zeros((len(edges), size))
-    for _ in range(ROUNDS):
+    for _ in range(ROUNDS if edges else 0):  # a lone mention has only its shape
         belief = np.log(own + 1e-9)
         np.add.at(belief, target, messages)
         sent = belief[source] - messages[back]
@@ -191,8 +193,8 @@ def label_mentions(found: list[Mention], model: Potentials) -> list[int]:
 def find_spans(text: str, model: Potentials) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """The strict spans of a text, and all spans."""
     strict = strict_spans(text)
-    found = mentions(text, strict) if strict else []
-    if len(found) == len(strict):  # nothing loose, or nothing it could repeat
+    found = mentions(text, strict)
+    if len(found) == len(strict):  # nothing loose
         return strict, strict
     labels = label_mentions(found, model)
     added = [(label, m.start, m.end) for m, label in zip(found, labels) if m.label == NONE != label]

@@ -221,6 +221,15 @@ def test_repeats_in_another_form_are_found(spark, corpus, odd_rows):
     assert pii.personal_data(corpus([])).count() == 0
 
 
+def test_a_lone_loose_mention_is_known_by_its_shape(spark, corpus):
+    """With made-up cards, addresses and numbers."""
+    rows = [(i, "Card 4111 1111 1111 1111 from 10.12.123.123") for i in range(20)]
+    loose = "Card 4111  1111  1111  1111"
+    got = {r.doc_id: r.spans for r in pii.personal_data(corpus(rows + [(50, loose), (51, "Part 555.123.4567")])).collect()}
+    assert [(s.kind, loose[s.start:s.end]) for s in got[50]] == [("card", "4111  1111  1111  1111")]
+    assert got[51] == []
+
+
 def test_token_totals(spark, corpus, odd_rows, ranks, scratch):
     counted = token_counts.count_tokens(corpus([(1, "one two"), (2, "three", "b"), (3, None, None)]), ranks, "v1")
     totals = token_counts.TokenTotals(spark, f"{scratch}/totals")
