@@ -222,7 +222,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     more = [mark] if mark else []
     marks = staged(docs.select("doc_id", *more, simhash(utf8(F.col("text"))).alias("fingerprint")), "fingerprints")
     prints = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = components(linked_fingerprints(prints)).withColumnRenamed("node", "fingerprint")
+    roots = components(linked_fingerprints(prints, radius)).withColumnRenamed("node", "fingerprint")
     linked = roots.join(prints, "fingerprint")
     first = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = roots.join(first, "root").select("fingerprint", "component_id")

@@ -111,6 +111,20 @@ def test_near_duplicate_groups(spark, corpus, odd_rows):
     assert sorted(r.doc_id for r in heads.collect()) == sorted(least.values())
 
 
+def test_groups_follow_the_radius(spark, corpus):
+    rng = random.Random(6)
+    base = [f"w{rng.randint(0, 99)}" for _ in range(1000)]
+    print_of = simhash.fingerprint(" ".join(base).encode())
+    near = {}
+    for i in range(1000):
+        text = " ".join(base[:i] + ["changed"] * (i % 9) + base[i + i % 9:])
+        near.setdefault(((simhash.fingerprint(text.encode()) ^ print_of) & (1 << 64) - 1).bit_count(), text)
+    docs = corpus([(0, " ".join(base)), (1, near[1]), (3, near[3])])
+    for radius, heads in ((3, [0, 0, 0]), (0, [0, 1, 3])):
+        got = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(docs, radius=radius).collect()}
+        assert [got[i] for i in (0, 1, 3)] == heads
+
+
 def test_fingerprint_by_hand():
     import xxhash
     words = "a b C d e".lower().split()
