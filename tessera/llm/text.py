@@ -20,6 +20,7 @@ BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 ROWS_AT_ONCE = 500
+FREQUENT = 1000  # a key that holds over one in this many rows is frequent
 
 
 def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -57,6 +58,21 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, output_path(df.sparkSession, name))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to ``groups``, which has one row for each ``key`` and in
+    ``size`` the number of rows with that key.
+
+    One key may hold a large part of all rows, which a shuffle would bring into
+    one task. Fewer than ``FREQUENT`` keys can each hold over one in
+    ``FREQUENT`` rows, so these are broadcast, and only the others shuffled.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    often = F.col(size) > total / FREQUENT
+    frequent = groups.where(often)
+    others = rows.join(F.broadcast(frequent.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(frequent), key).unionByName(others.join(groups.where(~often), key, how))
+
+
 def rows_to_keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``verdicts`` (doc_id, mark, kept) keeps, with
     their own columns. Rows equal in doc_id and text are one document, of which
