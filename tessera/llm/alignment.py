@@ -6,6 +6,8 @@ tokenizer may cut within a character, and one with pieces spells a character
 that it lacks as single bytes. The bytes that such tokens decode to refine the
 spans. Where tokens of both end at the same byte, the text is cut into groups,
 and the two tokens that end there are linked.
+
+Words come again and again, so a worker aligns each distinct one once.
 """
 
 from __future__ import annotations
@@ -13,8 +15,11 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -22,32 +27,37 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import _parse_datatype_string
 from tokenizers import Tokenizer
 
 from tessera.llm.text import column_function, documents, staged
 
 GROUP_CHARS = 1 << 18  # texts encoded together
+KNOWN_SEGMENTS = 200_000  # aligned segments a worker remembers before it starts afresh
+LONG_SEGMENT = 100  # characters of a segment that is not remembered
+BLANK_AFTER_SPACE = re.compile(r"\s ")
+SEGMENT_START = re.compile(r"(?<=\S)(?= )")
 SIDE = 32  # a link is the first tokenizer's id, shifted by so many bits, and the second's
 
 
 class Alignment(NamedTuple):
-    """Token ids of both sides, the position after each group on either side,
-    and the byte at which it ends."""
-    a: np.ndarray
+    """The aligned tokens of texts laid end to end."""
+    a: np.ndarray  # token ids
     b: np.ndarray
-    a_stops: np.ndarray
+    a_counts: np.ndarray  # tokens of each text
+    b_counts: np.ndarray
+    a_stops: np.ndarray  # the position after each group's tokens
     b_stops: np.ndarray
-    ends: np.ndarray
+    ends: np.ndarray  # the byte after each group
+    groups: np.ndarray  # groups up to the end of each text
 
     def links(self) -> np.ndarray:
         """The tokens that end together, packed in pairs. No token is empty, so
-        exactly one of each side ends where a group does."""
+        one of each side ends where a group does."""
         return self.a[self.a_stops - 1] << SIDE | self.b[self.b_stops - 1]
 
 
-NOTHING = Alignment(*[np.zeros(0, dtype=np.int64)] * 5)
-
-
 def byte_characters() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for:
     itself if printable, or the next one free from 256 on."""
@@ -60,17 +70,16 @@ def byte_ends(spans: np.ndarray, sizes: np.ndarray, offsets: np.ndarray, last_is
     """Where each token ends in bytes.
 
     spans: the character after each token; sizes: bytes that it decodes to;
-    offsets: the byte at which each character starts. Of tokens with one
-    span end, the last or the first is exact, and the decoded bytes lead from
-    it to the others.
+    offsets: the byte at which each character starts. Of tokens with one span
+    end, the last or the first is exact, and the decoded bytes lead from it to
+    the others.
     """
     ends = offsets[spans]
     shared = spans[1:] == spans[:-1]
     if shared.any():
+        first, last = np.append(True, ~shared), np.append(~shared, True)
+        anchor = np.flatnonzero(last if last_is_exact else first)[np.cumsum(first) - 1]
         total = np.cumsum(sizes)
-        first = np.concatenate([[True], ~shared])
-        exact = np.flatnonzero(np.concatenate([~shared, [True]]) if last_is_exact else first)
-        anchor = exact[np.cumsum(first) - 1]
         ends = ends[anchor] + total - total[anchor]
     return ends
 
@@ -93,35 +102,60 @@ class Aligner:
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.vocab_size())]
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes))
-
-    def align(self, texts: list[str]) -> list[Alignment]:
-        """The alignment of each text. Nothing is aligned if a text is empty or
-        does not decode to itself, with a blank before it, on both sides."""
-        first = self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)
-        second = self.b.encode(texts, return_type="offset_mapping", num_threads=1)
-        return [self._aligned(t, a.ids, a.offsets, b["ids"], b["offsets"]) if t else NOTHING
-                for t, a, b in zip(texts, first, second)]
-
-    def _aligned(self, text: str, a: list[int], a_spans: list[tuple[int, int]], b: list[int],
-                 b_spans: list[tuple[int, int]]) -> Alignment:
-        whole = b" " + text.encode()
-        if b"".join(map(self.a_bytes.__getitem__, a)) != whole or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
-            return NOTHING
-        a_ids, b_ids = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
-        a_ends = np.fromiter((stop for _, stop in a_spans), dtype=np.int64, count=len(a))
-        b_ends = np.fromiter((stop for _, stop in b_spans), dtype=np.int64, count=len(b)) + 1  # after the blank
-        if len(whole) > len(text) + 1:
-            starts = np.flatnonzero((np.frombuffer(whole, dtype=np.uint8) & 0xC0) != 0x80)
-            offsets = np.append(starts, len(whole))
-            a_ends = byte_ends(a_ends, self.a_sizes[a_ids], offsets, last_is_exact=True)
-            b_ends = byte_ends(b_ends, self.b_sizes[b_ids], offsets, last_is_exact=False)
-        ends = np.zeros(len(whole) + 1, dtype=bool)
-        ends[a_ends] = True
-        b_stops = np.flatnonzero(ends[b_ends])
-        ends[a_ends] = False
-        ends[b_ends] = True
-        a_stops = np.flatnonzero(ends[a_ends])
-        return Alignment(a_ids, b_ids, a_stops + 1, b_stops + 1, a_ends[a_stops])
+        if any(" " in token.lstrip(b" ").decode("utf-8", "replace") for token in self.b_bytes):
+            raise ValueError("a piece has a blank after another character")
+
+    def align(self, texts: list[str]) -> Alignment | None:
+        """The alignment of texts that each start with a blank, or none if
+        either side's tokens do not decode to the texts."""
+        first = self.a.encode_batch(texts, add_special_tokens=False)
+        second = self.b.encode([t[1:] for t in texts], return_type="offset_mapping", num_threads=1)
+        joined = "".join(texts)
+        whole = joined.encode()
+        a_ids, b_ids = [x.ids for x in first], [x["ids"] for x in second]
+        a, b = list(chain.from_iterable(a_ids)), list(chain.from_iterable(b_ids))
+        if (b"".join(map(self.a_bytes.__getitem__, a)) != whole
+                or b"".join(map(self.b_bytes.__getitem__, b)) != whole):
+            return None
+        a_counts, b_counts = (np.fromiter(map(len, ids), np.int64, len(texts)) for ids in (a_ids, b_ids))
+        stops = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))  # in characters
+        starts = np.append(0, stops[:-1])
+
+        def span_ends(spans: Iterator[tuple[int, int]], count: int) -> np.ndarray:
+            return np.fromiter(map(itemgetter(1), spans), np.int64, count)
+
+        a_ends = span_ends(chain.from_iterable(x.offsets for x in first), len(a)) + np.repeat(starts, a_counts)
+        b_ends = span_ends(chain.from_iterable(x["offsets"] for x in second), len(b)) + np.repeat(
+            starts + 1, b_counts)  # its spans leave out the blank
+        a, b = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
+        if len(whole) > len(joined):
+            offsets = np.append(np.flatnonzero((np.frombuffer(whole, dtype=np.uint8) & 0xC0) != 0x80), len(whole))
+            a_ends = byte_ends(a_ends, self.a_sizes[a], offsets, last_is_exact=True)
+            b_ends = byte_ends(b_ends, self.b_sizes[b], offsets, last_is_exact=False)
+            stops = offsets[stops]
+        places = np.zeros(len(whole) + 1, dtype=bool)
+        places[a_ends] = True
+        b_stops = np.flatnonzero(places[b_ends])
+        ends = b_ends[b_stops]
+        a_stops = np.searchsorted(a_ends, ends)
+        return Alignment(a, b, a_counts, b_counts, a_stops + 1, b_stops + 1, ends,
+                         np.searchsorted(ends, stops, side="right"))
+
+    def decodable(self, text: str) -> bool:
+        """Whether a text that starts with a blank has an alignment."""
+        return self.align([text]) is not None
+
+    def segments(self, text: str) -> list[str]:
+        """A text, with a blank before it, cut before blanks that follow another
+        character. Neither tokenizer has tokens across such a place, so a
+        segment has the same tokens in any text."""
+        if BLANK_AFTER_SPACE.search(text) or text[:1].isspace():
+            parts = SEGMENT_START.split(" " + text)
+        else:
+            parts = [" " + part for part in text.split(" ")]
+        if len(parts) > 1 and parts[-1] == " ":  # a last blank is no text of its own
+            parts[-2:] = [parts[-2] + " "]
+        return parts
 
 
 @lru_cache(maxsize=1)
@@ -130,24 +164,53 @@ def aligner(byte_level: bytes, pieces: bytes) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
-def each_alignment(byte_level: bytes, pieces: bytes, result: Callable[[Aligner], Callable[[Alignment], dict]],
-                   returns: pa.StructType, kind: str) -> Callable[[Column], Column]:
-    """A function from a text column to what ``result`` makes of each text's
-    alignment. A bounded number of characters is encoded at a time."""
+def each_alignment(byte_level: bytes, pieces: bytes, of_segments: Callable[[Aligner], Callable[[Alignment], list]],
+                   of_text: Callable[[list], dict], fields: str) -> Callable[[Column], Column]:
+    """A function from a text column to what ``of_text`` makes of the results
+    that ``of_segments`` gives for a text's segments, none for a text that is
+    empty or not aligned. Results of segments met before are remembered, up to
+    a bounded number; a bounded number of characters is encoded at a time."""
+    kind = _parse_datatype_string(fields)
+
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        both = aligner(byte_level, pieces)
-        made = result(both)
+        both, known, arrow = aligner(byte_level, pieces), {}, to_arrow_type(kind)
+        made = of_segments(both)
+
+        def learn(new: list[str]) -> None:
+            aligned = both.align(new)
+            if aligned is None:
+                known.update(dict.fromkeys(new))
+                new = [s for s in new if both.decodable(s)]
+                aligned = both.align(new)
+            known.update(zip(new, made(aligned)))
+
+        def results(texts: list[str]) -> pa.Array:
+            cut = [both.segments(t) if t else [] for t in texts]
+            if len(known) > KNOWN_SEGMENTS:
+                known.clear()
+            new = list({s for parts in cut for s in parts if s not in known})
+            if new:
+                learn(new)
+            out = []
+            for parts in cut:
+                found = list(map(known.__getitem__, parts))
+                out.append(of_text([] if None in found else found))
+            for s in new:
+                if len(s) > LONG_SEGMENT:
+                    del known[s]
+            return pa.array(out, type=arrow)
+
         for batch in batches:
             group: list[str] = []
             chars = 0
             for value in batch:
                 text = value.as_py() or ""
                 if group and chars + len(text) > GROUP_CHARS:
-                    yield pa.array([made(x) for x in both.align(group)], type=returns)
+                    yield results(group)
                     group, chars = [], 0
                 group.append(text)
                 chars += len(text)
-            yield pa.array([made(x) for x in both.align(group)], type=returns)
+            yield results(group)
 
     return F.arrow_udf(run, kind).asNondeterministic()
 
@@ -155,14 +218,23 @@ def each_alignment(byte_level: bytes, pieces: bytes, result: Callable[[Aligner],
 def aligned_spans(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame:
     """``doc_id`` and ``groups`` of each document: the byte after each group,
     counted from the blank before the text, and the ids of both sides."""
-    def spans(_: Aligner) -> Callable[[Alignment], dict]:
-        def of(x: Alignment) -> dict:
-            a, b = (np.split(ids, stops[:-1]) if len(ids) else [] for ids, stops in ((x.a, x.a_stops), (x.b, x.b_stops)))
-            return {"groups": [{"stop": e, "a": p, "b": q} for e, p, q in zip(x.ends.tolist(), a, b)]}
+    def of_segments(_: Aligner) -> Callable[[Alignment], list]:
+        def of(x: Alignment) -> list[tuple[int, list]]:
+            groups = list(zip(x.ends.tolist(), np.split(x.a, x.a_stops[:-1]), np.split(x.b, x.b_stops[:-1])))
+            out, start, first = [], 0, 0
+            for last in x.groups.tolist():
+                stop = groups[last - 1][0]
+                out.append((stop - start, [(end - start, a, b) for end, a, b in groups[first:last]]))
+                start, first = stop, last
+            return out
         return of
 
-    group = pa.struct([("stop", pa.int32()), ("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32()))])
-    column = each_alignment(byte_level, pieces, spans, pa.struct([("groups", pa.list_(group))]),
+    def of_text(parts: list[tuple[int, list]]) -> dict:
+        starts = accumulate((size for size, _ in parts), initial=0)
+        return {"groups": [{"stop": start + stop, "a": a, "b": b}
+                           for start, (_, groups) in zip(starts, parts) for stop, a, b in groups]}
+
+    column = each_alignment(byte_level, pieces, of_segments, of_text,
                             "struct<groups:array<struct<stop:int,a:array<int>,b:array<int>>>>")
     return docs.select("doc_id", column("text").alias("x")).select("doc_id", "x.groups")
 
@@ -170,33 +242,37 @@ def aligned_spans(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFram
 def linked_tokens(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame:
     """Per document: its numbers of tokens and groups, a digest of the groups,
     and the ``links`` as packed 64-bit integers."""
-    def digest(both: Aligner) -> Callable[[Alignment], dict]:
-        # Each id as text, within a group and at its end.
-        a_texts = [f"{i}," for i in range(len(both.a_bytes))] + [f"{i}|" for i in range(len(both.a_bytes))]
-        b_texts = [f"{i}," for i in range(len(both.b_bytes))] + [f"{i};" for i in range(len(both.b_bytes))]
-        texts, after_a, after_b = a_texts + b_texts, len(both.a_bytes), len(both.b_bytes)
-
-        def of(x: Alignment) -> dict:
-            if not len(x.a):
-                return {"n_a": 0, "n_b": 0, "n_groups": 0, "groups_sha256": "", "links": b""}
-            a, b = x.a.copy(), x.b + len(a_texts)
-            a[x.a_stops - 1] += after_a
-            b[x.b_stops - 1] += after_b
-            # A group's tokens of B stand after its tokens of A.
+    def of_segments(both: Aligner) -> Callable[[Alignment], list]:
+        # Each id as text: within a group, at its side's end, and for B also at the end of a text.
+        a_size, b_size = len(both.a_bytes), len(both.b_bytes)
+        names = [f"{i}{mark}" for size, marks in ((a_size, ",|"), (b_size, ",;\n")) for mark in marks for i in range(size)]
+
+        def of(x: Alignment) -> list[tuple[int, int, str, bytes]]:
+            a, b = x.a.copy(), x.b + 2 * a_size
+            a[x.a_stops - 1] += a_size
+            b[x.b_stops - 1] += b_size
+            b[x.b_stops[x.groups - 1] - 1] += b_size
+            # A group's ids of B stand after its ids of A.
             order = np.empty(len(a) + len(b), dtype=np.int64)
-            a_groups = np.searchsorted(x.a_stops, np.arange(len(a)), side="right")
-            b_groups = np.searchsorted(x.b_stops, np.arange(len(b)), side="right")
-            order[np.arange(len(a)) + np.append(0, x.b_stops)[a_groups]] = a
-            order[np.arange(len(b)) + x.a_stops[b_groups]] = b
-            joined = "".join(map(texts.__getitem__, order.tolist()))[:-1]
-            return {"n_a": len(a), "n_b": len(b), "n_groups": len(x.ends), "links": x.links().astype("<i8").tobytes(),
-                    "groups_sha256": hashlib.sha256(joined.encode()).hexdigest()}
+            a_before, b_before = np.append(0, x.a_stops), np.append(0, x.b_stops)
+            order[np.arange(len(a)) + np.repeat(b_before[:-1], np.diff(a_before))] = a
+            order[np.arange(len(b)) + np.repeat(x.a_stops, np.diff(b_before))] = b
+            texts = "".join(map(names.__getitem__, order.tolist())).split("\n")
+            links, stops = x.links().astype("<i8").tobytes(), (x.groups * 8).tolist()
+            return list(zip(x.a_counts.tolist(), x.b_counts.tolist(), texts,
+                            (links[i:j] for i, j in zip([0, *stops], stops))))
         return of
 
-    fields = [("n_a", "long"), ("n_b", "long"), ("n_groups", "long"), ("groups_sha256", "string"), ("links", "binary")]
-    types = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
-    column = each_alignment(byte_level, pieces, digest, pa.struct([(n, types[t]) for n, t in fields]),
-                            f"struct<{','.join(f'{n}:{t}' for n, t in fields)}>")
+    def of_text(parts: list[tuple[int, int, str, bytes]]) -> dict:
+        if not parts:
+            return {"n_a": 0, "n_b": 0, "n_groups": 0, "groups_sha256": "", "links": b""}
+        n_a, n_b, groups, links = zip(*parts)
+        links = b"".join(links)
+        return {"n_a": sum(n_a), "n_b": sum(n_b), "n_groups": len(links) // 8, "links": links,
+                "groups_sha256": hashlib.sha256(";".join(groups).encode()).hexdigest()}
+
+    column = each_alignment(byte_level, pieces, of_segments, of_text,
+                            "struct<n_a:long,n_b:long,n_groups:long,groups_sha256:string,links:binary>")
     return docs.select("doc_id", column("text").alias("x")).select("doc_id", "x.*")
 
 
