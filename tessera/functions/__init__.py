@@ -1,6 +1,7 @@
 """Column expressions shared by the jobs: text decoding, dates, codes, colours."""
 
 from tessera.functions.expressions import (
+    as_number,
     blank_to_null,
     category_score,
     colour_between,
@@ -15,6 +16,7 @@ from tessera.functions.expressions import (
 )
 
 __all__ = [
+    "as_number",
     "blank_to_null",
     "category_score",
     "colour_between",

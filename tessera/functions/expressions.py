@@ -32,6 +32,16 @@ def digits_only(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^[0-9]+$"), F.lit(False))
 
 
+NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def as_number(text: Column) -> Column:
+    """A double from a decimal number such as -12.5 or 1e3, white space around
+    it left out; NULL for anything else, also for words such as NaN."""
+    trimmed = trim_space(text)
+    return F.when(trimmed.rlike(NUMBER), trimmed.try_cast("double"))
+
+
 def strip_chars(text: Column, chars: str) -> Column:
     """Remove every occurrence of the given characters."""
     return F.translate(text, chars, "")

@@ -7,8 +7,9 @@ step, and no window runs over a whole fact table without a partition key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -182,6 +183,30 @@ def number_within(df: DataFrame, entity: str | Sequence[str], order: str | Seque
             .drop("_bucket", "_offset"))
 
 
+def recovery(df: DataFrame, entity: Sequence[str], period: str, value: str, event: Any) -> DataFrame:
+    """How each entity's series went on after an event, such as a recession.
+
+    ``base`` is the value in the period ``event``, ``peak`` the largest later
+    value, ``peak_at`` the first period that has it, and ``recovered_at`` the
+    first period after that with a value of at most ``base``, null if there is
+    none. Missing periods are passed over. Entities without a base or a later
+    value are left out. Expects at most one value per entity and period, so an
+    entity's series, which is sorted within its row, is as long as the calendar.
+    """
+    at, v = F.col(period), F.col(value)
+    later = df.where((at >= event) & v.isNotNull()).groupBy(*entity).agg(
+        F.max(F.when(at == event, v)).alias("base"), F.max(F.when(at > event, v)).alias("peak"),
+        F.array_sort(F.collect_list(F.when(at > event, F.struct(at.alias("at"), v.alias("v"))))).alias("_series"))
+
+    def first(series: Column, holds: Callable[[Column], Column]) -> Column:
+        return F.get(F.filter(series, holds), 0)["at"]
+
+    peaked = later.where(F.col("base").isNotNull() & F.col("peak").isNotNull()).withColumn(
+        "peak_at", first(F.col("_series"), lambda x: x["v"] == F.col("peak")))
+    back = first(F.col("_series"), lambda x: (x["at"] > F.col("peak_at")) & (x["v"] <= F.col("base")))
+    return peaked.select(*entity, "base", "peak", "peak_at", back.alias("recovered_at"))
+
+
 def contains_join(left: DataFrame, right: DataFrame, text: str, pattern: str,
                   block_on: Sequence[str] = (), gram: int = 4) -> DataFrame:
     """Pairs where ``left[text]`` contains ``right[pattern]`` (case-sensitive).

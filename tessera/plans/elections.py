@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import strip_chars
+from tessera.functions import colour_between, strip_chars
 from tessera.operators.core import contains_join, pearson_columns, question_rows
 from tessera.plans.unemployment import ANNUAL, RATE, LABOUR_FORCE, areas, series_values
+from tessera.plans.places import postcode_places
 from tessera.session import load_table, output_path, write_table
 
 
@@ -119,6 +120,21 @@ def _one_row(stats: DataFrame, unmatched: DataFrame) -> DataFrame:
                         F.col("d_corr").alias("dem_rate_corr"), F.col("g_corr").alias("gop_rate_corr"))
 
 
+SHARE_COLOURS = ((0.4, (255, 0, 0)), (0.6, (0, 0, 255)))
+
+
+def election_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map points of the counties' vote shares, placed by the counties'
+    postcodes and coloured from red to blue by the Democratic share. Counties
+    that share state and name share coordinates."""
+    votes = load_table(spark, data_dir, "county_votes").dropDuplicates(["combined_fips"]).select(
+        "combined_fips", "state_abbr", "county_name", "per_dem", "per_gop")
+    places = postcode_places(spark, data_dir).withColumn("county", F.concat("county", F.lit(" County")))
+    colours = colour_between(F.col("per_dem"), SHARE_COLOURS)
+    return votes.join(places, (F.trim("state_abbr") == F.col("state")) & (F.trim("county_name") == F.col("county"))).select(
+        *votes.columns, "latitude", "longitude", *[c.alias(n) for c, n in zip(colours, ("red", "green", "blue"))])
+
+
 def election_report(spark: SparkSession, data_dir: str, year: int = 2016, out: str | None = None) -> DataFrame:
     """The election questions in one report table: majority and band shares,
     name-matched counties, and correlations of votes and turnout with the
@@ -205,7 +221,19 @@ SELECT count(*) AS matched, (SELECT count(*) FROM votes) - count(*) AS unmatched
 FROM rated
 """
 
+ELECTION_MAP_POINTS_SQL = """
+WITH places AS (SELECT trim(state) AS state, trim(county) || ' County' AS county, avg(latitude) AS latitude,
+                       avg(longitude) AS longitude
+                FROM (SELECT DISTINCT ON (code) * FROM lookups WHERE kind = 'postcode')
+                WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL)
+SELECT combined_fips, state_abbr, county_name, per_dem, per_gop, latitude, longitude, 255 * (1 - t) AS red, 0.0 AS green,
+       255 * t AS blue
+FROM (SELECT DISTINCT ON (combined_fips) *, least(greatest((per_dem - 0.4) / 0.2, 0), 1) AS t FROM county_votes)
+JOIN places ON trim(state_abbr) = places.state AND trim(county_name) = places.county
+"""
+
 ORACLE_SQL = {
+    "election_map_points": ELECTION_MAP_POINTS_SQL,
     "ingest_votes": INGEST_VOTES_SQL,
     "vote_unemployment_correlation": VOTE_UNEMPLOYMENT_CORRELATION_SQL,
     "vote_majority_shares": VOTE_MAJORITY_SHARES_SQL,

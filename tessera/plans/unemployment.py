@@ -11,16 +11,24 @@ series.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from tessera.functions import trailing_state, trim_space
-from tessera.operators.core import histogram, question_rows, rows_at_max
+from tessera.functions import colour_between, trailing_state, trim_space
+from tessera.operators.core import histogram, question_rows, recovery, rows_at_max
+from tessera.plans.places import postcode_places
 from tessera.session import load_table, output_path, write_table
+from tessera.sources.sql import sql_over_tables
 
 RATE, UNEMPLOYED, EMPLOYED, LABOUR_FORCE = 3, 4, 5, 6
 ANNUAL = "M13"
+MONTHLY = "^M(0[1-9]|1[0-2])$"
+RATE_BINS = 50
+BEFORE_RECESSION = datetime.date(2007, 11, 1)
+RATE_COLOURS = ((4.0, (255, 0, 0)), (8.0, (255, 255, 0)), (12.0, (0, 255, 0)), (16.0, (0, 0, 255)))
 
 # Declared schemas of the three inputs.
 VALUES_SCHEMA = StructType([
@@ -171,18 +179,18 @@ def series_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recession_rate_histograms(spark: SparkSession, data_dir: str, year: int = 2009) -> DataFrame:
-    """Monthly area rate histograms for one year on bins 0, 1, ..., 20, one per
+    """Monthly area rate histograms for one year on bins 0, 1, ..., 50, one per
     area type and month, empty bins kept."""
     v = series_values(spark, data_dir).where(
         (F.col("seasonal") == "U") & (F.col("measure_code") == RATE) & (F.col("year") == year)
         & F.col("period").rlike("^M(0[1-9]|1[0-2])$") & F.col("value").isNotNull())
     a = areas(spark, data_dir).select("area_code", "area_type_code")
     rows = v.join(a, "area_code").select("area_type_code", F.substring("period", 2, 2).cast("int").alias("month"), "value")
-    counts = histogram(rows, "value", 0.0, 1.0, 20, facets=["area_type_code", "month"])
+    counts = histogram(rows, "value", 0.0, 1.0, RATE_BINS, facets=["area_type_code", "month"])
     # Every type present gets all twelve months, including empty ones.
     types = rows.select("area_type_code").distinct()
     full = types.select("area_type_code", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
-    full = full.select("area_type_code", "month", F.explode(F.sequence(F.lit(0), F.lit(19))).alias("bin"))
+    full = full.select("area_type_code", "month", F.explode(F.sequence(F.lit(0), F.lit(RATE_BINS - 1))).alias("bin"))
     out = full.join(counts.select("area_type_code", "month", "bin", "count"), ["area_type_code", "month", "bin"], "left")
     return out.select("area_type_code", F.col("month").cast("int"), F.col("bin").cast("int"),
                       F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
@@ -212,6 +220,53 @@ def state_rate_map(spark: SparkSession, data_dir: str, low: float = 3.0, high: f
                       blue.alias("blue"))
 
 
+def recession_recovery(spark: SparkSession, data_dir: str, before: datetime.date = BEFORE_RECESSION) -> DataFrame:
+    """For every area, how high its monthly rate rose after the month
+    ``before`` the recession, and how many months it took from that peak until
+    the rate was back at or below its old level."""
+    rates = series_values(spark, data_dir).where(
+        F.col("series_id").startswith("LAU") & F.col("series_id").endswith("03") & F.col("period").rlike(MONTHLY)
+        & F.col("value").isNotNull())
+    month = F.make_date("year", F.substring("period", 2, 2).cast("int"), F.lit(1))
+    found = recovery(rates.select("area_code", month.alias("month"), "value"), ["area_code"], "month", "value", before)
+    return found.select(
+        "area_code", F.col("base").alias("base_rate"), F.col("peak").alias("peak_rate"),
+        F.col("peak_at").alias("peak_month"), F.col("recovered_at").alias("recovered_month"),
+        F.months_between("recovered_at", "peak_at").cast("int").alias("months_to_recover"))
+
+
+def county_rate_map(spark: SparkSession, data_dir: str, years: tuple[int, ...] = (2000, 2005, 2010, 2015)) -> DataFrame:
+    """Map points of the annual county rates in some years, placed by the
+    counties' postcodes and coloured from red (low) to blue (high)."""
+    rates = series_values(spark, data_dir).where(
+        F.col("series_id").startswith("LAUCN") & F.col("series_id").endswith("03") & (F.col("period") == ANNUAL)
+        & F.col("year").isin(*years) & F.col("value").isNotNull())
+    named = rates.join(areas(spark, data_dir).select("area_code", "area_text"), "area_code")
+    places = postcode_places(spark, data_dir).select(
+        F.concat("county", F.lit(" County, "), "state").alias("area_text"), "latitude", "longitude")
+    colours = colour_between(F.col("value"), RATE_COLOURS)
+    return named.join(places, "area_text").select(
+        "area_code", "year", "area_text", F.col("value").alias("rate"), "latitude", "longitude",
+        *[c.alias(n) for c, n in zip(colours, ("red", "green", "blue"))])
+
+
+# Both Spark and DuckDB take this statement.
+PEAK_RATES_SQL = """
+SELECT a.area_type_code, v.year, COUNT(*) AS months, MAX(v.value) AS peak_rate
+FROM la_values v JOIN la_areas a ON a.area_code = SUBSTR(v.series_id, 4, 15)
+WHERE v.series_id LIKE 'LAU%' AND SUBSTR(v.series_id, 19, 2) = '03' AND v.period <> 'M13'
+GROUP BY a.area_type_code, v.year
+"""
+
+
+def query_unemployment(spark: SparkSession, data_dir: str, statement: str = PEAK_RATES_SQL) -> DataFrame:
+    """The result of a user's SELECT statement over the tables ``la_values``,
+    ``la_areas`` and ``la_series``; by default, the peak rate per area type and
+    year."""
+    return sql_over_tables(spark, statement, **{
+        name: load_table(spark, data_dir, name) for name in ("la_values", "la_areas", "la_series")})
+
+
 def annual_rate_table(spark: SparkSession, data_dir: str, years: range = range(2005, 2018)) -> DataFrame:
     """Wide table of annual rates: one row per area, one column per year."""
     v = series_values(spark, data_dir).where(
@@ -343,14 +398,41 @@ RECESSION_RATE_HISTOGRAMS_SQL = VALUES_CTE + """
         FROM sv JOIN a USING (area_code)
         WHERE seasonal = 'U' AND measure_code = 3 AND year = 2009 AND value IS NOT NULL
           AND regexp_full_match(period, 'M(0[1-9]|1[0-2])')),
-b AS (SELECT area_type_code, month, CASE WHEN value = 20 THEN 19 ELSE CAST(floor(value) AS INTEGER) END AS bin
-      FROM r WHERE value >= 0 AND value <= 20),
+b AS (SELECT area_type_code, month, CASE WHEN value = 50 THEN 49 ELSE CAST(floor(value) AS INTEGER) END AS bin
+      FROM r WHERE value >= 0 AND value <= 50),
 grid AS (SELECT t.area_type_code, CAST(m.i AS INTEGER) AS month, CAST(k.i AS INTEGER) AS bin
-         FROM (SELECT DISTINCT area_type_code FROM r) t, range(1, 13) m(i), range(20) k(i))
+         FROM (SELECT DISTINCT area_type_code FROM r) t, range(1, 13) m(i), range(50) k(i))
 SELECT g.area_type_code, g.month, g.bin, count(b.bin) AS count
 FROM grid g LEFT JOIN b USING (area_type_code, month, bin) GROUP BY ALL
 """
 
+RECESSION_RECOVERY_SQL = VALUES_CTE + """
+, m AS (SELECT area_code, make_date(year, CAST(substr(period, 2, 2) AS INTEGER), 1) AS month, value FROM sv
+        WHERE series_id LIKE 'LAU%03' AND regexp_full_match(period, 'M(0[1-9]|1[0-2])') AND value IS NOT NULL),
+b AS (SELECT area_code, value AS base FROM m WHERE month = DATE '2007-11-01'),
+p AS (SELECT area_code, max(value) AS peak, arg_min(month, struct_pack(v := -value, m := month)) AS peak_month
+      FROM m WHERE month > DATE '2007-11-01' GROUP BY area_code),
+r AS (SELECT m.area_code, min(month) AS recovered FROM m JOIN b USING (area_code) JOIN p USING (area_code)
+      WHERE month > peak_month AND value <= base GROUP BY m.area_code)
+SELECT area_code, base AS base_rate, peak AS peak_rate, peak_month, recovered AS recovered_month,
+       CAST(datediff('month', peak_month, recovered) AS INTEGER) AS months_to_recover
+FROM b JOIN p USING (area_code) LEFT JOIN r USING (area_code)
+"""
+
+COUNTY_RATE_MAP_SQL = VALUES_CTE + """
+, places AS (SELECT trim(county) || ' County, ' || trim(state) AS area_text, avg(latitude) AS latitude,
+                    avg(longitude) AS longitude
+             FROM (SELECT DISTINCT ON (code) * FROM lookups WHERE kind = 'postcode')
+             WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1)
+SELECT area_code, year, area_text, value AS rate, latitude, longitude,
+       CASE WHEN value <= 8 THEN 255.0 WHEN value < 12 THEN 255 * (12 - value) / 4 ELSE 0.0 END AS red,
+       CASE WHEN value <= 4 THEN 0.0 WHEN value < 8 THEN 255 * (value - 4) / 4 WHEN value <= 12 THEN 255.0
+            WHEN value < 16 THEN 255 * (16 - value) / 4 ELSE 0.0 END AS green,
+       CASE WHEN value <= 12 THEN 0.0 WHEN value < 16 THEN 255 * (value - 12) / 4 ELSE 255.0 END AS blue
+FROM sv JOIN a USING (area_code) JOIN places USING (area_text)
+WHERE series_id LIKE 'LAUCN%03' AND period = 'M13' AND year IN (2000, 2005, 2010, 2015) AND value IS NOT NULL
+"""
+
 INGEST_UNEMPLOYMENT_SQL = VALUES_CTE + """
 SELECT series_id, seasonal, area_code, measure_code, year, period,
        CASE WHEN regexp_full_match(period, 'M(0[1-9]|1[0-2])') THEN CAST(substr(period, 2, 2) AS INTEGER) END
@@ -375,6 +457,9 @@ FROM (SELECT state, year, count(*) AS counties, avg(value) AS mean_rate,
 """
 
 ORACLE_SQL = {
+    "recession_recovery": RECESSION_RECOVERY_SQL,
+    "county_rate_map": COUNTY_RATE_MAP_SQL,
+    "query_unemployment": PEAK_RATES_SQL,
     "state_rate_map": STATE_RATE_MAP_SQL,
     "ingest_unemployment": INGEST_UNEMPLOYMENT_SQL,
     "unemployment_describe": UNEMPLOYMENT_DESCRIBE_SQL,

@@ -128,6 +128,40 @@ def county_indicator_panel(spark: SparkSession, data_dir: str, year: int = 2016)
             .select("fips", "rate_2016", "per_dem", "avg_weekly_wage"))
 
 
+def industry_concentration(spark: SparkSession, data_dir: str, level: str = "74", out: str | None = None) -> DataFrame:
+    """Which industries each county depends on: its share of the county's
+    employment, and how many times the share over all counties that is.
+
+    One scan gives the months of employment at all four grains (county and
+    industry, county, industry, everything), which are written and then set
+    against each other. A division by zero gives null.
+    """
+    w = load_table(spark, data_dir, "wages").where(
+        (F.col("agglvl_code") == level) & F.col("area_fips").rlike("^[0-9]{5}$")
+        & F.coalesce(F.col("disclosure_code") != "N", F.lit(True)))
+    area, industry = F.col("area_fips"), F.col("industry_code")
+    jobs = F.sum(F.col("month1_emplvl") + F.col("month2_emplvl") + F.col("month3_emplvl")).cast("long")
+    totals = w.groupingSets([[area, industry], [area], [industry], []], area, industry).agg(
+        F.grouping_id().alias("grain"), jobs.alias("job_months"))
+    totals = write_table(totals, out or output_path(spark, "job-months"))
+
+    def at(grain: int, *columns: str) -> DataFrame:
+        return totals.where(F.col("grain") == grain).select(*columns)
+
+    by_area = at(1, "area_fips", F.col("job_months").alias("in_area"))
+    by_industry = at(2, "industry_code", F.col("job_months").alias("in_industry"))
+    everything = at(3, "job_months").scalar()
+    share = F.try_divide("job_months", "in_area")
+    usual = F.try_divide(F.col("in_industry"), everything)
+    rows = at(0, "area_fips", "industry_code", "job_months").join(by_area, "area_fips").join(by_industry, "industry_code")
+    for kind, column in (("area", "area_fips"), ("industry", "industry_code")):
+        titles = load_table(spark, data_dir, "lookups").where(F.col("kind") == kind).groupBy(
+            F.col("code").alias(column)).agg(F.min("title").alias(f"{kind}_title"))
+        rows = rows.join(titles, column, "left")
+    return rows.select("area_fips", "industry_code", "area_title", "industry_title", "job_months", share.alias("share"),
+                       F.try_divide(share, usual).alias("quotient"))
+
+
 CODE_COLUMNS = {"level": "agglvl_code", "area": "area_fips", "industry": "industry_code"}
 
 
@@ -233,7 +267,20 @@ FROM rate FULL JOIN votes ON rate.fips = votes.fips
 FULL JOIN wage ON wage.fips = coalesce(rate.fips, votes.fips)
 """
 
+INDUSTRY_CONCENTRATION_SQL = """
+WITH w AS (SELECT area_fips, industry_code, CAST(sum(month1_emplvl + month2_emplvl + month3_emplvl) AS BIGINT) AS job_months
+           FROM wages WHERE agglvl_code = '74' AND regexp_full_match(area_fips, '[0-9]{5}')
+             AND coalesce(disclosure_code, '') <> 'N' GROUP BY ALL),
+s AS (SELECT *, job_months / nullif(sum(job_months) OVER (PARTITION BY area_fips), 0) AS share,
+             sum(job_months) OVER (PARTITION BY industry_code) / nullif(sum(job_months) OVER (), 0) AS usual FROM w)
+SELECT area_fips, industry_code, (SELECT min(title) FROM lookups WHERE kind = 'area' AND code = area_fips) AS area_title,
+       (SELECT min(title) FROM lookups WHERE kind = 'industry' AND code = industry_code) AS industry_title,
+       job_months, share, share / nullif(usual, 0) AS quotient
+FROM s
+"""
+
 ORACLE_SQL = {
+    "industry_concentration": INDUSTRY_CONCENTRATION_SQL,
     "ingest_wages": INGEST_WAGES_SQL,
     "county_indicator_panel": COUNTY_INDICATOR_PANEL_SQL,
     "wage_level_counts": WAGE_LEVEL_COUNTS_SQL,

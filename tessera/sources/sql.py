@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def sql_over_tables(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
-    """Run Spark SQL that refers to the given DataFrames by name.
+    """The result of one SELECT statement that refers to the given DataFrames
+    by name.
 
-    Each keyword becomes a temporary view of that name for the session, so
-    derived tables, LIKE, grouping and UNION ALL work as in any Spark SQL;
-    the plan is the same as the DataFrame form of the query.
+    The names hold for this statement alone. It becomes a subquery below common
+    table expressions of these names, which stand before any table or view that
+    the caller has. The views behind them have names of their own and are
+    dropped as soon as the statement is analysed. Anything but a query is a
+    syntax error.
     """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text)
+    views = {name: f"statement_{uuid.uuid4().hex}" for name in tables}
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(views[name])
+        named = ", ".join(f"`{name}` AS (SELECT * FROM {view})" for name, view in views.items())
+        statement = text.strip().rstrip(";")
+        return spark.sql(f"{f'WITH {named} ' if named else ''}SELECT * FROM (\n{statement}\n)")
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)

@@ -8,7 +8,8 @@ import math
 import duckdb
 
 TABLES = ("countries", "stations", "observations", "la_series", "la_values", "la_areas",
-          "county_votes", "wages", "survey_layout", "survey_lines", "tweets", "code_answers")
+          "county_votes", "wages", "survey_layout", "survey_lines", "tweets", "code_answers",
+          "text_lines", "education", "gdp", "lookups")
 
 
 def duck_rows(data_dir: str, sql: str) -> list[tuple]:

@@ -5,12 +5,12 @@ import inspect
 
 import pytest
 
-from tessera.plans import elections, quiz, survey, tweets, unemployment, wages, weather
+from tessera.plans import countries, delivered, elections, quiz, survey, tweets, unemployment, wages, weather
 
-MODULES = (weather, unemployment, elections, wages, tweets, quiz, survey)
+MODULES = (countries, delivered, weather, unemployment, elections, wages, tweets, quiz, survey)
 SKIP = {"readings", "station_table", "country_table", "series_values", "areas", "county_rates", "posts",
         "typed_votes", "typed_wages", "annual_rate_table", "cluster_rows", "answers", "county_annual_measure",
-        "matched_counties", "responses", "health_linear_fit", "health_regression_sweep",
+        "matched_counties", "responses", "schooling", "postcode_places", "admissions_classifier_comparison", "health_linear_fit", "health_regression_sweep",
         "survey_classifier_comparison", "survey_class_comparison", "survey_health_classes", "health_report"}
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas")

@@ -2,10 +2,11 @@
 
 import pytest
 
-from tessera.plans import elections, inventory, quiz, tweets, unemployment, wages
+from tessera.plans import countries, delivered, elections, inventory, quiz, tweets, unemployment, wages
 from tests.oracle import assert_same, duck_rows
 
-CASES = [(m, n) for m in (unemployment, quiz, wages, elections, tweets, inventory) for n in sorted(m.ORACLE_SQL)]
+CASES = [(m, n) for m in (unemployment, quiz, wages, elections, tweets, inventory,
+                                   countries, delivered) for n in sorted(m.ORACLE_SQL)]
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
