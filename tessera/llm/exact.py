@@ -41,8 +41,9 @@ class DigestIndex:
         Of equal texts, the row with the most code points stays, then the one
         with the smallest doc_id (null last), then any one of rows that are
         equal in both. A text that the index already had keeps its earlier
-        document. So adding the same rows again, as after a failed run, gives
-        the same verdicts. Returns one row per row of ``docs``: doc_id,
+        document, which is kept whenever it comes again, whatever comes with it.
+        So adding the same rows again, as after a failed run, gives the same
+        verdicts. Returns one row per row of ``docs``: doc_id,
         keep_id, group_size (equal texts in ``docs``), kept, digest and mark,
         a hash that tells rows with one doc_id apart.
         """
@@ -58,11 +59,18 @@ class DigestIndex:
         new.select("digest", "keep_id", "keep_row").repartition(self.buckets, "digest").sortWithinPartitions(
             "digest").write.insertInto(self.table)
         index = self.spark.table(self.table).select("digest", F.col("keep_id").alias("stays")).hint("merge")
+        judged = staged(groups.join(index, "digest"), "text-judged")
+        # Where an earlier document stays, its row in this batch is kept, if it came again.
+        earlier = judged.where(~F.col("stays").eqNullSafe(F.col("keep_id"))).select(F.col("digest").alias("known"), "stays")
+        again = marks.join(earlier, (F.col("digest") == F.col("known")) & F.col("doc_id").eqNullSafe(F.col("stays"))).groupBy(
+            "digest").agg(F.min(F.struct((-F.col("size")).alias("size"), "row"))["row"].alias("again_row"))
+        row = F.when(F.col("stays").eqNullSafe(F.col("keep_id")), F.col("keep_row")).otherwise(F.col("again_row"))
         # Written, so that the join below shuffles both sides and can split a digest that very many rows have.
-        verdicts = staged(groups.join(index, "digest"), "text-verdicts")
+        verdicts = staged(judged.join(again, "digest", "left").select("digest", "group_size", "stays", row.alias("keep_row")),
+                          "text-verdicts")
         return marks.join(verdicts, "digest").select(
             "doc_id", F.col("stays").alias("keep_id"), "group_size",
-            (F.col("doc_id").eqNullSafe(F.col("stays")) & (F.col("row") == F.col("keep_row"))).alias("kept"),
+            (F.col("row").eqNullSafe(F.col("keep_row"))).alias("kept"),
             "digest", "mark")
 
 

@@ -179,26 +179,35 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     return placed, takes.where("first < last")
 
 
-def mix(docs: DataFrame) -> DataFrame:
-    """The mixed documents, with the columns of ``docs``: one row for each pass
-    that takes words of a document, with those words as its text."""
+def mixed_shards(docs: DataFrame) -> DataFrame:
+    """``place`` (shard and slot) and the columns of ``docs``: one row for each pass
+    over a source and shard that takes words of a document, with those words as
+    its text. They stand at the first slot of the shard that has some of them."""
     _, takes = mixing_plan(docs)
-    spans = staged(takes.groupBy("doc_id", "mark", "copy", "turn", "size").agg(
-        F.sum(F.col("last") - F.col("first")).alias("words"),
+    spans = staged(takes.groupBy("doc_id", "mark", "copy", "turn", "shard", "size").agg(
+        F.sum(F.col("last") - F.col("first")).alias("words"), F.min("slot").alias("slot"),
         F.array_sort(F.collect_list(F.struct("first", "last"))).alias("spans")).select(
-        F.struct("doc_id", "mark", "copy").alias("key"), F.when(F.col("words") < F.col("size"), F.col("spans"))
-        .alias("spans")), "mixed-spans")
+        F.struct("doc_id", "mark", "copy").alias("key"), "shard", "slot",
+        F.when(F.col("words") < F.col("size"), F.col("spans")).alias("spans")), "mixed-spans")
     rows = _numbered(docs, F.struct(*[docs[c] for c in docs.columns]).alias("row")).select(
         F.struct("doc_id", "mark", "copy").alias("key"), "row")
     chosen = rows.alias("r").join(spans.alias("s"), F.expr(
         "r.key.mark = s.key.mark and r.key.copy = s.key.copy and r.key.doc_id <=> s.key.doc_id"))
     part = column_function(lambda: lambda x: x and cut_words(x["text"], x["spans"]), "string")(
         F.when(F.col("spans").isNotNull(), F.struct(F.col("row.text").cast("binary").alias("text"), "spans")))
-    cut = chosen.select("row", part.alias("part"))
+    cut = chosen.select("row", "shard", "slot", part.alias("part"))
     text = F.coalesce("part", F.col("row.text"))
     new = {"text": text, "n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)
            if "n_chars" in docs.columns else None}
-    return cut.select(*[(new[c] if c in new else F.col("row").getField(c)).alias(c) for c in docs.columns])
+    return cut.select(F.struct("shard", "slot").alias("place"),
+                      *[(new[c] if c in new else F.col("row").getField(c)).alias(c) for c in docs.columns])
+
+
+def mix(docs: DataFrame) -> DataFrame:
+    """The mixed documents, with the columns of ``docs``, shard by shard and
+    slot by slot: written to files, they keep that order."""
+    placed = mixed_shards(docs)
+    return placed.repartitionByRange("place").sortWithinPartitions("place").drop("place")
 
 
 def cut_words(text: bytes, spans: list[dict[str, int]]) -> str:
@@ -217,9 +226,12 @@ def cut_words(text: bytes, spans: list[dict[str, int]]) -> str:
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the mix takes."""
+    """How many words of each document the mix takes, and for which of its
+    shards."""
     placed, takes = mixing_plan(documents(spark, data_dir, "doc_id", "text", "source"))
-    taken = takes.groupBy("doc_id", "mark", "copy").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
+    taken = takes.groupBy("doc_id", "mark", "copy").agg(
+        F.sum(F.col("last") - F.col("first")).alias("taken"), F.array_sort(F.collect_set("shard")).alias("shards"))
     both = placed.alias("d").join(taken.alias("t"), F.expr(
         "d.doc_id <=> t.doc_id and d.mark = t.mark and d.copy = t.copy"), "left")
-    return both.select("d.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    return both.select("d.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+                       F.coalesce("shards", F.array().cast("array<bigint>")).alias("shards"))

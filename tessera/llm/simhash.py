@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.text import column_function, documents, rows_to_keep, staged, utf8
+from tessera.llm.text import column_function, documents, join_groups, rows_to_keep, staged, utf8
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -221,15 +221,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     simhash = column_function(lambda: lambda text: fingerprint(text, shingle_words), "long")
     more = [mark] if mark else []
     marks = staged(docs.select("doc_id", *more, simhash(utf8(F.col("text"))).alias("fingerprint")), "fingerprints")
-    prints = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    prints = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size"))
     roots = components(linked_fingerprints(prints, radius)).withColumnRenamed("node", "fingerprint")
     linked = roots.join(prints, "fingerprint")
     first = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = roots.join(first, "root").select("fingerprint", "component_id")
-    # Written, so that the join below shuffles both sides and can split a fingerprint that very many rows have.
     groups = staged(prints.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")), "fingerprint-groups")
-    return marks.join(groups, "fingerprint").select("doc_id", *more, "fingerprint", "component_id")
+        "fingerprint", "size", F.coalesce("component_id", "first_id").alias("component_id")), "fingerprint-groups")
+    return join_groups(marks, groups, "fingerprint", "size").select("doc_id", *more, "fingerprint", "component_id")
 
 
 def group_heads(docs: DataFrame) -> DataFrame:

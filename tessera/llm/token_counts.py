@@ -2,8 +2,8 @@
 
 Inserting a document adds its tokens to the totals of its source, language and
 tokenizer version, deleting it subtracts them, and a revised count does both.
-Each batch of changes is summed up and committed under its own id, and
-committing it again, as after a failed run, changes nothing.
+Each batch of changes is summed up and added under its own id, and committing
+it again, as after a failed run, changes nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tessera.session import output_path
 
 KEYS = ("source", "lang", "tokenizer")
 SCHEMA = ("source string, lang string, tokenizer string, documents long, tokens long, "
-          "batch string, attempt string, parts long")
+          "batch string, version long, attempt string, parts long")
 
 
 def inserted(counted: DataFrame) -> DataFrame:
@@ -39,30 +39,56 @@ def revised(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 class TokenTotals:
-    """Totals in ``path``, a folder that every executor reaches."""
+    """Totals in ``path``, a folder that every executor reaches.
+
+    Each commit writes the new totals as a version of their own, together with
+    the ids of all batches in them. So reading them costs the same however many
+    batches there were, and a batch counts once: one that is in the totals is
+    passed over, also if it comes again with other changes. Commits must not
+    run side by side.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        spark.createDataFrame([], SCHEMA).write.mode("append").parquet(path)
 
-    def commit(self, batch: str, changes: DataFrame) -> None:
-        """Add the sums of a batch of changes. Null keys form groups of their
-        own, and a null count is no tokens. Each row says how many rows its
+    def _latest(self) -> tuple[int, DataFrame]:
+        """The last version that is whole. Each row says how many rows its
         attempt has, so a broken-off attempt is seen and ignored."""
+        rows = self.spark.read.schema(SCHEMA).parquet(self.path)
+        whole = rows.groupBy("version", "attempt").agg(F.count("*").alias("found"), F.max("parts").alias("parts")).where(
+            "found = parts").orderBy(F.desc("version"), "attempt").first()
+        if whole is None:
+            return 0, rows.where("false")
+        return whole.version, rows.where((F.col("version") == whole.version) & (F.col("attempt") == whole.attempt))
+
+    def commit(self, batch: str, changes: DataFrame) -> bool:
+        """Add a batch of changes, unless it is in the totals already. Null
+        keys form groups of their own, and a null count is no tokens."""
+        version, now = self._latest()
+        batches = now.where("batch is not null")
+        if not batches.where(F.col("batch") == batch).isEmpty():
+            return False
         sums = changes.groupBy(*KEYS).agg(
             F.sum("sign").cast("long").alias("documents"),
-            F.sum(F.coalesce("n_tokens", F.lit(0)) * F.col("sign")).cast("long").alias("tokens")).persist()
-        sums.withColumns({"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex),
-                          "parts": F.lit(sums.count())}).write.mode("append").parquet(self.path)
-        sums.unpersist()
+            F.sum(F.coalesce("n_tokens", F.lit(0)) * F.col("sign")).cast("long").alias("tokens"))
+        totals = _added(now.where("batch is null").select(*sums.columns).unionByName(sums))
+        entry = self.spark.createDataFrame([(batch,)], "batch string")
+        rows = totals.unionByName(batches.select("batch").unionByName(entry), allowMissingColumns=True).persist()
+        rows.withColumns({"version": F.lit(version + 1).cast("long"), "attempt": F.lit(uuid.uuid4().hex),
+                          "parts": F.lit(rows.count())}).write.mode("append").parquet(self.path)
+        rows.unpersist()
+        return True
 
     def totals(self) -> DataFrame:
-        """Documents and tokens by source, language and tokenizer version, over
-        one whole attempt of every batch. Groups that are empty again go."""
-        deltas = self.spark.read.schema(SCHEMA).parquet(self.path)
-        whole = deltas.groupBy("batch", "attempt").agg(F.count("*").alias("found"), F.max("parts").alias("parts")).where(
-            "found = parts").groupBy("batch").agg(F.min("attempt").alias("attempt"))
-        return deltas.join(whole, ["batch", "attempt"]).groupBy(*KEYS).agg(
-            F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents <> 0 or tokens <> 0")
+        """Documents and tokens by source, language and tokenizer version.
+        Groups that are empty again have no row."""
+        return self._latest()[1].where("batch is null").select(*KEYS, "documents", "tokens")
+
+
+def _added(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where(
+        "documents <> 0 or tokens <> 0")
 
 
 def count_tokens(docs: DataFrame, rank_file: bytes, tokenizer: str) -> DataFrame:
