@@ -40,9 +40,12 @@ STATES = SYMBOLS ** (ORDER - 1)
 LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou"}
 SEPARATORS = set(" .-_*'~!")
-SUBSTITUTED, SKIPPED, COLLAPSED, UNREAD = -1.0, -0.5, -0.5, -12.0  # log costs in the channel
+SUBSTITUTED, SKIPPED, BROKEN, COLLAPSED, UNREAD = -1.0, -0.5, -2.5, -0.5, -12.0  # log costs in the channel
 
-SPACED = re.compile(r"(?<!\S)(?:[^\W_][ ._*-]){3,}[^\W_](?!\S)")
+# Three or more single letters or look-alikes with up to three separators
+# between them. It may start and end at any punctuation. Letters and separators
+# have no character in common, so a search never goes back over a run.
+SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|+])(?:[ ._*~'-]{1,3}(?:[^\W_]|[@$!|+])){2,}(?![^\W_])")
 DISGUISED = re.compile(r"([^\W\d_])\1\1|[^\W\d_][\x20\d@$!|+*._~-]+[^\W\d_]|[\d@$!|+*][^\W\d_]|[^\W\d_][\d@$!|+*]")
 DOUBLED = re.compile(r"([^\W\d_])\1")
 PUNCTUATION = "\"'.,;:?!()[]{}<>#%&*-_=/\\"
@@ -151,7 +154,7 @@ def restore(word: str, language: Language) -> str:
             if gap:
                 steps.append((state, score + SKIPPED, ""))
                 if state:
-                    steps.append((0, score + chances[state * SYMBOLS], " "))
+                    steps.append((0, score + BROKEN + chances[state * SYMBOLS], " "))
             if repeated:
                 steps.append((state, score + COLLAPSED, ""))
             if itself:

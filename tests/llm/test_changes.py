@@ -1,10 +1,12 @@
 """Batches that come again, shards of a mix, and token totals over time."""
 
+import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import exact, mixing, token_counts
+from tessera.llm import exact, mixing, token_counts, toxicity
 
 
 def test_an_indexed_document_stays_when_it_comes_with_a_longer_copy(spark, corpus, scratch):
@@ -78,3 +80,57 @@ def test_a_mix_is_written_in_shard_order(spark, corpus, monkeypatch, scratch):
     for possible in shards:  # each row is of the last shard or a later one
         at = min(s for s in possible if s >= at)
     assert at > 5 and len(rows) == sum(map(len, placed.values()))
+
+
+@pytest.fixture(scope="module")
+def language(corpus):
+    """A letter model of made-up sentences with insults."""
+    return toxicity.letter_model(corpus([(i, "what a pathetic moron said the man and you idiot took a theme " * 3)
+                                         for i in range(50)]))
+
+
+@pytest.mark.parametrize("text", ["i d i o t.", "i d i o t, and", '"i d i o t"', "(i d i o t)", "i  d  i  o  t", "! d ! o t",
+                                  "i.d.i.o.t.", "you i d i o t!", "y o u i d i o t."])
+def test_spaced_insults_are_read_in_sentences(language, text):
+    assert "idiot" in toxicity.WordReader(language).words(text)
+
+
+def test_a_spaced_word_is_not_broken_up(language):
+    assert "pathetic" in toxicity.WordReader(language).words("p a t h e t i c")
+
+
+def every_reading(word, language):
+    """Cost and text of all that a word may stand for, one by one."""
+    found = []
+
+    def go(rest, before, state, score, text):
+        if not rest:
+            found.append((score + (language.letters[state * toxicity.SYMBOLS] if state else 0.0), text))
+            return
+        char, rest = rest[0], rest[1:]
+
+        def read(code, letter, cost):
+            at = state * toxicity.SYMBOLS + code
+            go(rest, char, at % toxicity.STATES, score + cost + language.letters[at], text + letter)
+        letters = [char] if char.isalpha() else toxicity.LOOK_ALIKES.get(char, "")
+        for letter in letters:
+            read(ord(letter) - 96, letter, 0.0 if char.isalpha() else toxicity.SUBSTITUTED)
+        if char in toxicity.SEPARATORS:
+            go(rest, char, state, score + toxicity.SKIPPED, text)
+            if state:
+                go(rest, char, 0, score + toxicity.BROKEN + language.letters[state * toxicity.SYMBOLS], text + " ")
+        elif not char.isalpha():
+            go(rest, char, 0, score + toxicity.UNREAD, text + char)
+        if char == before:
+            go(rest, char, state, score + toxicity.COLLAPSED, text)
+    go(word, "", 0, 0.0, "")
+    return found
+
+
+def test_the_decoder_finds_the_best_of_all_readings(language):
+    rng = random.Random(6)
+    for word in ["1d10t", "m0 r0n", "i-d!ot"] + ["".join(rng.choices("idotmn10! -a", k=6)) for _ in range(150)]:
+        readings = every_reading(word, language)
+        best = max(score for score, _ in readings)
+        read = toxicity.restore(word, language)
+        assert any(text == read and math.isclose(score, best, abs_tol=1e-3) for score, text in readings), (word, read)
