@@ -34,7 +34,7 @@ from tokenizers import Tokenizer
 from tessera.llm.text import column_function, documents, staged
 
 GROUP_CHARS = 1 << 18  # texts encoded together
-KNOWN_SEGMENTS = 200_000  # aligned segments a worker remembers before it starts afresh
+KNOWN_SEGMENTS = 400_000  # aligned segments a worker remembers before it starts afresh
 LONG_SEGMENT = 100  # characters of a segment that is not remembered
 BLANK_AFTER_SPACE = re.compile(r"\s ")
 SEGMENT_START = re.compile(r"(?<=\S)(?= )")
