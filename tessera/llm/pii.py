@@ -6,6 +6,8 @@ not match. A skip-chain conditional random field labels such loose mentions:
 neighbouring mentions are linked, and so are mentions of the same digits or
 address however far apart, and loopy message passing carries the labels of the
 strict matches over these links. Its potentials are counted over the corpus.
+Strict matches always stay, but the field also says how likely each of them is:
+one that repeats is likelier than one among numbers that are no personal data.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from tessera.llm.text import column_function, documents
 KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)  # the label of what is not personal data
 MISSED = 0.05  # share of mentions that the patterns label wrongly, as assumed
+FALSE = 0.01  # share of strict matches that are something else, as assumed
 DIFFER = 0.01  # share of repeats that do not mean the same, as assumed
 ROUNDS = 10
 
@@ -165,12 +168,14 @@ def learn(docs: DataFrame) -> Potentials:
                       (np.clip(neighbour, 0.5, 2), same))
 
 
-def label_mentions(found: list[Mention], model: Potentials) -> list[int]:
-    """The likeliest label of each mention after loopy message passing; strict
-    matches keep theirs."""
+def beliefs(found: list[Mention], model: Potentials) -> np.ndarray:
+    """The probability of each label for each mention, after loopy message
+    passing. What the patterns say is strong evidence, but not certain."""
     size = NONE + 1
     unknown = np.full(size, MISSED / size) + (1 - MISSED) * np.eye(size)[NONE]
-    own = np.array([np.eye(size)[m.label] if m.label != NONE else model.shapes.get(m.shape, unknown) for m in found])
+    matched = np.full((size, size), FALSE / size) + (1 - FALSE) * np.eye(size)
+    own = np.log(np.array([matched[m.label] if m.label != NONE else model.shapes.get(m.shape, unknown)
+                           for m in found]) + 1e-9)
     edges = [(a, b, model.links[k]) for a, b, k in links(found)]
     edges += [(b, a, table.T) for a, b, table in edges]
     half = len(edges) // 2
@@ -179,41 +184,45 @@ def label_mentions(found: list[Mention], model: Potentials) -> list[int]:
     back = np.roll(np.arange(len(edges)), half)  # the same link the other way
     messages = np.zeros((len(edges), size))
     for _ in range(ROUNDS if edges else 0):  # a lone mention has only its shape
-        belief = np.log(own + 1e-9)
+        belief = own.copy()
         np.add.at(belief, target, messages)
         sent = belief[source] - messages[back]
         sent = np.exp(sent - sent.max(axis=1, keepdims=True))
         new = np.log(np.einsum("ei,eij->ej", sent, tables) + 1e-12)
         messages = (messages + new - new.max(axis=1, keepdims=True)) / 2
-    belief = np.log(own + 1e-9)
+    belief = own.copy()
     np.add.at(belief, target, messages)
-    return [m.label if m.label != NONE else int(b) for m, b in zip(found, belief.argmax(axis=1))]
+    chance = np.exp(belief - belief.max(axis=1, keepdims=True))
+    return chance / chance.sum(axis=1, keepdims=True)
 
 
-def find_spans(text: str, model: Potentials) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
-    """The strict spans of a text, and all spans."""
+def find_spans(text: str, model: Potentials) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]], list[float]]:
+    """The strict spans of a text, all spans, and the probability of each."""
     strict = strict_spans(text)
     found = mentions(text, strict)
-    if len(found) == len(strict):  # nothing loose
-        return strict, strict
-    labels = label_mentions(found, model)
-    added = [(label, m.start, m.end) for m, label in zip(found, labels) if m.label == NONE != label]
-    return strict, sorted(strict + added)
+    if not found:
+        return [], [], []
+    chances = beliefs(found, model)
+    judged = sorted((m.label if m.label != NONE else int(best), m.start, m.end, float(chance[m.label if m.label != NONE else best]))
+                    for m, chance, best in zip(found, chances, chances.argmax(axis=1)) if m.label != NONE or best != NONE)
+    return strict, [span[:3] for span in judged], [span[3] for span in judged]
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``strict`` and ``spans`` of each row: arrays of kind, start
-    and end in code points, end exclusive, by kind and start. Null and empty
-    texts have none."""
+    and end in code points, end exclusive, by kind and start; and
+    ``probabilities``, how likely each of the spans is personal data of its
+    kind. Null and empty texts have none."""
     model = learn(docs)
 
     def find(text: str | None) -> dict:
-        strict, spans = find_spans(text or "", model)
-        return {name: [{"kind": KINDS[k], "start": a, "end": b} for k, a, b in found]
-                for name, found in (("strict", strict), ("spans", spans))}
+        strict, spans, probabilities = find_spans(text or "", model)
+        return {"probabilities": probabilities} | {
+            name: [{"kind": KINDS[k], "start": a, "end": b} for k, a, b in found]
+            for name, found in (("strict", strict), ("spans", spans))}
 
     span = "array<struct<kind:string,start:int,end:int>>"
-    both = column_function(lambda: find, f"struct<strict:{span},spans:{span}>")("text")
+    both = column_function(lambda: find, f"struct<strict:{span},spans:{span},probabilities:array<double>>")("text")
     return docs.select("doc_id", both.alias("found")).select("doc_id", "found.*")
 
 
@@ -227,4 +236,5 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.expr(f"size(filter(strict, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}")
               for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("strict"), 256).alias("base_sha256"),
-                        joined("spans").alias("spans"))
+                        joined("spans").alias("spans"),
+                        F.transform("probabilities", lambda p: F.round(p, 4)).alias("probabilities"))

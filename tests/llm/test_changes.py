@@ -2,11 +2,13 @@
 
 import math
 import random
+from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import exact, mixing, token_counts, toxicity
+from tessera.llm import exact, mixing, pii, token_counts, toxicity
 
 
 def test_an_indexed_document_stays_when_it_comes_with_a_longer_copy(spark, corpus, scratch):
@@ -134,3 +136,37 @@ def test_the_decoder_finds_the_best_of_all_readings(language):
         best = max(score for score, _ in readings)
         read = toxicity.restore(word, language)
         assert any(text == read and math.isclose(score, best, abs_tol=1e-3) for score, text in readings), (word, read)
+
+
+def test_message_passing_equals_all_labellings():
+    """On made-up mentions whose links form a chain, where it is exact."""
+    rng, size = np.random.default_rng(3), pii.NONE + 1
+    for _ in range(20):
+        count = int(rng.integers(1, 5))
+        found = [pii.Mention(10 * i, 10 * i + 5, int(rng.choice([pii.NONE, 1, 3])), f"key{i}", "ab"[i % 2]) for i in range(count)]
+        model = pii.Potentials({"a": rng.dirichlet(np.ones(size))}, (rng.uniform(0.5, 2, (size, size)), np.eye(size)))
+        evidence = []
+        for m in found:
+            sure, weight = (m.label, pii.FALSE) if m.label != pii.NONE else (pii.NONE, pii.MISSED)
+            known = m.label == pii.NONE and m.shape in model.shapes
+            evidence.append(model.shapes[m.shape] if known else np.full(size, weight / size) + (1 - weight) * np.eye(size)[sure])
+        expected = np.zeros((count, size))
+        for labels in product(range(size), repeat=count):
+            chance = math.prod(e[x] for e, x in zip(evidence, labels)) * math.prod(
+                model.links[0][a, b] for a, b in zip(labels, labels[1:]))
+            for i, x in enumerate(labels):
+                expected[i, x] += chance
+        expected /= expected.sum(axis=1, keepdims=True)
+        assert np.allclose(pii.beliefs(found, model), expected, atol=0.02)
+
+
+def test_a_repeated_number_is_likelier_than_one_among_codes(spark, corpus):
+    """With made-up numbers: addresses that come twice, part numbers, and an
+    address-like version among part numbers."""
+    rows = [(i, "Host 10.12.1.9 and again 10.12.1.9") for i in range(30)]
+    rows += [(100 + i, f"Part 555-12{i}-77{i}, part 555-33{i}-88{i}") for i in range(10, 40)]
+    rows.append((200, "Part 555-1211-7711, release 4.1.2.9, part 555-3311-8811"))
+    got = {r.doc_id: r for r in pii.personal_data(corpus(rows)).collect()}
+    assert len(got[0].spans) == len(got[0].probabilities) == 2 and got[110].spans == []
+    assert len(got[200].spans) == 1
+    assert 1 - got[200].probabilities[0] > 0.02 > 100 * (1 - min(got[0].probabilities))
