@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import colour_between, strip_chars
+from tessera.functions import colour_between, strip_chars, trim_space
 from tessera.operators.core import contains_join, pearson_columns, question_rows
+from tessera.operators.nearest import nearest
 from tessera.plans.unemployment import ANNUAL, RATE, LABOUR_FORCE, areas, series_values
 from tessera.plans.places import postcode_places
 from tessera.session import load_table, output_path, write_table
@@ -159,6 +160,45 @@ def election_report(spark: SparkSession, data_dir: str, year: int = 2016, out: s
     return write_table(report, f"{out}/report")
 
 
+def turnout_correlations(spark: SparkSession, data_dir: str, year: int = 2016, period: str = "M11") -> DataFrame:
+    """Correlation of turnout (votes as a share of the month's labour force)
+    with the unemployment rate and with both vote shares, each county weighing
+    one. Always three rows; counties that lack a part are left out of all."""
+    v = load_table(spark, data_dir, "la_values").where((F.col("year") == year) & (F.col("period") == period))
+    sid = trim_space(F.col("series_id"))
+    measure = F.regexp_extract(sid, "^LAUCN[0-9]{5}0{8}(03|06)$", 1)
+    work = v.where(measure != "").groupBy(F.substring(sid, 6, 5).alias("county")).agg(
+        F.max(F.when(measure == "03", F.col("value"))).alias("unemployment_rate"),
+        F.max(F.when(measure == "06", F.col("value"))).alias("labour_force"))
+    code = F.col("combined_fips")
+    votes = load_table(spark, data_dir, "county_votes").dropDuplicates(["combined_fips"]).select(
+        F.when(F.length(code) < 5, F.lpad(code, 5, "0")).otherwise(code).alias("county"), "total_votes", "per_dem", "per_gop")
+    counties = votes.join(work, "county").where(F.col("unemployment_rate").isNotNull() & (F.col("labour_force") > 0))
+    turnout = F.col("total_votes") / F.col("labour_force")
+    measures = ("unemployment_rate", "per_dem", "per_gop")
+    stats = counties.agg(*[c for m in measures for c in pearson_columns(turnout, F.col(m), m)])
+    return stats.select(F.inline(F.array(*[F.struct(
+        F.lit(m).alias("measure"), F.col(f"{m}_n").alias("counties"), F.col(f"{m}_corr").alias("correlation"))
+        for m in measures])))
+
+
+def neighbour_votes(spark: SparkSession, data_dir: str, neighbours: int = 5) -> DataFrame:
+    """Each county's Democratic share beside the mean share of its nearest
+    counties, to find islands and borders on the election map. Counties without
+    coordinates play no part."""
+    places = election_map_points(spark, data_dir).select(
+        "combined_fips", "state_abbr", "county_name", "per_dem", "latitude", "longitude")
+    places = write_table(places, output_path(spark, "county-places"))
+    links = nearest(places, "combined_fips", neighbours, output_path(spark, "county-neighbours"))
+    shares = places.select(F.col("combined_fips").alias("other"), F.col("per_dem").alias("other_dem"))
+    around = links.join(shares, "other").groupBy("combined_fips").agg(
+        F.count(F.lit(1)).cast("int").alias("neighbours"), F.avg("other_dem").alias("neighbour_dem"),
+        (F.max("metres") / 1000).alias("farthest_km"))
+    return places.join(around, "combined_fips", "left").select(
+        "combined_fips", "state_abbr", "county_name", "per_dem", F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
+        "neighbour_dem", "farthest_km")
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw tables that state what some jobs return.
 
@@ -232,7 +272,40 @@ FROM (SELECT DISTINCT ON (combined_fips) *, least(greatest((per_dem - 0.4) / 0.2
 JOIN places ON trim(state_abbr) = places.state AND trim(county_name) = places.county
 """
 
+TURNOUT_CORRELATIONS_SQL = """
+WITH v AS (SELECT DISTINCT trim(series_id) AS id, value FROM la_values
+           WHERE year = 2016 AND period = 'M11' AND value IS NOT NULL),
+c AS (
+  SELECT n.total_votes / f.value AS turnout, r.value AS unemployment_rate, n.per_dem, n.per_gop
+  FROM (SELECT DISTINCT combined_fips, total_votes, per_dem, per_gop FROM county_votes) n
+  JOIN v r ON r.id = 'LAUCN' || lpad(n.combined_fips, 5, '0') || '0000000003'
+  JOIN v f ON f.id = 'LAUCN' || lpad(n.combined_fips, 5, '0') || '0000000006' AND f.value > 0)
+SELECT 'unemployment_rate' AS measure, count(*) AS counties, corr(turnout, unemployment_rate) AS correlation FROM c
+UNION ALL SELECT 'per_dem', count(*), corr(turnout, per_dem) FROM c
+UNION ALL SELECT 'per_gop', count(*), corr(turnout, per_gop) FROM c
+"""
+
+NEIGHBOUR_VOTES_SQL = """
+WITH place AS (
+  SELECT trim(state) AS state, trim(county) || ' County' AS county, avg(latitude) AS lat, avg(longitude) AS lon
+  FROM (SELECT DISTINCT code, state, county, latitude, longitude FROM lookups WHERE kind = 'postcode')
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL),
+c AS (
+  SELECT DISTINCT combined_fips AS id, state_abbr, county_name, per_dem, radians(lat) AS lat, radians(lon) AS lon
+  FROM county_votes JOIN place ON state = trim(state_abbr) AND county = trim(county_name)),
+pair AS (
+  SELECT a.id, b.id AS other, b.per_dem AS dem, round(2 * 6371000 * asin(least(1, sqrt(
+    sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2)))) AS metres
+  FROM c a JOIN c b ON a.id <> b.id),
+near AS (SELECT * FROM pair QUALIFY row_number() OVER (PARTITION BY id ORDER BY metres, other) <= 5)
+SELECT c.id AS combined_fips, state_abbr, county_name, c.per_dem, CAST(count(other) AS INT) AS neighbours,
+       avg(dem) AS neighbour_dem, max(metres) / 1000 AS farthest_km
+FROM c LEFT JOIN near USING (id) GROUP BY ALL
+"""
+
 ORACLE_SQL = {
+    "turnout_correlations": TURNOUT_CORRELATIONS_SQL,
+    "neighbour_votes": NEIGHBOUR_VOTES_SQL,
     "election_map_points": ELECTION_MAP_POINTS_SQL,
     "ingest_votes": INGEST_VOTES_SQL,
     "vote_unemployment_correlation": VOTE_UNEMPLOYMENT_CORRELATION_SQL,

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.core import latest_per_key, pairwise_correlations, section_rows
@@ -43,6 +43,10 @@ PAIR_SET = ("_RFHLTH", "_PHYS14D")
 DESCRIBED = (("GENHLTH", 1, 5, False), ("PHYSHLTH", 1, 30, True), ("MENTHLTH", 1, 30, True),
              ("POORHLTH", 1, 30, True), ("SLEPTIM1", 1, 24, False), ("INCOME2", 1, 8, False))
 POOR_HEALTH = 4
+POOR_DAYS = 14
+WEIGHT_FIELD = "_LLCPWT"
+# Groups of people and the field that tells them apart.
+DIMENSIONS = {"all": None, "state": "_STATE", "sex": "SEX", "age": "_AGEG5YR"}
 
 
 def layout_fields(layout: DataFrame) -> list[tuple[str, int, int]]:
@@ -340,6 +344,43 @@ def survey_class_comparison(spark: SparkSession, data_dir: str, seed: int = 7) -
     return spark.createDataFrame(rows, "model string, accuracy double, weighted_f1 double, status string")
 
 
+def health_prevalence_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Weighted share of people in poor health with its standard error, for all
+    and by state, sex and age group. Written, and read back.
+
+    Only the fields that count are cut from the lines. Each response adds one
+    row per dimension and target, which are summed up before they are shuffled.
+    """
+    wanted = {ID_FIELD, WEIGHT_FIELD, *TARGETS, *(f for f in DIMENSIONS.values() if f)}
+    fields = [f for f in layout_fields(load_table(spark, data_dir, "survey_layout")) if f[0] in wanted]
+    people = parse_responses(load_table(spark, data_dir, "survey_lines"), fields)[0].where(F.col(WEIGHT_FIELD) > 0)
+    no_days = (F.col("PHYSHLTH") == NO_DAYS) & (F.col("MENTHLTH") == NO_DAYS)
+    people = people.withColumn("POORHLTH", F.when(F.col("POORHLTH").isNull() & no_days, NO_DAYS).otherwise(F.col("POORHLTH")))
+
+    def poor(target: str) -> Column:
+        v = F.col(target)
+        if target == "GENHLTH":
+            return F.when(v.between(1, 5), (v >= POOR_HEALTH).cast("double"))
+        return F.when(v == NO_DAYS, 0.0).when(v.between(1, 30), (v >= POOR_DAYS).cast("double"))
+
+    answers = F.array(*[F.struct(F.lit(t).alias("target"), poor(t).alias("poor")) for t in TARGETS])
+    groups = F.array(*[F.struct(F.lit(name).alias("dimension"), (F.col(f).cast("int") if f else F.lit(0)).alias("group_code"))
+                       for name, f in DIMENSIONS.items()])
+    cells = people.select(F.col(WEIGHT_FIELD).alias("w"), answers.alias("answers"), groups.alias("groups")).select(
+        "w", "answers", F.inline("groups")).select("w", "dimension", "group_code", F.inline("answers")).where(
+        F.col("group_code").isNotNull() & F.col("poor").isNotNull())
+    w, x = F.col("w"), F.col("poor")
+    sums = cells.groupBy("dimension", "group_code", "target").agg(
+        F.count(F.lit(1)).alias("respondents"), F.sum(w).alias("weight"), (F.sum(w * x) / F.sum(w)).alias("share"),
+        F.sum(w * w * x).alias("poor_squares"), F.sum(w * w * (1 - x)).alias("other_squares"))
+    share = F.col("share")
+    # Each person in poor health is (1 - share) off, each other one share.
+    spread = F.col("poor_squares") * (1 - share) * (1 - share) + F.col("other_squares") * share * share
+    report = sums.select("dimension", "group_code", "target", "respondents", "share",
+                         (F.sqrt(spread) / F.col("weight")).alias("standard_error"))
+    return write_table(report, out or output_path(spark, "health-prevalence"))
+
+
 def health_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The survey questions in one (section, item, value) table.
 

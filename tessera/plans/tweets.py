@@ -14,7 +14,7 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import category_score, digits_only, indicator, parse_month_day_year
@@ -122,6 +122,35 @@ def tweet_duplicate_share(spark: SparkSession, data_dir: str) -> DataFrame:
         "cross_shard_ids", (F.col("rows") - whole).alias("exact_repeats"))
 
 
+def category_key_terms(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The words that most set the posts of each account category apart from all
+    other posts, by log odds ratio over its standard error.
+
+    A post counts once per word; links and account names are no words. Every
+    post also counts for the empty word, which so gives the number of posts in
+    one pass. The counts are written, as totals and words are both read from
+    them; the rank keeps only the best words of each task before it shuffles.
+    """
+    p = posts(spark, data_dir, "content", "account_category").where(F.col("account_category").isNotNull())
+    plain = F.regexp_replace(F.regexp_replace("content", r"(?i)https?://\S*", " "), r"@[\p{L}\p{Nd}_]*", " ")
+    words = F.array_distinct(F.transform(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), F.lower))
+    words = F.array_append(F.coalesce(words, F.array().cast("array<string>")), F.lit(""))
+    counts = write_table(p.select("account_category", F.explode(words).alias("word")).groupBy(
+        "word", "account_category").agg(F.count(F.lit(1)).alias("posts")), output_path(spark, "category-words"))
+    totals = counts.where(F.col("word") == "").select("account_category", F.col("posts").alias("size"))
+    everything = totals.agg(F.sum("size")).scalar()
+    anywhere = F.sum("posts").over(Window.partitionBy("word"))
+    rows = counts.where(F.col("word") != "").withColumn("anywhere", anywhere).join(totals, "account_category")
+    within, without = F.col("posts") + 0.5, F.col("size") - F.col("posts") + 0.5
+    elsewhere = F.col("anywhere") - F.col("posts") + 0.5
+    neither = everything - F.col("size") - F.col("anywhere") + F.col("posts") + 0.5
+    error = F.sqrt(1 / within + 1 / without + 1 / elsewhere + 1 / neither)
+    scored = rows.withColumn("score", F.ln(within * neither / (without * elsewhere)) / error)
+    best = Window.partitionBy("account_category").orderBy(F.desc("score"), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
+        "account_category", "rank", "word", "posts", "score")
+
+
 def tweet_author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author: posts, active days, follower counts at the first and last
     post, and share of all posts. An author with a large share of the posts
@@ -411,7 +440,26 @@ SELECT external_author_id, count(*) AS posts,
 FROM posts GROUP BY 1
 """
 
+CATEGORY_KEY_TERMS_SQL = POSTS_CTE + r"""
+, post AS (
+  SELECT account_category AS category, list_distinct(list_transform(regexp_extract_all(regexp_replace(regexp_replace(
+    content, 'https?://\S*', ' ', 'gi'), '@[\p{L}\p{Nd}_]*', ' ', 'g'), '[\p{L}\p{Nd}]+'), lambda w: lower(w))) AS words
+  FROM posts WHERE account_category IS NOT NULL),
+size AS (SELECT category, count(*) AS size FROM post GROUP BY 1),
+own AS (SELECT category, word, count(*) AS posts FROM (SELECT category, unnest(words) AS word FROM post) GROUP BY 1, 2),
+cell AS (
+  SELECT category, word, posts, posts + 0.5::DOUBLE AS a, size - posts + 0.5::DOUBLE AS b,
+    sum(posts) OVER (PARTITION BY word) - posts + 0.5::DOUBLE AS c,
+    (SELECT count(*) FROM post) - size - (sum(posts) OVER (PARTITION BY word) - posts) + 0.5::DOUBLE AS d
+  FROM own JOIN size USING (category)),
+scored AS (SELECT *, ln(a * d / (b * c)) / sqrt(1 / a + 1 / b + 1 / c + 1 / d) AS score FROM cell)
+SELECT category AS account_category, CAST(row_number() OVER (PARTITION BY category ORDER BY round(score, 9) DESC, word) AS INT) AS rank,
+       word, posts, score
+FROM scored QUALIFY rank <= 20
+"""
+
 ORACLE_SQL = {
+    "category_key_terms": CATEGORY_KEY_TERMS_SQL,
     "author_attribute_drift": AUTHOR_ATTRIBUTE_DRIFT_SQL,
     "ingest_tweets": INGEST_TWEETS_SQL,
     "tweet_language_share": TWEET_LANGUAGE_SHARE_SQL,

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -235,6 +235,36 @@ def recession_recovery(spark: SparkSession, data_dir: str, before: datetime.date
         F.months_between("recovered_at", "peak_at").cast("int").alias("months_to_recover"))
 
 
+def seasonally_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly unemployment rate of every area without its seasonal swing, by
+    classical additive adjustment, beside the published adjusted rate.
+
+    The trend is a centred average over a year, with half weight for the two
+    ends; the swing of a calendar month is its mean distance from the trend. An
+    area in which some calendar month never has a trend is not adjusted. The
+    windows hold the months of one area and share one shuffle.
+    """
+    v = _typed(spark, data_dir, "la_values", VALUES_SCHEMA).withColumn("series_id", trim_space(F.col("series_id")))
+    sid = F.col("series_id")
+    monthly = v.where(sid.rlike("^LA[US].*03$") & F.col("period").rlike(MONTHLY) & F.col("value").isNotNull())
+    month = F.substring("period", 2, 2).cast("int")
+    # Repeated rows are copies, so the maximum is the value itself.
+    rates = monthly.groupBy(F.substring(sid, 4, 15).alias("area_code"), "year", month.alias("number")).agg(
+        F.max(F.when(sid.startswith("LAU"), F.col("value"))).alias("rate"),
+        F.max(F.when(sid.startswith("LAS"), F.col("value"))).alias("published")).where(F.col("rate").isNotNull())
+
+    area = Window.partitionBy("area_code")
+    in_order = area.orderBy(F.col("year") * 12 + F.col("number"))
+    year, inner = in_order.rangeBetween(-6, 6), in_order.rangeBetween(-5, 5)
+    trend = F.when(F.count("rate").over(year) == 13, (F.sum("rate").over(year) + F.sum("rate").over(inner)) / 24)
+    swings = F.array(*[F.avg(F.when(F.col("number") == m, F.col("rate") - F.col("trend"))).over(area)
+                       for m in range(1, 13)])
+    level = F.aggregate("swings", F.lit(0.0), lambda a, x: a + x) / 12
+    return rates.withColumn("trend", trend).withColumn("swings", swings).select(
+        "area_code", F.make_date("year", "number", F.lit(1)).alias("month"), "rate", "trend",
+        (F.col("rate") - (F.get("swings", F.col("number") - 1) - level)).alias("adjusted"), "published")
+
+
 def county_rate_map(spark: SparkSession, data_dir: str, years: tuple[int, ...] = (2000, 2005, 2010, 2015)) -> DataFrame:
     """Map points of the annual county rates in some years, placed by the
     counties' postcodes and coloured from red (low) to blue (high)."""
@@ -456,7 +486,27 @@ FROM (SELECT state, year, count(*) AS counties, avg(value) AS mean_rate,
       GROUP BY state, year)
 """
 
+SEASONALLY_ADJUSTED_RATES_SQL = """
+WITH v AS (
+  SELECT DISTINCT trim(series_id) AS id, year, CAST(substr(period, 2) AS INT) AS m, value FROM la_values
+  WHERE regexp_full_match(period, 'M(0[1-9]|1[0-2])') AND value IS NOT NULL AND trim(series_id) LIKE '%03'),
+r AS (SELECT substr(id, 4, 15) AS area_code, make_date(year, m, 1) AS month, m, value AS rate FROM v WHERE id LIKE 'LAU%'),
+s AS (SELECT substr(id, 4, 15) AS area_code, make_date(year, m, 1) AS month, value AS published FROM v WHERE id LIKE 'LAS%'),
+t AS (
+  SELECT a.area_code, a.month, a.m, a.rate, CASE WHEN count(*) = 13 THEN
+    sum(b.rate * CASE WHEN abs(date_diff('month', a.month, b.month)) = 6 THEN 0.5 ELSE 1 END) / 12 END AS trend
+  FROM r a JOIN r b ON b.area_code = a.area_code
+    AND b.month BETWEEN a.month - INTERVAL 6 MONTH AND a.month + INTERVAL 6 MONTH
+  GROUP BY a.area_code, a.month, a.m, a.rate),
+swing AS (SELECT area_code, m, avg(rate - trend) AS swing FROM t WHERE trend IS NOT NULL GROUP BY area_code, m),
+level AS (SELECT area_code, avg(swing) AS level FROM swing GROUP BY area_code HAVING count(*) = 12)
+SELECT t.area_code, t.month, t.rate, t.trend, t.rate - (swing.swing - level.level) AS adjusted, s.published
+FROM t LEFT JOIN level USING (area_code) LEFT JOIN swing ON swing.area_code = t.area_code AND swing.m = t.m
+LEFT JOIN s ON s.area_code = t.area_code AND s.month = t.month
+"""
+
 ORACLE_SQL = {
+    "seasonally_adjusted_rates": SEASONALLY_ADJUSTED_RATES_SQL,
     "recession_recovery": RECESSION_RECOVERY_SQL,
     "county_rate_map": COUNTY_RATE_MAP_SQL,
     "query_unemployment": PEAK_RATES_SQL,

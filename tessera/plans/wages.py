@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.core import first_k, section_rows
+from tessera.operators.held_out import predict_from_other_groups
 from tessera.operators.models import cluster_agreement, kmeans_fixed_point
 from tessera.plans.elections import county_annual_measure, typed_votes
 from tessera.plans.unemployment import RATE
@@ -162,6 +163,32 @@ def industry_concentration(spark: SparkSession, data_dir: str, level: str = "74"
                        F.try_divide(share, usual).alias("quotient"))
 
 
+def county_vote_prediction(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Predict each county's Democratic share from its unemployment, wages and
+    industries, and show where the vote surprises.
+
+    A prediction comes from counties of other states only. The features are
+    written first, one row per county; a county that lacks some is predicted from
+    the others. There is one column per industry sector.
+    """
+    out = out or output_path(spark, "vote-prediction")
+    shares = industry_concentration(spark, data_dir, out=f"{out}/job-months").where(F.col("share").isNotNull()).select(
+        F.col("area_fips").cast("long").alias("fips"), "industry_code", "share")
+    sectors = sorted(r[0] for r in shares.select("industry_code").distinct().collect())
+    wide = shares.groupBy("fips").agg(*[
+        F.max(F.when(F.col("industry_code") == code, F.col("share"))).alias(f"sector_{code}") for code in sectors])
+    panel = county_indicator_panel(spark, data_dir).drop("per_dem")
+    features = write_table(panel.join(wide, "fips", "full"), f"{out}/features")
+    votes = load_table(spark, data_dir, "county_votes").dropDuplicates(["combined_fips"]).select(
+        "combined_fips", "state_abbr", "per_dem", F.trim("combined_fips").try_cast("long").alias("fips"))
+    known = [c for c in features.columns if c != "fips"]
+    predicted = predict_from_other_groups(votes.join(features, "fips", "left"), "state_abbr", known, "per_dem", "fit")
+    # Sums of parts in any order differ in the last digits, which a rerun must not show.
+    share = F.round(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("fit"))), 9)
+    return predicted.select("combined_fips", "state_abbr", "per_dem", F.when(F.col("fit").isNotNull(), share).alias(
+        "predicted_dem")).withColumn("surprise", F.col("per_dem") - F.col("predicted_dem"))
+
+
 CODE_COLUMNS = {"level": "agglvl_code", "area": "area_fips", "industry": "industry_code"}
 
 

@@ -591,7 +591,7 @@ HIGH_COLOURS = ((-177.8, (0, 0, 255)), (100.0, (0, 255, 0)), (377.8, (255, 0, 0)
 def station_high_map(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
     """Mean daily high of each listed station in one year, with coordinates
     and a colour for a map."""
-    t = readings(spark, data_dir, ["TMAX"]).where(F.year("day") == year)
+    t = readings(spark, data_dir, ["TMAX"], day_prefixes=[f"{year:04}"])
     per = t.groupBy("station_id").agg(F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean_high"))
     st = station_table(spark, data_dir).select("station_id", "latitude", "longitude")
     colours = colour_between(F.col("mean_high"), HIGH_COLOURS)

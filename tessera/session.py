@@ -69,11 +69,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """Write ``df`` as Parquet and return the table read back from disk.
 
     Reading the written table back cuts the lineage: later steps start from
-    the files instead of recomputing the plan that produced them.
+    the files instead of recomputing the plan that produced them. The schema is
+    given, as an empty partitioned table has no file to take it from.
     """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)

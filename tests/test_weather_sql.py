@@ -2,13 +2,13 @@
 
 import pytest
 
-from tessera.plans import weather
+from tessera.plans import records, weather
 from tests.oracle import assert_same, duck_rows
 
 
-@pytest.mark.parametrize("name", sorted(weather.ORACLE_SQL))
+@pytest.mark.parametrize("module,name", [(m, n) for m in (weather, records) for n in sorted(m.ORACLE_SQL)])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_sql(spark, data_root, name, folder):
+def test_matches_sql(spark, data_root, module, name, folder):
     data_dir = f"{data_root}/{folder}"
-    actual = [tuple(r) for r in getattr(weather, name)(spark, data_dir).collect()]
-    assert_same(actual, duck_rows(data_dir, weather.ORACLE_SQL[name]))
+    actual = [tuple(r) for r in getattr(module, name)(spark, data_dir).collect()]
+    assert_same(actual, duck_rows(data_dir, module.ORACLE_SQL[name]))
