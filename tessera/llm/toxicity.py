@@ -15,6 +15,7 @@ from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,7 @@ LEAST_DOCUMENTS = 5  # toxic documents that a weighted word stands in
 LEAST_EVIDENCE = 4.0  # standard errors by which a weight differs from none
 FOLDS = 5
 KNOWN_WORDS = 500_000  # judged words a worker remembers before it starts afresh
+WORDS_AT_ONCE = 50_000  # words whose letters are counted together
 COMMON_TIMES, COMMON_SHARE = 5, 1e-5  # a common word comes as often, and is that share of all words
 
 # Letters a to z are 1 to 26; 0 is a word's edge, 27 any other letter.
@@ -58,27 +60,38 @@ class Language(NamedTuple):
     common: frozenset[str]  # common words with a doubled letter
 
 
-def _codes(word: str) -> list[int]:
-    return [ord(c) - 96 if "a" <= c <= "z" else 27 for c in word]
+def _code(letter: str) -> int:
+    return ord(letter) - 96 if "a" <= letter <= "z" else 27
+
+
+def letter_counts(words: dict[str, int]) -> np.ndarray:
+    """How often each letter follows three others in ``words``, which have only
+    letters and come as often as their value says. A word has edges before it
+    and one after it."""
+    points = np.frombuffer("   ".join(["", *words, ""]).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+    codes = np.where(points == ord(" "), 0, np.where((points >= 97) & (points <= 122), points - 96, SYMBOLS - 1))
+    at = ((codes[:-3] * SYMBOLS + codes[1:-2]) * SYMBOLS + codes[2:-1]) * SYMBOLS + codes[3:]
+    inside = (codes[3:] > 0) | (codes[2:-1] > 0)
+    times = np.repeat(np.fromiter(words.values(), dtype=np.int64, count=len(words)),
+                      np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1)
+    return np.bincount(at[inside], weights=times, minlength=SYMBOLS ** ORDER).astype(np.int64)
 
 
 def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the letter sequences in undisguised words, and of the words
     with a doubled letter."""
-    totals, words = [0] * SYMBOLS ** ORDER, Counter()
+    counts, words = np.zeros(SYMBOLS ** ORDER, dtype=np.int64), Counter()
 
     def add_up() -> pa.RecordBatch:
-        doubled: Counter = Counter()
+        plain: dict[str, int] = {}
         for word, count in words.items():
             word = word.strip(PUNCTUATION)
             if word.isalpha():
-                at = 0
-                for code in (*_codes(word), 0):
-                    at = at * SYMBOLS % SYMBOLS ** ORDER + code
-                    totals[at] += count
-                if DOUBLED.search(word):
-                    doubled[word] += count
+                plain[word] = plain.get(word, 0) + count
         words.clear()
+        for part in batched(plain.items(), WORDS_AT_ONCE):
+            np.add(counts, letter_counts(dict(part)), out=counts)
+        doubled = {word: count for word, count in plain.items() if DOUBLED.search(word)}
         return pa.RecordBatch.from_arrays([pa.nulls(len(doubled), pa.int64()), pa.array(doubled, pa.string()),
                                            pa.array(doubled.values(), pa.int64())], ["letters", "word", "count"])
 
@@ -88,7 +101,6 @@ def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if len(words) > KNOWN_WORDS:
                 yield add_up()
     yield add_up()
-    counts = np.array(totals)
     at = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(at), pa.nulls(len(at), pa.string()), pa.array(counts[at])],
                                      ["letters", "word", "count"])
@@ -118,7 +130,7 @@ def letter_model(docs: DataFrame) -> Language:
 def _readings(char: str) -> list[tuple[int, str, float]]:
     """Code, letter and cost of the letters that a character may stand for."""
     letters = [(char, 0.0)] if char.isalpha() else [(c, SUBSTITUTED) for c in LOOK_ALIKES.get(char, "")]
-    return [(_codes(letter)[0], letter, cost) for letter, cost in letters]
+    return [(_code(letter), letter, cost) for letter, cost in letters]
 
 
 def restore(word: str, language: Language) -> str:
@@ -171,6 +183,15 @@ def restore(word: str, language: Language) -> str:
     return "".join(reversed(letters))
 
 
+def tokens(text: str | None) -> set[str]:
+    """The distinct words of a text in lower case as written, and its runs of
+    spaced letters."""
+    text = (text or "").lower()
+    found = set(text.split())
+    found.update(spaced[0] for spaced in SPACED.finditer(text))
+    return found
+
+
 class WordReader:
     """The distinct words of a text, disguised ones restored."""
 
@@ -193,10 +214,7 @@ class WordReader:
         return word
 
     def words(self, text: str | None) -> set[str]:
-        text = (text or "").lower()
-        found = set(map(self.read, set(text.split())))
-        for spaced in SPACED.finditer(text):
-            found.add(self.read(spaced[0]))
+        found = set(map(self.read, tokens(text)))
         for several in [w for w in found if " " in w]:
             found.remove(several)
             found.update(several.split())
@@ -209,11 +227,14 @@ def forms(word: str) -> tuple[str, ...]:
     return word, word[:5] + "*", word[:7] + "*"
 
 
+def strongest(word: str, weights: dict[str, float]) -> float:
+    """The strongest weight that a word or a beginning of it has, 0 for none."""
+    return max(weights.get(form, 0.0) for form in forms(word))
+
+
 def evidence(words: set[str] | list[str], weights: dict[str, float]) -> float:
-    """The sum of the strongest weight that each word or a beginning has."""
-    get = weights.get
-    found = [max(get(w, 0.0), get(w[:5] + "*", 0.0), get(w[:7] + "*", 0.0)) for w in words]
-    return math.fsum(found)
+    """The sum of the strongest weights of all words."""
+    return math.fsum(strongest(word, weights) for word in words)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -267,12 +288,23 @@ def fit_odds(x: np.ndarray, y: np.ndarray, times: np.ndarray) -> tuple[float, fl
 
 def toxicity(language: Language, weights: dict[str, float], slope: float, offset: float) -> Callable[..., Column]:
     """A function from a text column to the probability that it is toxic. Null
-    and empty texts get what a text without telling words gets."""
+    and empty texts get what a text without telling words gets.
+
+    Nearly all words tell nothing. A worker remembers these, so that it takes
+    them out of a text at once and reads only the others."""
     def start() -> Callable[[str | None], float]:
-        reader = WordReader(language)
+        reader, silent = WordReader(language), set()
 
         def score(text: str | None) -> float:
-            odds = slope * evidence(reader.words(text), weights) + offset
+            telling: dict[str, float] = {}
+            for token in tokens(text) - silent:
+                found = {word: weight for word in reader.read(token).split() if (weight := strongest(word, weights))}
+                if not found:
+                    silent.add(token)
+                telling.update(found)
+            if len(silent) > KNOWN_WORDS:
+                silent.clear()
+            odds = slope * math.fsum(telling.values()) + offset
             return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
         return score
     return column_function(start, "double")

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -101,6 +102,30 @@ def test_a_spaced_word_is_not_broken_up(language):
     assert "pathetic" in toxicity.WordReader(language).words("p a t h e t i c")
 
 
+def test_letters_are_counted_after_three_others():
+    words = {"idiot": 3, "a": 2, "été": 1, "thethe": 5}
+    expected = Counter()
+    for word, times in words.items():
+        codes = [0, 0, 0, *(ord(c) - 96 if "a" <= c <= "z" else 27 for c in word), 0]
+        for i in range(3, len(codes)):
+            expected[sum(c * 28 ** k for k, c in enumerate(reversed(codes[i - 3:i + 1])))] += times
+    counts = toxicity.letter_counts(words)
+    assert {int(at): int(counts[at]) for at in counts.nonzero()[0]} == expected
+    assert not toxicity.letter_counts({}).any()
+
+
+def test_a_worker_scores_a_text_the_same_whatever_it_read_before(spark, corpus, language):
+    """Made-up insults, once plain, once with the same words disguised."""
+    weights = {"idiot": 2.0, "moron*": 1.0, "moron": 1.5}
+    texts = ["you idiot", "a fine day", "you 1d10t, idiot!", "i d i o t and morons", None, "", "a fine day", "you idiot"]
+    score = toxicity.toxicity(language, weights, 1.0, -1.0)
+    got = [r.s for r in corpus(list(enumerate(texts))).coalesce(1).orderBy("doc_id").select(score("text").alias("s")).collect()]
+    reader = toxicity.WordReader(language)
+    odds = [toxicity.evidence(reader.words(text), weights) - 1.0 for text in texts]
+    assert got == pytest.approx([1 / (1 + math.exp(-o)) for o in odds])
+    assert got[0] == got[2] == got[7] > got[1]
+
+
 def every_reading(word, language):
     """Cost and text of all that a word may stand for, one by one."""
     found = []
