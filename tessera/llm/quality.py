@@ -3,7 +3,9 @@
 A document is rejected by the first rule that it breaks, and later rules are
 not tried. On a sample, each rule's cost and its share of rejected documents
 are measured, and the rules that reject most per second go first. The order
-changes the time only, never a verdict.
+changes the time only, never a verdict. What a rule measures in a text is
+measured when a rule first asks for it, so a document that a cheap rule rejects
+costs no more than that rule.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable
 from time import perf_counter_ns
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,66 +45,94 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     return covered
 
 
-def measure(text: bytes) -> dict[str, int | bool]:
-    """The base measures of a text, and whether they alone reject it."""
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    repeats = repeated_words(words)
-    return {"n_words": len(words), "word_chars": len(text.translate(None, BLANKS + CONTINUATION)),
-            "n_symbols": len(text) - len(text.translate(None, SYMBOLS)),
-            "n_dup_lines": len(lines) - len(set(lines)), "n_repeat_words": repeats,
-            "base_failed": len(words) < 10 or 100 * repeats > 20 * len(words)}
+def repeated_line_count(m: Measures) -> int:
+    """Lines with a word that equal an earlier line."""
+    lines = [line for line in m.text.split(b"\n") if line.strip()]
+    return len(lines) - len(set(lines))
+
+
+class Measures(dict):
+    """Measures of a text by name, each taken when it is first asked for."""
+
+    taken: dict[str, Callable[[Measures], Any]] = {
+        "words": lambda m: m.text.split(),
+        "n_words": lambda m: len(m["words"]),
+        "word_chars": lambda m: len(m.text.translate(None, BLANKS + CONTINUATION)),
+        "n_symbols": lambda m: len(m.text) - len(m.text.translate(None, SYMBOLS)),
+        "n_dup_lines": repeated_line_count,
+        "n_repeat_words": lambda m: repeated_words(m["words"]),
+        "base_failed": lambda m: too_short(m.text, m) or repetitive(m.text, m),
+    }
+
+    def __init__(self, text: bytes):
+        super().__init__()
+        self.text = text
+
+    def __missing__(self, name: str) -> Any:
+        value = self[name] = self.taken[name](self)
+        return value
 
 
 # Each rule takes a text and its measures and says whether the text breaks it.
-Rule = Callable[[bytes, dict], bool]
+Rule = Callable[[bytes, Measures], bool]
+
+
+def too_short(text: bytes, m: Measures) -> bool:
+    """Under ten words."""
+    return m["n_words"] < 10
 
 
-def many_symbols(text: bytes, m: dict) -> bool:
+def repetitive(text: bytes, m: Measures) -> bool:
+    """Over a fifth of the words stand in windows that the text repeats."""
+    return 100 * m["n_repeat_words"] > 20 * m["n_words"]
+
+
+def many_symbols(text: bytes, m: Measures) -> bool:
     """Markup and decoration: over one symbol for ten words."""
     return 10 * m["n_symbols"] > m["n_words"]
 
 
-def repeated_lines(text: bytes, m: dict) -> bool:
+def repeated_lines(text: bytes, m: Measures) -> bool:
     """Over half of the lines stood earlier in the text."""
     return 2 * m["n_dup_lines"] > (text.count(b"\n") + 1)
 
 
-def odd_word_length(text: bytes, m: dict) -> bool:
+def odd_word_length(text: bytes, m: Measures) -> bool:
     """Words of under 2 or over 20 characters on average."""
     return not 2 * m["n_words"] <= m["word_chars"] <= 20 * m["n_words"]
 
 
-def few_letters(text: bytes, m: dict) -> bool:
+def few_letters(text: bytes, m: Measures) -> bool:
     """Under half of the characters in words are letters."""
     return 2 * (len(text) - len(text.translate(None, LETTERS))) < m["word_chars"]
 
 
-def shouting(text: bytes, m: dict) -> bool:
+def shouting(text: bytes, m: Measures) -> bool:
     """Over half of all ASCII letters are capitals."""
     small = sum(map(text.count, b"abcdefghijklmnopqrstuvwxyz"))
     capitals = sum(map(text.count, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
     return capitals > small
 
 
-def very_compressible(text: bytes, m: dict) -> bool:
+def very_compressible(text: bytes, m: Measures) -> bool:
     """Text that shrinks to under a tenth says the same over and over."""
     return 10 * len(zlib.compress(text, 1)) < len(text)
 
 
-RULES: tuple[Rule, ...] = (many_symbols, repeated_lines, odd_word_length, few_letters, shouting, very_compressible)
+RULES: tuple[Rule, ...] = (too_short, repetitive, many_symbols, repeated_lines, odd_word_length, few_letters, shouting,
+                           very_compressible)
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> tuple[Rule, ...]:
     """``rules`` by rejections per cost, the most profitable first, measured
-    on up to ``sample_rows`` random rows that pass the base measures. Only the
-    times and verdicts of those rows reach the driver."""
+    on up to ``sample_rows`` random rows. A rule's cost includes the measures
+    that it needs. Only the times and verdicts of those rows reach the driver."""
     def trial() -> Callable[[bytes], list[list[int]]]:
         def try_all(text: bytes) -> list[list[int]]:
-            m, out = measure(text), []
-            for rule in rules if not m["base_failed"] else ():
+            out = []
+            for rule in rules:
                 start = perf_counter_ns()
-                broken = rule(text, m)
+                broken = rule(text, Measures(text))
                 out.append([perf_counter_ns() - start, int(broken)])
             return out
         return try_all
@@ -116,11 +147,26 @@ def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: i
 
 
 def cascade(rules: tuple[Rule, ...]) -> Callable[[Column], Column]:
-    """A function from a text column to its measures and ``kept``."""
+    """A function from a text column to whether the text passes all rules."""
+    def start() -> Callable[[bytes], bool]:
+        def passes(text: bytes) -> bool:
+            m = Measures(text)
+            return not any(rule(text, m) for rule in rules)
+        return passes
+
+    verdict = column_function(start, "boolean")
+    return lambda text: verdict(utf8(text))
+
+
+def measured_cascade(rules: tuple[Rule, ...]) -> Callable[[Column], Column]:
+    """A function from a text column to all its measures and ``kept``."""
+    names = [field.split()[0] for field in MEASURES.split(", ")]
+
     def start() -> Callable[[bytes], dict]:
         def judge(text: bytes) -> dict:
-            m = measure(text)
-            return m | {"kept": not m["base_failed"] and not any(rule(text, m) for rule in rules)}
+            m = Measures(text)
+            kept = not any(rule(text, m) for rule in rules)
+            return {name: m[name] for name in names} | {"kept": kept}
         return judge
 
     verdict = column_function(start, f"struct<{MEASURES.replace(' ', ':').replace(',:', ',')},kept:boolean>")
@@ -130,10 +176,10 @@ def cascade(rules: tuple[Rule, ...]) -> Callable[[Column], Column]:
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the rules, with their columns. Null and
     empty texts have no words and go."""
-    return docs.where(cascade(order_rules(docs))(F.col("text"))["kept"])
+    return docs.where(cascade(order_rules(docs))(F.col("text")))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict for every document."""
     docs = documents(spark, data_dir, "doc_id", "text")
-    return docs.select("doc_id", cascade(order_rules(docs))(F.col("text")).alias("q")).select("doc_id", "q.*")
+    return docs.select("doc_id", measured_cascade(order_rules(docs))(F.col("text")).alias("q")).select("doc_id", "q.*")

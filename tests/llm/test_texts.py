@@ -53,19 +53,46 @@ def test_a_pair_made_by_a_merge_can_come_first():
 
 def test_quality_measures_by_hand():
     text = "x y z u v\nx y z u v\n\n# é $"
-    assert quality.measure(text.encode()) == {
-        "n_words": 13, "word_chars": 13, "n_symbols": 2, "n_dup_lines": 1, "n_repeat_words": 10, "base_failed": True}
+    expected = {"n_words": 13, "word_chars": 13, "n_symbols": 2, "n_dup_lines": 1, "n_repeat_words": 10, "base_failed": True}
+    measures = quality.Measures(text.encode())
+    assert {name: measures[name] for name in expected} == expected
     assert quality.repeated_words(b"a a a a a a".split()) == 6
     assert quality.repeated_words([]) == 0
 
 
+def test_quality_measures_equal_a_plain_version(spark, corpus):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(["a", "b", "é", "#", "$", " ", " ", "\n", "\t", "\u00a0"], k=rng.randrange(120)))
+             for _ in range(300)]
+
+    def plain(text):
+        words = [w for w in re.split(r"[\x20\x09-\x0D]+", text) if w]
+        windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+        repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)}
+        lines = text.split("\n")
+        doubled = [i for i, line in enumerate(lines) if re.search(r"[^\x20\x09-\x0D]", line) and line in lines[:i]]
+        return (len(words), sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"), len(doubled), len(repeated),
+                len(words) < 10 or 100 * len(repeated) > 20 * len(words))
+    judged = corpus(list(enumerate(texts))).select(
+        "doc_id", quality.measured_cascade(quality.RULES)("text").alias("q")).select("doc_id", "q.*").collect()
+    assert {r.doc_id: tuple(r)[1:-1] for r in judged} == {i: plain(text) for i, text in enumerate(texts)}
+    assert not any(r.kept and r.base_failed for r in judged)
+
+
+def test_a_rejected_text_is_not_measured_further():
+    measures = quality.Measures(b"few words")
+    assert quality.too_short(measures.text, measures)
+    assert set(measures) == {"words", "n_words"}
+
+
 def test_cascade_order_never_changes_a_verdict(spark, corpus, odd_rows):
     clean = "The council met on Tuesday and agreed to repair the old bridge before winter comes."
     docs = corpus(odd_rows + [(20, clean), (21, clean.upper()), (22, clean.replace(" ", " ## ")), (23, clean + " 1" * 99)])
     verdicts = [{(r.doc_id, r.text): r.kept for r in docs.select(
-        "doc_id", "text", quality.cascade(rules)("text")["kept"].alias("kept")).collect()}
-        for rules in (quality.RULES, quality.RULES[::-1], quality.order_rules(docs))]
-    assert verdicts[0] == verdicts[1] == verdicts[2]
+        "doc_id", "text", verdict.alias("kept")).collect()}
+        for rules in (quality.RULES, quality.RULES[::-1], quality.order_rules(docs))
+        for verdict in (quality.cascade(rules)("text"), quality.measured_cascade(rules)("text")["kept"])]
+    assert all(verdict == verdicts[0] for verdict in verdicts)
     kept = quality.good_documents(docs)
     assert [r.doc_id for r in kept.collect()] == [20] and kept.columns == docs.columns
     assert quality.good_documents(corpus([])).count() == 0
