@@ -4,7 +4,7 @@ question.
 
 Each job reads its table as a stream of files, handles every micro-batch
 with ``foreachBatch`` (filter, reduce within the batch, write the batch to
-the keyed sink) and keeps its progress in a checkpoint. The final table is
+the keyed sink, which merges older batches) and keeps its progress in a checkpoint. The final table is
 the keyed sink reduced per key, so stopping and restarting a job, or cutting
 the input into other batches, gives the same result.
 """
@@ -26,7 +26,6 @@ from pyspark.sql.types import (
 
 from tessera.functions import parse_month_day_year, parse_yyyymmdd
 from tessera.operators.core import latest_per_key
-from tessera.plans.quiz import ANSWER_COLUMNS
 from tessera.plans.tweets import valid_rows
 from tessera.session import load_table, output_path
 from tessera.streaming.sink import init_parts, read_parts, run_to_end, stream_table, write_batch
@@ -54,6 +53,11 @@ def _schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
 # ---------------------------------------------------------------- daily extremes
 
 
+def current_readings(rows: DataFrame) -> DataFrame:
+    """The reading of each station, day and element that was loaded last."""
+    return latest_per_key(rows, READING_KEY, ["loaded_at", "obs_value"], ["q_flag"])
+
+
 def run_daily_extremes(spark: SparkSession, data_dir: str, out: str, late_days: int = 30,
                        files_per_batch: int | None = None) -> None:
     """Consume the observation files available now into the keyed sink.
@@ -75,10 +79,10 @@ def run_daily_extremes(spark: SparkSession, data_dir: str, out: str, late_days:
                               F.coalesce(F.col("loaded_at") > limit, F.lit(False)).alias("_late"))
         tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(tagged.agg(F.count_if("_late").alias("late_rows")), out, batch_id, "late")
-            kept = tagged.where(F.col("_dated") & ~F.col("_late"))
-            reduced = latest_per_key(kept, READING_KEY, ["loaded_at", "obs_value"], ["q_flag"])
-            write_batch(reduced, out, batch_id, "readings")
+            late = tagged.select(F.col("_late").cast("long").alias("late_rows"))
+            write_batch(late, out, batch_id, "late", lambda rows: rows.agg(F.sum("late_rows").alias("late_rows")))
+            kept = tagged.where(F.col("_dated") & ~F.col("_late")).select(*READING_PARTS.names)
+            write_batch(kept, out, batch_id, "readings", current_readings)
         finally:
             tagged.unpersist()
 
@@ -89,8 +93,7 @@ def daily_extremes_table(spark: SparkSession, out: str) -> DataFrame:
     """The keyed sink as station-day highs and lows: current reading per key
     (flagged keys absent), one row per station-day with a high or a low."""
     rows = read_parts(spark, out, "readings", READING_PARTS)
-    cur = latest_per_key(rows, READING_KEY, ["loaded_at", "obs_value"], ["q_flag"])
-    cur = cur.where(F.col("q_flag").isNull() & F.col("obs_type").isin("TMAX", "TMIN"))
+    cur = current_readings(rows).where(F.col("q_flag").isNull() & F.col("obs_type").isin("TMAX", "TMIN"))
     daily = cur.groupBy("station_id", parse_yyyymmdd(F.col("day")).alias("day")).agg(
         F.max(F.when(F.col("obs_type") == "TMAX", F.col("obs_value"))).alias("tmax"),
         F.max(F.when(F.col("obs_type") == "TMIN", F.col("obs_value"))).alias("tmin"))
@@ -115,6 +118,12 @@ def stream_daily_extremes(spark: SparkSession, data_dir: str, out: str | None =
 # ---------------------------------------------------------------- category counts
 
 
+def first_copies(rows: DataFrame) -> DataFrame:
+    """Each post once, from its smallest shard."""
+    return latest_per_key(rows, ["tweet_id"], ["source_file"],
+                          ["account_category", "publish_date", "harvested_date"], smallest=True)
+
+
 def run_category_counts(spark: SparkSession, data_dir: str, out: str,
                         files_per_batch: int | None = None) -> None:
     """Consume tweet shards into the keyed sink of valid posts (one row per
@@ -124,9 +133,7 @@ def run_category_counts(spark: SparkSession, data_dir: str, out: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(valid_rows(batch)).select(*POST_PARTS.names)
-        first = latest_per_key(rows, ["tweet_id"], ["source_file"],
-                               ["account_category", "publish_date", "harvested_date"], smallest=True)
-        write_batch(first, out, batch_id, "posts")
+        write_batch(rows, out, batch_id, "posts", first_copies)
 
     run_to_end(stream, handle, f"{out}/checkpoint")
 
@@ -139,12 +146,10 @@ def category_counts_table(spark: SparkSession, out: str, late_days: int = 7) ->
     days after publication.
     """
     rows = read_parts(spark, out, "posts", POST_PARTS)
-    first = latest_per_key(rows, ["tweet_id"], ["source_file"],
-                           ["account_category", "publish_date", "harvested_date"], smallest=True)
     pub = parse_month_day_year(F.col("publish_date"))
     harvest = parse_month_day_year(F.col("harvested_date"))
     timely = pub.isNotNull() & harvest.isNotNull() & (harvest <= pub + F.make_interval(days=F.lit(late_days)))
-    return (first.where(timely).groupBy("account_category", F.to_date(pub).alias("publish_day"))
+    return (first_copies(rows).where(timely).groupBy("account_category", F.to_date(pub).alias("publish_day"))
             .agg(F.count(F.lit(1)).alias("posts")))
 
 
@@ -167,8 +172,8 @@ def run_latest_answers(spark: SparkSession, data_dir: str, out: str,
     init_parts(spark, out, "answers", ANSWER_PARTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("answer_time").isNotNull()).select(*ANSWER_COLUMNS).distinct()
-        write_batch(rows, out, batch_id, "answers")
+        rows = batch.where(F.col("answer_time").isNotNull()).select(*ANSWER_PARTS.names)
+        write_batch(rows, out, batch_id, "answers", DataFrame.distinct)
 
     run_to_end(stream, handle, f"{out}/checkpoint")
 

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.streaming import jobs
+from tessera.streaming import jobs, sink
 from tests.oracle import assert_same
 
 
@@ -101,3 +101,38 @@ def test_latest_answers_resume(spark, sf001, scratch, parts):
     expected = duckdb.sql(LATEST_SQL.format(path=f"{sf001}/code_answers.parquet")).fetchall()
     assert_same(resumed, expected)
     assert jobs.latest_answers_table(spark, out).where(F.col("attempts") < 1).count() == 0
+
+
+def test_merged_batches_hold_every_batch_once(monkeypatch):
+    monkeypatch.setattr(sink, "MERGED", 3)
+    for last in range(200):
+        current = sink.current_batches(range(-1, last + 5), last)
+        held = [b for c in current for b in range(c - 3 ** sink.merge_level(c) + 1, c + 1)]
+        assert held == list(range(last + 1))
+        assert len(current) <= 2 * 5  # two folders of each level
+
+
+def test_a_merging_sink_keeps_the_result(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(sink, "MERGED", 2)
+    files = _split(spark, sf001, scratch, "observations", ["loaded_at"], parts=7)
+    out = f"{scratch}/sink"
+    _run_in_two_steps(spark, files, scratch, "observations", jobs.run_daily_extremes, out)
+    merged = [tuple(r) for r in jobs.daily_extremes_table(spark, out).collect()]
+    path = f"{sf001}/observations.parquet"
+    assert_same(merged, duckdb.sql(DAILY_EXTREMES_SQL.format(path=path)).fetchall())
+    late = duckdb.sql(f"""SELECT count(*) FROM read_parquet('{path}')
+        WHERE loaded_at > CAST(try_strptime(day, '%Y%m%d') AS TIMESTAMP) + INTERVAL 30 DAY""").fetchall()[0][0]
+    assert jobs.late_row_count(spark, out) == late
+
+
+def test_a_replayed_merge_replaces_its_folder(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sink, "MERGED", 2)
+
+    def total(rows):
+        return rows.agg(F.sum("n").alias("n"))
+    numbers = [spark.createDataFrame([(10 ** i,)], "n long") for i in range(5)]
+    sink.init_parts(spark, scratch, "sums", numbers[0].schema)
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):  # batches 1 and 3 merge others and come twice
+        sink.write_batch(numbers[batch_id], scratch, batch_id, "sums", total)
+    rows = sink.read_parts(spark, scratch, "sums", numbers[0].schema).collect()
+    assert sorted(r.n for r in rows) == [1111, 10000]
