@@ -136,7 +136,11 @@ def read_typed(spark: SparkSession, path: str, schema: str, separator: str = "\t
                           ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def read_header_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_header_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Comma-separated text with a header line: every column as text, named by
-    the header. Quoted fields may hold commas, quotes and line breaks."""
-    return spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')
+    the header. Quoted fields may hold commas and quotes.
+
+    With ``line_breaks`` they may hold line breaks too. Spark then can't cut a
+    file at line ends, so one task reads each file whole: deliver such text in
+    many files."""
+    return spark.read.csv(path, header=True, inferSchema=False, multiLine=line_breaks, escape='"')

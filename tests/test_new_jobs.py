@@ -78,10 +78,24 @@ def test_wage_code_titles(spark, scratch):
         ("industry", "10", None, 2, "untitled"), ("level", "70", "County", 2, "ok")]
 
 
+def test_a_file_with_a_header_is_read_in_parts(spark, scratch):
+    df = spark.range(40_000).selectExpr("cast(id as string) as code", "concat('a, \"', id, '\"') as b")
+    df.coalesce(1).write.csv(f"{scratch}/csv", header=True, escape='"')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        read = read_header_csv(spark, f"{scratch}/csv")
+        assert read.select(F.spark_partition_id()).distinct().count() > 1
+        assert read.exceptAll(df).isEmpty() and read.count() == 40_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_text_with_a_header(spark, scratch):
     df = spark.createDataFrame([("007", 'a, "b"\nc', None), (" x ", "y", "1.50")], "code string, b string, c string")
     df.write.csv(f"{scratch}/csv", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    assert sorted(map(tuple, read_header_csv(spark, f"{scratch}/csv").collect())) == sorted(map(tuple, df.collect()))
+    read = read_header_csv(spark, f"{scratch}/csv", line_breaks=True)
+    assert sorted(map(tuple, read.collect())) == sorted(map(tuple, df.collect()))
     df.select("code", "c").write.csv(f"{scratch}/tsv", sep="\t", header=True, ignoreLeadingWhiteSpace=False,
                                      ignoreTrailingWhiteSpace=False)
     typed = read_typed(spark, f"{scratch}/tsv", "id string, value double")
