@@ -18,7 +18,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -34,10 +34,15 @@ from tokenizers import Tokenizer
 from tessera.llm.text import column_function, documents, staged
 
 GROUP_CHARS = 1 << 18  # texts encoded together
-KNOWN_SEGMENTS = 400_000  # aligned segments a worker remembers before it starts afresh
+KNOWN_SEGMENTS = 400_000  # aligned segments that a task remembers
+SEGMENTS_TOGETHER = 100  # segments encoded as one text
 LONG_SEGMENT = 100  # characters of a segment that is not remembered
 BLANK_AFTER_SPACE = re.compile(r"\s ")
+# Between a Latin or Cyrillic letter or a digit and ASCII punctuation or a new line.
+WORD_END = re.compile(r"(?<=[A-Za-z0-9\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481])(?=[!-/:-@\[-^`{-~\n])")
+WORD = " a"  # stands before what follows a word
 SEGMENT_START = re.compile(r"(?<=\S)(?= )")
+LINKS_PIECE = 2048  # bytes of a document's links that are counted as one row
 SIDE = 32  # a link is the first tokenizer's id, shifted by so many bits, and the second's
 
 
@@ -45,17 +50,24 @@ class Alignment(NamedTuple):
     """The aligned tokens of texts laid end to end."""
     a: np.ndarray  # token ids
     b: np.ndarray
-    a_counts: np.ndarray  # tokens of each text
-    b_counts: np.ndarray
     a_stops: np.ndarray  # the position after each group's tokens
     b_stops: np.ndarray
     ends: np.ndarray  # the byte after each group
     groups: np.ndarray  # groups up to the end of each text
 
-    def links(self) -> np.ndarray:
-        """The tokens that end together, packed in pairs. No token is empty, so
-        one of each side ends where a group does."""
-        return self.a[self.a_stops - 1] << SIDE | self.b[self.b_stops - 1]
+    def packed(self) -> list[bytes]:
+        """Each text's tokens as 32-bit integers, a group's ids of B after its
+        ids of A. The lowest bit marks the last token of a group's side, the
+        next one the side B."""
+        a, b = self.a << 2, self.b << 2 | 2
+        a[self.a_stops - 1] |= 1
+        b[self.b_stops - 1] |= 1
+        out = np.empty(len(a) + len(b), dtype="<u4")
+        a_before, b_before = np.append(0, self.a_stops), np.append(0, self.b_stops)
+        out[np.arange(len(a)) + np.repeat(b_before[:-1], np.diff(a_before))] = a
+        out[np.arange(len(b)) + np.repeat(self.a_stops, np.diff(b_before))] = b
+        tokens, stops = out.tobytes(), ((a_before + b_before)[self.groups] * 4).tolist()
+        return [tokens[i:j] for i, j in zip([0, *stops], stops)]
 
 
 def byte_characters() -> dict[str, int]:
@@ -104,12 +116,23 @@ class Aligner:
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes))
         if any(" " in token.lstrip(b" ").decode("utf-8", "replace") for token in self.b_bytes):
             raise ValueError("a piece has a blank after another character")
+        in_text = self.a_bytes + [t for i, t in enumerate(self.b_bytes) if not (self.b.is_control(i) or self.b.is_unknown(i))]
+        self.ends_words = not any(WORD_END.search(token.decode("utf-8", "replace")) for token in in_text)
 
     def align(self, texts: list[str]) -> Alignment | None:
         """The alignment of texts that each start with a blank, or none if
-        either side's tokens do not decode to the texts."""
-        first = self.a.encode_batch(texts, add_special_tokens=False)
-        second = self.b.encode([t[1:] for t in texts], return_type="offset_mapping", num_threads=1)
+        either side's tokens do not decode to the texts.
+
+        No token reaches from a character into a blank after it, so texts are
+        encoded together up to one that ends with a blank itself.
+        """
+        runs, begin = [], 0
+        for i, text in enumerate(texts, 1):
+            if i - begin == SEGMENTS_TOGETHER or i == len(texts) or text[-1].isspace():
+                runs.append("".join(texts[begin:i]))
+                begin = i
+        first = self.a.encode_batch(runs, add_special_tokens=False)
+        second = self.b.encode([r[1:] for r in runs], return_type="offset_mapping", num_threads=1)
         joined = "".join(texts)
         whole = joined.encode()
         a_ids, b_ids = [x.ids for x in first], [x["ids"] for x in second]
@@ -117,9 +140,9 @@ class Aligner:
         if (b"".join(map(self.a_bytes.__getitem__, a)) != whole
                 or b"".join(map(self.b_bytes.__getitem__, b)) != whole):
             return None
-        a_counts, b_counts = (np.fromiter(map(len, ids), np.int64, len(texts)) for ids in (a_ids, b_ids))
+        a_counts, b_counts = (np.fromiter(map(len, ids), np.int64, len(runs)) for ids in (a_ids, b_ids))
+        starts = np.append(0, np.cumsum(np.fromiter(map(len, runs), np.int64, len(runs)))[:-1])
         stops = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))  # in characters
-        starts = np.append(0, stops[:-1])
 
         def span_ends(spans: Iterator[tuple[int, int]], count: int) -> np.ndarray:
             return np.fromiter(map(itemgetter(1), spans), np.int64, count)
@@ -138,13 +161,9 @@ class Aligner:
         b_stops = np.flatnonzero(places[b_ends])
         ends = b_ends[b_stops]
         a_stops = np.searchsorted(a_ends, ends)
-        return Alignment(a, b, a_counts, b_counts, a_stops + 1, b_stops + 1, ends,
+        return Alignment(a, b, a_stops + 1, b_stops + 1, ends,
                          np.searchsorted(ends, stops, side="right"))
 
-    def decodable(self, text: str) -> bool:
-        """Whether a text that starts with a blank has an alignment."""
-        return self.align([text]) is not None
-
     def segments(self, text: str) -> list[str]:
         """A text, with a blank before it, cut before blanks that follow another
         character. Neither tokenizer has tokens across such a place, so a
@@ -157,6 +176,12 @@ class Aligner:
             parts[-2:] = [parts[-2] + " "]
         return parts
 
+    def word_end(self, segment: str) -> int:
+        """Where a segment's first word ends, if other characters follow it and
+        no token reaches across; 0 otherwise."""
+        place = WORD_END.search(segment) if self.ends_words else None
+        return place.start() if place else 0
+
 
 @lru_cache(maxsize=1)
 def aligner(byte_level: bytes, pieces: bytes) -> Aligner:
@@ -164,37 +189,56 @@ def aligner(byte_level: bytes, pieces: bytes) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
-def each_alignment(byte_level: bytes, pieces: bytes, of_segments: Callable[[Aligner], Callable[[Alignment], list]],
-                   of_text: Callable[[list], dict], fields: str) -> Callable[[Column], Column]:
-    """A function from a text column to what ``of_text`` makes of the results
-    that ``of_segments`` gives for a text's segments, none for a text that is
-    empty or not aligned. Results of segments met before are remembered, up to
-    a bounded number; a bounded number of characters is encoded at a time."""
+def each_alignment(byte_level: bytes, pieces: bytes, start: Callable[[Aligner], Callable[[bytes], dict]],
+                   fields: str) -> Callable[[Column], Column]:
+    """A function from a text column to what the function that ``start`` returns
+    makes of a text's packed tokens, none for a text that is empty or not
+    aligned. Segments met lately are remembered, up to a bounded number; a
+    bounded number of characters is encoded at a time."""
     kind = _parse_datatype_string(fields)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        both, known, arrow = aligner(byte_level, pieces), {}, to_arrow_type(kind)
-        made = of_segments(both)
+        both, arrow = aligner(byte_level, pieces), to_arrow_type(kind)
+        of_text = start(both)
+        known: dict[str, bytes | None] = {}
+        older: dict[str, bytes | None] = {}
 
         def learn(new: list[str]) -> None:
             aligned = both.align(new)
-            if aligned is None:
-                known.update(dict.fromkeys(new))
-                new = [s for s in new if both.decodable(s)]
-                aligned = both.align(new)
-            known.update(zip(new, made(aligned)))
+            if aligned is not None:
+                known.update(zip(new, aligned.packed()))
+            elif len(new) == 1:
+                known[new[0]] = None
+            else:
+                learn(new[:len(new) // 2])
+                learn(new[len(new) // 2:])
+
+        def learn_words(new: list[str]) -> None:
+            """Words come with many endings, so both are aligned on their own."""
+            split = {s: (s[:end], WORD + s[end:]) for s in new if (end := both.word_end(s))}
+            wanted = {WORD, *chain.from_iterable(split.values()), *(s for s in new if s not in split)}
+            known.update((s, older[s]) for s in wanted if s in older)
+            if unknown := [s for s in wanted if s not in known]:
+                learn(unknown)
+            before = len(known[WORD])
+            for s, (word, ending) in split.items():
+                first, rest = known[word], known[ending]
+                known[s] = None if first is None or rest is None else first + rest[before:]
 
         def results(texts: list[str]) -> pa.Array:
+            nonlocal known, older
             cut = [both.segments(t) if t else [] for t in texts]
-            if len(known) > KNOWN_SEGMENTS:
-                known.clear()
-            new = list({s for parts in cut for s in parts if s not in known})
+            if len(known) > KNOWN_SEGMENTS // 2:
+                known, older = {}, known
+            missing = {s for parts in cut for s in parts if s not in known}
+            known.update((s, older[s]) for s in missing if s in older)
+            new = [s for s in missing if s not in older]
             if new:
-                learn(new)
+                learn_words(new)
             out = []
             for parts in cut:
                 found = list(map(known.__getitem__, parts))
-                out.append(of_text([] if None in found else found))
+                out.append(of_text(b"" if None in found else b"".join(found)))
             for s in new:
                 if len(s) > LONG_SEGMENT:
                     del known[s]
@@ -218,23 +262,18 @@ def each_alignment(byte_level: bytes, pieces: bytes, of_segments: Callable[[Alig
 def aligned_spans(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame:
     """``doc_id`` and ``groups`` of each document: the byte after each group,
     counted from the blank before the text, and the ids of both sides."""
-    def of_segments(_: Aligner) -> Callable[[Alignment], list]:
-        def of(x: Alignment) -> list[tuple[int, list]]:
-            groups = list(zip(x.ends.tolist(), np.split(x.a, x.a_stops[:-1]), np.split(x.b, x.b_stops[:-1])))
-            out, start, first = [], 0, 0
-            for last in x.groups.tolist():
-                stop = groups[last - 1][0]
-                out.append((stop - start, [(end - start, a, b) for end, a, b in groups[first:last]]))
-                start, first = stop, last
-            return out
-        return of
-
-    def of_text(parts: list[tuple[int, list]]) -> dict:
-        starts = accumulate((size for size, _ in parts), initial=0)
-        return {"groups": [{"stop": start + stop, "a": a, "b": b}
-                           for start, (_, groups) in zip(starts, parts) for stop, a, b in groups]}
-
-    column = each_alignment(byte_level, pieces, of_segments, of_text,
+    def start(both: Aligner) -> Callable[[bytes], dict]:
+        def of_text(packed: bytes) -> dict:
+            tokens = np.frombuffer(packed, dtype="<u4")
+            ids, on_b = tokens >> 2, tokens & 2 > 0
+            stops = np.cumsum(np.where(on_b, both.b_sizes[np.where(on_b, ids, 0)], 0))
+            sides = np.flatnonzero(tokens & 1) + 1  # the place after each side of each group
+            parts = np.split(ids, sides)
+            return {"groups": [{"stop": stop, "a": a, "b": b}
+                               for stop, a, b in zip(stops[sides[1::2] - 1].tolist(), parts[::2], parts[1::2])]}
+        return of_text
+
+    column = each_alignment(byte_level, pieces, start,
                             "struct<groups:array<struct<stop:int,a:array<int>,b:array<int>>>>")
     return docs.select("doc_id", column("text").alias("x")).select("doc_id", "x.groups")
 
@@ -242,36 +281,23 @@ def aligned_spans(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFram
 def linked_tokens(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame:
     """Per document: its numbers of tokens and groups, a digest of the groups,
     and the ``links`` as packed 64-bit integers."""
-    def of_segments(both: Aligner) -> Callable[[Alignment], list]:
-        # Each id as text: within a group, at its side's end, and for B also at the end of a text.
-        a_size, b_size = len(both.a_bytes), len(both.b_bytes)
-        names = [f"{i}{mark}" for size, marks in ((a_size, ",|"), (b_size, ",;\n")) for mark in marks for i in range(size)]
-
-        def of(x: Alignment) -> list[tuple[int, int, str, bytes]]:
-            a, b = x.a.copy(), x.b + 2 * a_size
-            a[x.a_stops - 1] += a_size
-            b[x.b_stops - 1] += b_size
-            b[x.b_stops[x.groups - 1] - 1] += b_size
-            # A group's ids of B stand after its ids of A.
-            order = np.empty(len(a) + len(b), dtype=np.int64)
-            a_before, b_before = np.append(0, x.a_stops), np.append(0, x.b_stops)
-            order[np.arange(len(a)) + np.repeat(b_before[:-1], np.diff(a_before))] = a
-            order[np.arange(len(b)) + np.repeat(x.a_stops, np.diff(b_before))] = b
-            texts = "".join(map(names.__getitem__, order.tolist())).split("\n")
-            links, stops = x.links().astype("<i8").tobytes(), (x.groups * 8).tolist()
-            return list(zip(x.a_counts.tolist(), x.b_counts.tolist(), texts,
-                            (links[i:j] for i, j in zip([0, *stops], stops))))
-        return of
-
-    def of_text(parts: list[tuple[int, int, str, bytes]]) -> dict:
-        if not parts:
-            return {"n_a": 0, "n_b": 0, "n_groups": 0, "groups_sha256": "", "links": b""}
-        n_a, n_b, groups, links = zip(*parts)
-        links = b"".join(links)
-        return {"n_a": sum(n_a), "n_b": sum(n_b), "n_groups": len(links) // 8, "links": links,
-                "groups_sha256": hashlib.sha256(";".join(groups).encode()).hexdigest()}
-
-    column = each_alignment(byte_level, pieces, of_segments, of_text,
+    def start(both: Aligner) -> Callable[[bytes], dict]:
+        # Each packed token as text: its id, and what stands after it.
+        names = [f"{i}{mark}" for i in range(max(len(both.a_bytes), len(both.b_bytes))) for mark in ",|,;"]
+
+        def of_text(packed: bytes) -> dict:
+            if not packed:
+                return {"n_a": 0, "n_b": 0, "n_groups": 0, "groups_sha256": "", "links": b""}
+            tokens = np.frombuffer(packed, dtype="<u4")
+            n_b = np.count_nonzero(tokens & 2)
+            last = tokens[tokens & 1 > 0].astype("<i8") >> 2  # by turns of A and B
+            groups = "".join(map(names.__getitem__, tokens.tolist()))[:-1]
+            return {"n_a": len(tokens) - n_b, "n_b": n_b, "n_groups": len(last) // 2,
+                    "groups_sha256": hashlib.sha256(groups.encode()).hexdigest(),
+                    "links": (last[::2] << SIDE | last[1::2]).tobytes()}
+        return of_text
+
+    column = each_alignment(byte_level, pieces, start,
                             "struct<n_a:long,n_b:long,n_groups:long,groups_sha256:string,links:binary>")
     return docs.select("doc_id", column("text").alias("x")).select("doc_id", "x.*")
 
@@ -283,6 +309,13 @@ def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["link", "count"])
 
 
+def link_pieces(linked: DataFrame) -> DataFrame:
+    """The links of all documents in short pieces. Spark hands rows to Python by
+    number, so a batch of these takes little memory however long texts are."""
+    return linked.where("links <> x''").select(F.explode(F.expr(
+        f"transform(sequence(1, octet_length(links), {LINKS_PIECE}), i -> substring(links, i, {LINKS_PIECE}))")).alias("links"))
+
+
 def link_counts(linked: DataFrame) -> DataFrame:
     """``a``, ``b`` and ``count``: how many links of all documents hold two ids.
 
@@ -290,7 +323,7 @@ def link_counts(linked: DataFrame) -> DataFrame:
     at most as many pairs as the vocabularies have such tokens, a few for each
     token, however large the corpus is.
     """
-    counts = linked.select("links").mapInArrow(_count_links, "link long, count long").groupBy("link").agg(
+    counts = link_pieces(linked).mapInArrow(_count_links, "link long, count long").groupBy("link").agg(
         F.sum("count").alias("count"))
     return counts.select(F.shiftright("link", SIDE).cast("int").alias("a"),
                          F.col("link").bitwiseAND((1 << SIDE) - 1).cast("int").alias("b"), "count")

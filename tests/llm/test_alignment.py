@@ -73,3 +73,10 @@ def test_an_empty_table(spark, corpus, files):
     linked = alignment.linked_tokens(corpus([]), *files)
     strength = alignment.link_strength(alignment.link_counts(linked))
     assert linked.select(strength("links")).count() == 0 and alignment.aligned_spans(corpus([]), *files).count() == 0
+
+
+def test_long_texts_are_counted_in_short_pieces(spark, corpus, files):
+    linked = alignment.linked_tokens(corpus([(1, "word, " * 5000), (2, "a b"), (3, None)]), *files).persist()
+    pieces = [bytes(r.links) for r in alignment.link_pieces(linked).collect()]
+    assert max(map(len, pieces)) <= alignment.LINKS_PIECE and all(len(p) % 8 == 0 for p in pieces)
+    assert sum(map(len, pieces)) == sum(len(r.links) for r in linked.collect())
