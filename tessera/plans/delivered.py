@@ -9,6 +9,7 @@ fit their file's form are quarantined with their text.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import as_number, colour_between
 from tessera.operators.core import histogram, section_rows
-from tessera.operators.models import assemble, multiclass_classifiers
+from tessera.operators.models import assemble, in_full_tasks, multiclass_classifiers, side_by_side
 from tessera.session import load_table, output_path, write_table
 
 LEADING_LINES = 2
@@ -30,8 +31,9 @@ ADMISSION_CELLS = 47
 CLASSES = 5
 
 
-def file_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The lines of all files whose name starts with ``name``, copies once."""
+def file_lines(spark: SparkSession, data_dir: str, name: str = "") -> DataFrame:
+    """The lines of all files, or of those whose name starts with ``name``,
+    copies once."""
     return load_table(spark, data_dir, "text_lines").where(F.col("source_file").startswith(name)).dropDuplicates(
         ["source_file", "line_no"])
 
@@ -161,19 +163,28 @@ def admissions_classifier_comparison(spark: SparkSession, data_dir: str, seed: i
         held_out.alias("held_out"), F.floor(F.get("cells", ADMISSION_CELLS - 1)).alias("class"),
         *[F.get("cells", i).alias(c) for i, c in enumerate(features)]).where(F.col("class").between(0, CLASSES - 1))
     ready = assemble(scaled(rows, ~F.col("held_out"), features), features).select("held_out", "class", "features")
-    results = []
+
+    def scores(model, train: DataFrame, test: DataFrame, classes: int) -> tuple[float | None, float]:
+        scored = model.fit(train).transform(test)
+        area = BinaryClassificationEvaluator(numBins=0).evaluate(scored) if classes == 2 else None
+        return area, MulticlassClassificationEvaluator(metricName="f1").evaluate(scored)
+
+    results, fits, kept = [], [], []
     for task, label, classes in (("multiclass", F.col("class"), CLASSES),
                                  ("binary", (F.col("class") < 2).cast("int"), 2)):
         data = ready.select("held_out", "features", label.cast("double").alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
-        train, test = data.where("not held_out"), data.where("held_out")
+        kept.append(data)
+        full = in_full_tasks(data)
+        train, test = full.where("not held_out"), full.where("held_out")
         count, several = test.count(), train.select("label").distinct().count() > 1
         for name, model in classifiers(len(features), classes, seed).items():
             if model is None or not several or not count:
                 results.append((task, name, "unsupported" if model is None else "too few lines", count, None, None))
                 continue
-            scored = model.fit(train).transform(test)
-            area = BinaryClassificationEvaluator(numBins=0).evaluate(scored) if classes == 2 else None
-            results.append((task, name, "ok", count, area, MulticlassClassificationEvaluator(metricName="f1").evaluate(scored)))
+            fits.append(((task, name, "ok", count), partial(scores, model, train, test, classes)))
+    measured = side_by_side(spark, [fit for _, fit in fits])
+    results += [(*row, *found) for (row, _), found in zip(fits, measured)]
+    for data in kept:
         data.unpersist()
     return spark.createDataFrame(results, "task string, classifier string, status string, test_rows long, "
                                           "area_under_roc double, weighted_f1 double")

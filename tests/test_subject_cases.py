@@ -1,9 +1,11 @@
 """Jobs on small made-up tables, with the expected rows written by hand."""
 
 import datetime as dt
+import threading
 
 import pytest
 
+from tessera.operators.models import ROWS_PER_TASK, in_full_tasks, side_by_side
 from tessera.plans import countries, delivered, elections, unemployment, wages
 from tessera.sources import sql_over_tables
 from tests.tables import write
@@ -158,6 +160,14 @@ def test_city_weather(spark, scratch):
     assert points[0][5:] == pytest.approx((0.0, 68.0, 0.0))
 
 
+def test_models_are_fitted_side_by_side_in_full_tasks(spark):
+    meet = threading.Barrier(3, timeout=30)  # passed only by three jobs that run at once
+    assert side_by_side(spark, [lambda i=i: (meet.wait(), i)[1] for i in range(3)]) == [0, 1, 2]
+    rows = spark.range(100, numPartitions=8)
+    assert in_full_tasks(rows).rdd.getNumPartitions() == 1 and in_full_tasks(rows).count() == 100
+    assert in_full_tasks(spark.range(3 * ROWS_PER_TASK, numPartitions=8)).rdd.getNumPartitions() == 3
+
+
 def test_admissions(spark, scratch):
     def applicant(i):
         cells = ["7"] * 47
