@@ -205,7 +205,7 @@ def multiclass_classifiers(n_features: int, classes: int, seed: int = 7) -> dict
 
 
 def in_full_tasks(rows: DataFrame) -> DataFrame:
-    """``rows``, which should be persisted, in fewer partitions if they are
+    """``rows``, persisted or written before, in fewer partitions if they are
     small. Fitting passes over them hundreds of times, and a task costs more
     than the few rows in it."""
     return rows.coalesce(max(1, -(-rows.count() // ROWS_PER_TASK)))

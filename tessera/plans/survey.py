@@ -10,6 +10,8 @@ In the day-count fields (PHYSHLTH, MENTHLTH, POORHLTH) 88 means no days.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark import StorageLevel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,8 +25,10 @@ from tessera.operators.models import (
     class_report,
     fit_ols,
     impute_means,
+    in_full_tasks,
     multiclass_classifiers,
     rank_sum_auc,
+    side_by_side,
 )
 from tessera.session import load_table, output_path, write_table
 
@@ -263,8 +267,12 @@ def survey_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_features(wide: DataFrame, label: F.Column, features: list[str]):
-    data = with_days(wide).withColumn("label", label).where(F.col("label").isNotNull())
-    data = data.withColumn("_part", split_part(F.col("seqno")))
+    """Training and test rows as vectors with their labels, NULLs replaced by
+    training means. The lines are cut once, and both parts read what was
+    written of them."""
+    data = with_days(wide).withColumn("label", label).where(F.col("label").isNotNull()).select(
+        split_part(F.col("seqno")).alias("_part"), "label", *features)
+    data = in_full_tasks(write_table(data, output_path(wide.sparkSession, "survey-split")))
     train = data.where(F.col("_part") == "train")
     test = data.where(F.col("_part") == "test")
     train, test = impute_means(train, test, features)
@@ -328,16 +336,22 @@ def survey_class_comparison(spark: SparkSession, data_dir: str, seed: int = 7) -
     features = [f for f in target_features("GENHLTH") if f != "_RFHLTH"]
     train, test = (part.persist(StorageLevel.MEMORY_AND_DISK) for part in _split_features(
         responses(spark, data_dir), F.col("GENHLTH") - 1, features))
-    rows = []
+    models = multiclass_classifiers(len(features), 5, seed)
+
+    def scores(name: str) -> list[float]:
+        pred = models[name].fit(train).transform(test)
+        return [MulticlassClassificationEvaluator(metricName=m).evaluate(pred) for m in ("accuracy", "f1")]
+
     try:
-        several = train.select("label").distinct().count() > 1
-        for name, model in multiclass_classifiers(len(features), 5, seed).items():
-            if several:
-                pred = model.fit(train).transform(test)
-                scores = (MulticlassClassificationEvaluator(metricName=m).evaluate(pred) for m in ("accuracy", "f1"))
-                rows.append((name, *scores, "ok"))
-            else:
-                rows.append((name, None, None, "failed: fewer than two classes"))
+        if train.select("label").distinct().count() > 1:
+            # Boosted trees fill the cores by themselves, and hold the rows once
+            # per class, for which there may be no memory beside the others.
+            others = [name for name in models if name != "boosted_trees"]
+            found = dict(zip(others, side_by_side(spark, [partial(scores, name) for name in others])))
+            found["boosted_trees"] = scores("boosted_trees")
+            rows = [(name, *found[name], "ok") for name in models]
+        else:
+            rows = [(name, None, None, "failed: fewer than two classes") for name in models]
     finally:
         train.unpersist()
         test.unpersist()

@@ -2,6 +2,10 @@
 
 import datetime as dt
 import math
+import threading
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from tessera.plans import elections, quiz, survey, tweets, unemployment
 from tests.tables import ANSWER_SCHEMA, TWEET_COLUMNS, write
@@ -33,6 +37,32 @@ def test_survey_parsing_codes_and_short_lines(spark, scratch):
     assert long == 3 * (len(LAYOUT) - 1)
 
 
+def test_health_classifiers_are_fitted_at_the_same_time(spark, scratch, monkeypatch):
+    meet = threading.Barrier(2)
+
+    class Meeting:
+        def fit(self, rows):
+            meet.wait(timeout=60)
+            return LogisticRegression(maxIter=5).fit(rows)
+
+    models = {"first": Meeting(), "boosted_trees": LogisticRegression(maxIter=5), "second": Meeting()}
+    monkeypatch.setattr(survey, "multiclass_classifiers", lambda *_: models)
+    monkeypatch.setattr(survey, "target_features", lambda _: ["PHYSHLTH"])
+    # Made-up responses: the level of health follows from the number of days.
+    data = _survey(spark, scratch, [f"{i:04d}{i % 2 + 1}{i % 2 * 10 + 10}" for i in range(1, 80)])
+    got = [tuple(r) for r in survey.survey_class_comparison(spark, data).collect()]
+    assert got == [(name, 1.0, 1.0, "ok") for name in models]
+
+
+def test_models_read_lines_that_were_cut_once(spark, scratch):
+    # Made-up responses: all give ten days.
+    data = _survey(spark, scratch, [f"{i:04d}{i % 5 + 1}10" for i in range(1, 60)])
+    parts = survey._split_features(survey.responses(spark, data), F.col("GENHLTH") - 1, ["PHYSHLTH"])
+    for part in parts:
+        assert part.inputFiles() and not any("survey_lines" in file for file in part.inputFiles())
+    assert sum(part.count() for part in parts) == 59
+
+
 def test_train_test_split_is_md5_keyed(spark, scratch):
     import hashlib
     lines = [f"{i:04d}1" for i in range(1, 60)]
